@@ -8,56 +8,64 @@ blank ones included, is a reject.
 
 The line is parsed once into a VARIANT, which keeps the JSON type of each
 value, so a string "200" is told apart from the number 200 without a Python
-parser.  All checks are built-in expressions.
+parser.  The object is viewed once as a map from key to value, every entry's
+type is checked in one pass, and the typed event is one cast of the object to
+the event struct.  All of it is built-in expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.schema import EVENT_FIELDS
-
-# Variant type names a value may have, per declared field kind.  Integers that
-# fit in 64 bits are BIGINT; fractions and larger integers are DECIMAL or DOUBLE.
-_ALLOWED = {
-    "string": ("STRING",),
-    "bigint": ("BIGINT",),
-    "double": ("BIGINT", "DOUBLE", "FLOAT"),
-}
+from encore.schema import EVENT_FIELDS, RAW_EVENT_SCHEMA
 
 PARSED = "_json"
+ENTRIES = "_json_entries"
+
+# Variant type names allowed per declared field kind.  Integers that fit in
+# 64 bits are BIGINT; fractions and larger integers are DECIMAL or DOUBLE.
+_TEXT_TYPES = ("STRING",)
+_INTEGER_TYPES = ("BIGINT",)
+_NUMBER_TYPES = ("BIGINT", "DOUBLE", "FLOAT")
 
 
-def _field(v: Column, name: str, kind: str) -> Column:
-    return F.variant_get(v, f"$.{name}", kind)
+def _kinds() -> Column:
+    """Map from event field name to its kind: 'string', 'bigint' or 'double'."""
+    return F.create_map(*[x for name, kind in EVENT_FIELDS for x in (F.lit(name), F.lit(kind))])
 
 
-def _type_ok(v: Column, name: str, kind: str) -> Column:
-    """True when the field is absent, null, or of an allowed JSON type."""
-    t = F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
-    ok = t.isNull() | (t == F.lit("VOID")) | t.isin(*_ALLOWED[kind])
-    if kind == "double":
-        ok = ok | t.startswith("DECIMAL")
-    return ok
+def _entry_ok(entry: Column, kinds: Column) -> Column:
+    t = F.schema_of_variant(entry["value"])
+    k = kinds[entry["key"]]
+    return (
+        k.isNull()
+        | (t == F.lit("VOID"))
+        | ((k == F.lit("string")) & t.isin(*_TEXT_TYPES))
+        | ((k == F.lit("bigint")) & t.isin(*_INTEGER_TYPES))
+        | ((k == F.lit("double")) & (t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL")))
+    )
 
 
 def is_json_object(text: str | Column) -> Column:
     """The text parses as JSON and its top-level value is an object."""
     t = F.col(text) if isinstance(text, str) else text
-    return F.try_parse_json(t).isNotNull() & t.rlike(r"^[ \t\r\n]*\{")
+    return F.try_variant_get(F.try_parse_json(t), "$", "map<string,variant>").isNotNull()
 
 
-def parse_event(text: str | Column) -> tuple[Column, Column]:
-    """Return (good, event) for a JSON line.
+def with_judgement(lines: DataFrame, text: str = "value") -> DataFrame:
+    """Add `good` and the typed `event` struct to a DataFrame of JSON lines.
 
-    `good` is a boolean; `event` is a struct of the 18 typed fields, NULL
-    where the field is absent or null.  ts stays epoch milliseconds.
+    `event` holds the 18 fields, NULL where absent or null; ts stays epoch
+    milliseconds.  Each line is parsed once.
     """
-    t = F.col(text) if isinstance(text, str) else text
-    v = F.try_parse_json(t)
-    good = v.isNotNull() & t.rlike(r"^[ \t\r\n]*\{")
-    for name, kind in EVENT_FIELDS:
-        good = good & _type_ok(v, name, kind)
-    event = F.struct(*[_field(v, name, kind).alias(name) for name, kind in EVENT_FIELDS])
-    return F.coalesce(good, F.lit(False)), event
+    kinds = _kinds()
+    staged = lines.withColumn(PARSED, F.try_parse_json(F.col(text))).withColumn(
+        ENTRIES, F.try_variant_get(F.col(PARSED), "$", "map<string,variant>")
+    )
+    good = F.coalesce(
+        F.col(ENTRIES).isNotNull() & F.forall(F.map_entries(F.col(ENTRIES)), lambda e: _entry_ok(e, kinds)),
+        F.lit(False),
+    )
+    event = F.try_variant_get(F.col(PARSED), "$", RAW_EVENT_SCHEMA.simpleString())
+    return staged.withColumn("good", good).withColumn("event", event).drop(PARSED, ENTRIES)

@@ -13,6 +13,8 @@ and compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from encore.functions.columns import city_of
 from encore.operators import catalogue, counts, reach
 from encore.operators.events import identified_events as _identified
@@ -20,9 +22,13 @@ from encore.operators.events import song_plays as _song_plays
 from encore.operators.events import subject, with_event_time
 from encore.operators.ranking import rank_all, top_n_within
 from encore.operators.trends import monthly_top, top_trend
-from encore.schema import LOG_LINE_SCHEMA, SONG_SCHEMA, TOPIC_RECORD_SCHEMA
+from encore.plans import jobs, reports, wire
+from encore.schema import EVENT_FIELDS, FIELD_NAMES, LOG_LINE_SCHEMA, SONG_SCHEMA, TOPIC_RECORD_SCHEMA
+from encore.session import work_dir
+from encore.sinks.event_table import write_quarantine
 from encore.sources import log_files
-from encore.sources.event_table import read_event_table, read_period as _read_period
+from encore.sources.event_table import period_filter, read_event_table
+from encore.sources.event_table import read_period as _read_period
 
 
 def table_path(tables: str, name: str) -> str:
@@ -423,3 +429,257 @@ def event_time(spark: SparkSession, tables: str, unit: str = "ms") -> DataFrame:
     events, _ = log_files.read_events_json(log_lines(spark, tables))
     return with_event_time(events, "ts", unit, "time").select("file_path", "line_number", "time")
 
+
+
+# ------------------------------------------------------- log lines and wire
+
+def _good_line_sql() -> str:
+    """SQL predicate: the line is one JSON object with correctly typed fields.
+
+    The JSON is only inspected once it is known valid; a trailing comma,
+    which the SQL engine's parser tolerates, is not valid JSON.
+    """
+    j = "(CASE WHEN json_valid(value) AND NOT regexp_matches(value, ',\\s*[}\\]]') THEN value END)"
+    checks = []
+    for n, k in EVENT_FIELDS:
+        t = f"coalesce(json_type({j}, '$.{n}'), 'NULL')"
+        if k == "string":
+            checks.append(f"{t} IN ('NULL', 'VARCHAR')")
+        elif k == "bigint":
+            checks.append(
+                f"({t} = 'NULL' OR ({t} IN ('BIGINT', 'UBIGINT') AND TRY_CAST({j} ->> '$.{n}' AS BIGINT) IS NOT NULL))"
+            )
+        else:
+            checks.append(f"{t} IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')")
+    return f"coalesce(json_type({j}) = 'OBJECT', false) AND " + " AND ".join(checks)
+
+
+def _json_field_sql(name: str, kind: str) -> str:
+    text = f"(value ->> '$.{name}')"
+    return text if kind == "string" else f"CAST({text} AS {kind.upper()})"
+
+
+_GOOD_LINES = f"(SELECT * FROM log_lines WHERE {_good_line_sql()})"
+_TS_SQL = "CASE WHEN {ms} BETWEEN -62135596800000 AND 253402300799999 THEN epoch_ms({ms}) END"
+_DEFAULTED_SQL = ", ".join(
+    f"coalesce({_json_field_sql(n, k)}, {dict(string=repr(''), bigint='-1', double='-1.0')[k]}) AS {n}"
+    for n, k in EVENT_FIELDS
+)
+
+
+def fill_defaults(spark: SparkSession, tables: str) -> DataFrame:
+    """Good log lines with absent values replaced by '' or -1."""
+    return log_files.fill_defaults(log_lines(spark, tables))
+
+
+FILL_DEFAULTS_SQL = f"SELECT file_path, line_number, {_DEFAULTED_SQL} FROM {_GOOD_LINES}"
+
+
+def _encoded_sql() -> str:
+    parts = []
+    for n, k in EVENT_FIELDS:
+        if k == "string":
+            parts.append(f"regexp_replace({n}, '[\\t\\r\\n]', ' ', 'g')")
+        elif n == "registration":
+            parts.append(f"CAST(CAST(trunc({n}) AS BIGINT) AS VARCHAR)")
+        else:
+            parts.append(f"CAST({n} AS VARCHAR)")
+    return "concat_ws(chr(9), " + ", ".join(parts) + ")"
+
+
+def encode_wire(spark: SparkSession, tables: str) -> DataFrame:
+    """(file_path, line_number, value): good lines as TAB-joined wire records."""
+    return wire.wire_values(log_lines(spark, tables))
+
+
+ENCODE_WIRE_SQL = f"""
+SELECT file_path, line_number, {_encoded_sql()} AS value
+FROM (SELECT file_path, line_number, {_DEFAULTED_SQL} FROM {_GOOD_LINES})
+"""
+
+
+def date_parts(spark: SparkSession, tables: str) -> DataFrame:
+    """(file_path, line_number, ts, year, month, day) for good lines, UTC."""
+    return wire.date_parts(log_lines(spark, tables))
+
+
+DATE_PARTS_SQL = f"""
+WITH d AS (
+  SELECT file_path, line_number,
+         {_TS_SQL.format(ms="coalesce(CAST(value ->> '$.ts' AS BIGINT), -1)")} AS ts
+  FROM {_GOOD_LINES}
+)
+SELECT file_path, line_number, ts, lpad(CAST(year(ts) AS VARCHAR), 4, '0') AS year,
+       lpad(CAST(month(ts) AS VARCHAR), 2, '0') AS month, lpad(CAST(day(ts) AS VARCHAR), 2, '0') AS day
+FROM d
+"""
+
+EVENT_TIME_SQL = f"""
+SELECT file_path, line_number, {_TS_SQL.format(ms="CAST(value ->> '$.ts' AS BIGINT)")} AS time
+FROM {_GOOD_LINES}
+"""
+
+
+def json_line_rejects(spark: SparkSession, tables: str) -> DataFrame:
+    """Log lines that cannot be read as an event, with file and line number."""
+    return log_files.json_line_rejects(log_lines(spark, tables))
+
+
+JSON_LINE_REJECTS_SQL = f"SELECT file_path, line_number, value FROM log_lines WHERE NOT coalesce({_good_line_sql()}, false)"
+
+
+def read_events_inferred(spark: SparkSession, tables: str) -> DataFrame:
+    """(field, data_type) found by reading the JSON objects with inference."""
+    return log_files.inferred_field_types(log_lines(spark, tables))
+
+
+def _decoded_sql(keep: str) -> str:
+    cols = []
+    for i, (n, k) in enumerate(EVENT_FIELDS):
+        f = f"string_split(decode(value), chr(9))[{i + 1}]"
+        if n == "ts":
+            ms = f"CASE WHEN regexp_full_match({f}, '-?[0-9]+') THEN TRY_CAST({f} AS BIGINT) END"
+            cols.append(f"{_TS_SQL.format(ms=ms)} AS ts")
+        elif k == "bigint":
+            cols.append(f"CASE WHEN regexp_full_match({f}, '-?[0-9]+') THEN TRY_CAST({f} AS BIGINT) END AS {n}")
+        elif k == "double":
+            cols.append(
+                f"CASE WHEN regexp_full_match({f}, '-?[0-9]+(\\.[0-9]+)?([eE][-+]?[0-9]+)?') "
+                f"THEN TRY_CAST({f} AS DOUBLE) END AS {n}"
+            )
+        else:
+            cols.append(f"{f} AS {n}")
+    return f"SELECT {keep}{', '.join(cols)} FROM topic_records"
+
+
+def decode_wire(spark: SparkSession, tables: str) -> DataFrame:
+    """(partition, offset, 18 typed columns) for every topic record."""
+    decoded = wire.decode_records(topic_records(spark, tables), keep=("partition", "offset"))
+    return decoded.select("partition", "offset", *FIELD_NAMES)
+
+
+DECODE_WIRE_SQL = _decoded_sql("partition, \"offset\", ")
+
+
+def _stored_from_decoded_sql(inner: str) -> str:
+    return f"""
+SELECT {", ".join(FIELD_NAMES)},
+       lpad(CAST(year(ts) AS VARCHAR), 4, '0') AS year, lpad(CAST(month(ts) AS VARCHAR), 2, '0') AS month,
+       lpad(CAST(day(ts) AS VARCHAR), 2, '0') AS day
+FROM ({inner})
+"""
+
+
+def wire_record_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    """(partition, offset, reason) for topic records that do not decode cleanly.
+
+    The bad records are written, with topic, partition and offset, to a
+    quarantine folder; the result is read back from it.
+    """
+    out = work_dir(spark, "wire-quarantine")
+    write_quarantine(wire.quarantined_records(topic_records(spark, tables)), out)
+    return spark.read.parquet(out).select("partition", "offset", "reason")
+
+
+def _quarantine_sql() -> str:
+    parts = "string_split(decode(value), chr(9))"
+    int_fields = [i + 1 for i, (_, k) in enumerate(EVENT_FIELDS) if k == "bigint"]
+    num_fields = [i + 1 for i, (_, k) in enumerate(EVENT_FIELDS) if k == "double"]
+    bad_int = " OR ".join(
+        f"NOT coalesce(regexp_full_match({parts}[{i}], '-?[0-9]+') AND TRY_CAST({parts}[{i}] AS BIGINT) IS NOT NULL, false)"
+        for i in int_fields
+    )
+    bad_num = " OR ".join(
+        f"NOT coalesce(regexp_full_match({parts}[{i}], '-?[0-9]+(\\.[0-9]+)?([eE][-+]?[0-9]+)?'), false)"
+        for i in num_fields
+    )
+    ts = f"TRY_CAST({parts}[16] AS BIGINT)"
+    return f"""
+SELECT partition, "offset", reason FROM (
+  SELECT partition, "offset",
+    CASE WHEN value IS NULL OR decode(value) = '' THEN 'empty'
+         WHEN len({parts}) <> 18 THEN 'field_count'
+         WHEN {bad_int} OR {bad_num} THEN 'bad_number'
+         WHEN NOT ({ts} BETWEEN -62135596800000 AND 253402300799999) THEN 'bad_time'
+    END AS reason
+  FROM topic_records
+) WHERE reason IS NOT NULL
+"""
+
+
+WIRE_RECORD_QUARANTINE_SQL = _quarantine_sql()
+
+
+def topic_backfill(spark: SparkSession, tables: str) -> DataFrame:
+    """Decode the whole topic in one batch into a new event table, read back."""
+    out = work_dir(spark, "backfill")
+    jobs.backfill_records(topic_records(spark, tables), out)
+    return read_event_table(spark, out)
+
+
+TOPIC_BACKFILL_SQL = _stored_from_decoded_sql(_decoded_sql(""))
+
+
+def publish_raw_json(spark: SparkSession, tables: str) -> DataFrame:
+    """Send good log lines unchanged to a topic folder in JSON wire format; read back."""
+    root = work_dir(spark, "topic-json")
+    target = jobs.TopicTarget(folder=f"{root}/topic", wire_format="json")
+    jobs.publish_lines(log_lines(spark, tables), target, rejects_path=f"{root}/rejects")
+    return target.read_batch(spark).select(F.col("value").cast("string").alias("value"))
+
+
+PUBLISH_RAW_JSON_SQL = f"SELECT value FROM {_GOOD_LINES}"
+
+
+# ------------------------------------------------------------------ reports
+
+_REPORT_ROWS_SQL = f"""
+SELECT 'songs' AS report, {_DATE} AS event_date, song AS key FROM listen_events WHERE {_PLAY} AND {_DATED}
+UNION ALL
+SELECT 'users', {_DATE}, userId FROM listen_events WHERE {_IDENT} AND {_DATED}
+UNION ALL
+SELECT 'cities', {_DATE}, {_CITY} FROM listen_events WHERE {_DATED}
+"""
+
+
+def report_preview(spark: SparkSession, tables: str) -> DataFrame:
+    """The first twenty rows of each day's song, user and city report."""
+    return reports.report_preview(listen_events(spark, tables))
+
+
+REPORT_PREVIEW_SQL = f"""
+SELECT * FROM (
+  SELECT report, event_date, key, count,
+         row_number() OVER (PARTITION BY report, event_date ORDER BY count DESC, key ASC NULLS FIRST) AS rank
+  FROM (SELECT report, event_date, key, count(*) AS count FROM ({_REPORT_ROWS_SQL}) GROUP BY ALL)
+) WHERE rank <= 20
+"""
+
+
+def daily_report_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the three daily reports as CSV for all days; read the folder back."""
+    out = work_dir(spark, "daily-reports")
+    reports.daily_report_job(spark, table_path(tables, "listen_events"), out)
+    return reports.read_daily_reports(spark, out)
+
+
+DAILY_REPORT_JOB_SQL = f"SELECT report, event_date, key, count(*) AS count FROM ({_REPORT_ROWS_SQL}) GROUP BY ALL"
+
+
+def report_csv_rerun_day(spark: SparkSession, tables: str, rerun_day: str = "2025-02-14") -> DataFrame:
+    """Write the song report for all days, rewrite one day, and read the folder back."""
+    out = work_dir(spark, "song-report")
+    events = listen_events(spark, tables)
+    reports.write_song_report(events, out)
+    reports.write_song_report(events.filter(period_filter(rerun_day, rerun_day)), out)
+    return reports.read_song_report(spark, out)
+
+
+REPORT_CSV_RERUN_DAY_SQL = DAILY_SONG_PLAYS_SQL
+
+
+def monthly_trend_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Write monthly top lists and leader trends for all subjects; read them back."""
+    out = work_dir(spark, "monthly")
+    reports.monthly_trend_job(spark, table_path(tables, "listen_events"), out)
+    return reports.read_monthly_outputs(spark, out)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from encore.functions.event_json import is_json_object, parse_event
+from encore.functions.event_json import with_judgement
 from encore.functions.wire import with_defaults
 from encore.schema import FIELD_NAMES
 
@@ -63,8 +63,7 @@ def read_log_lines(spark: SparkSession, root: str, glob: str | None = None) -> D
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
     """Lines with `good` and the typed `event` struct (NULL fields kept)."""
-    good, event = parse_event("value")
-    return lines.select("file_path", "line_number", "value", good.alias("good"), event.alias("event"))
+    return with_judgement(lines.select("file_path", "line_number", "value"))
 
 
 def read_events_json(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -82,8 +81,7 @@ def read_events_json(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def json_line_rejects(lines: DataFrame) -> DataFrame:
     """Lines that cannot be read as an event, with where they came from."""
-    good, _ = parse_event("value")
-    return lines.filter(~good).select("file_path", "line_number", "value")
+    return parse_log_lines(lines).filter(~F.col("good")).select("file_path", "line_number", "value")
 
 
 def fill_defaults(lines: DataFrame) -> DataFrame:
@@ -101,9 +99,11 @@ def inferred_field_types(lines: DataFrame) -> DataFrame:
     nulls, objects or arrays) is 'string'.  The merge is a plain aggregation,
     so it runs map-side and scales with the number of keys, not lines.
     """
-    objects = lines.filter(is_json_object("value")).select(F.try_parse_json("value").alias("v"))
-    entries = objects.selectExpr("variant_explode(v)").select(
-        F.col("key").alias("field"), F.schema_of_variant("value").alias("t")
+    objects = lines.select(
+        F.try_variant_get(F.try_parse_json("value"), "$", "map<string,variant>").alias("m")
+    ).filter(F.col("m").isNotNull())
+    entries = objects.select(F.explode("m").alias("field", "v")).select(
+        "field", F.schema_of_variant("v").alias("t")
     )
     kinds = entries.select(
         "field",
