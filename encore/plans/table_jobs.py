@@ -533,10 +533,11 @@ def read_events_inferred(spark: SparkSession, tables: str) -> DataFrame:
     return log_files.inferred_field_types(log_lines(spark, tables))
 
 
-def _decoded_sql(keep: str) -> str:
+def _decoded_sql(keep: str, source: str = "topic_records", text: str = "decode(value)") -> str:
+    """SQL decoding wire text into the 18 typed columns, from `source`."""
     cols = []
     for i, (n, k) in enumerate(EVENT_FIELDS):
-        f = f"string_split(decode(value), chr(9))[{i + 1}]"
+        f = f"string_split({text}, chr(9))[{i + 1}]"
         if n == "ts":
             ms = f"CASE WHEN regexp_full_match({f}, '-?[0-9]+') THEN TRY_CAST({f} AS BIGINT) END"
             cols.append(f"{_TS_SQL.format(ms=ms)} AS ts")
@@ -549,7 +550,7 @@ def _decoded_sql(keep: str) -> str:
             )
         else:
             cols.append(f"{f} AS {n}")
-    return f"SELECT {keep}{', '.join(cols)} FROM topic_records"
+    return f"SELECT {keep}{', '.join(cols)} FROM {source}"
 
 
 def decode_wire(spark: SparkSession, tables: str) -> DataFrame:
