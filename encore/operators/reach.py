@@ -1,9 +1,11 @@
 """Approximate reach: distinct identified listeners per key and period.
 
-HyperLogLog++ sketches merge map-side, so a hit song or a big state never
-sends its listener ids through one task.  At a relative standard deviation of
-2% the estimate is within 5% of the exact count in about 99% of groups and
-within 10% in all practical cases; small groups are counted nearly exactly.
+Each group's listeners go into a HyperLogLog sketch (Apache DataSketches,
+`hll_sketch_agg`).  Sketches are built per map task and merged after the
+shuffle, so a hit song or a big state never sends its listener ids through
+one task.  A sketch keeps exact coupons while a group is small, so small
+groups, the vast majority, are counted exactly; once a group outgrows that,
+the estimate has a relative standard error of about 1.6% at lgConfigK 12.
 """
 
 from __future__ import annotations
@@ -14,27 +16,34 @@ from pyspark.sql import functions as F
 from encore.functions.columns import city_of, date_from_parts, dated, month_from_parts
 from encore.operators.events import is_identified, is_play
 
-RELATIVE_SD = 0.02
+# log2 of the number of HLL buckets: 4096 buckets, about 1.6% standard error.
+LG_CONFIG_K = 12
 
 
-def daily_song_listeners_approx(events: DataFrame, rsd: float = RELATIVE_SD) -> DataFrame:
+def estimate_distinct(col: str, lg_config_k: int = LG_CONFIG_K):
+    """Estimated number of distinct values, at least 1 for a non-empty group."""
+    est = F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_config_k))
+    return F.greatest(est, F.lit(1)).cast("bigint")
+
+
+def daily_song_listeners_approx(events: DataFrame, lg_config_k: int = LG_CONFIG_K) -> DataFrame:
     """(event_date, song, listeners): estimated distinct listeners per day and song."""
     rows = events.filter(dated() & is_play() & F.col("song").isNotNull() & is_identified())
     agg = rows.groupBy("year", "month", "day", "song").agg(
-        F.greatest(F.approx_count_distinct("userId", rsd), F.lit(1)).cast("bigint").alias("listeners")
+        estimate_distinct("userId", lg_config_k).alias("listeners")
     )
     return agg.select(date_from_parts().alias("event_date"), "song", "listeners").filter(
         F.col("event_date").isNotNull()
     )
 
 
-def monthly_city_listeners_approx(events: DataFrame, rsd: float = RELATIVE_SD) -> DataFrame:
+def monthly_city_listeners_approx(events: DataFrame, lg_config_k: int = LG_CONFIG_K) -> DataFrame:
     """(month_start, city, listeners): estimated distinct listeners per month and state token."""
     rows = events.filter(dated() & is_identified()).select(
         "year", "month", "userId", city_of("location").alias("city")
     ).filter(F.col("city").isNotNull())
     agg = rows.groupBy("year", "month", "city").agg(
-        F.greatest(F.approx_count_distinct("userId", rsd), F.lit(1)).cast("bigint").alias("listeners")
+        estimate_distinct("userId", lg_config_k).alias("listeners")
     )
     return agg.select(month_from_parts().alias("month_start"), "city", "listeners").filter(
         F.col("month_start").isNotNull()
