@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 from encore.schema import EVENT_FIELDS, RAW_EVENT_SCHEMA
 
 PARSED = "_json"
+# The parser stops after the first JSON value, so text after the object is
+# caught by requiring the line to end with the object's closing brace.
+_ENDS_WITH_OBJECT = r"\}[ \t\r\n]*$"
 ENTRIES = "_json_entries"
 
 # Variant type names allowed per declared field kind.  Integers that fit in
@@ -50,7 +53,9 @@ def _entry_ok(entry: Column, kinds: Column) -> Column:
 def is_json_object(text: str | Column) -> Column:
     """The text parses as JSON and its top-level value is an object."""
     t = F.col(text) if isinstance(text, str) else text
-    return F.try_variant_get(F.try_parse_json(t), "$", "map<string,variant>").isNotNull()
+    return F.try_variant_get(F.try_parse_json(t), "$", "map<string,variant>").isNotNull() & t.rlike(
+        _ENDS_WITH_OBJECT
+    )
 
 
 def with_judgement(lines: DataFrame, text: str = "value") -> DataFrame:
@@ -64,7 +69,9 @@ def with_judgement(lines: DataFrame, text: str = "value") -> DataFrame:
         ENTRIES, F.try_variant_get(F.col(PARSED), "$", "map<string,variant>")
     )
     good = F.coalesce(
-        F.col(ENTRIES).isNotNull() & F.forall(F.map_entries(F.col(ENTRIES)), lambda e: _entry_ok(e, kinds)),
+        F.col(ENTRIES).isNotNull()
+        & F.col(text).rlike(_ENDS_WITH_OBJECT)
+        & F.forall(F.map_entries(F.col(ENTRIES)), lambda e: _entry_ok(e, kinds)),
         F.lit(False),
     )
     event = F.try_variant_get(F.col(PARSED), "$", RAW_EVENT_SCHEMA.simpleString())

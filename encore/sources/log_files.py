@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from encore.functions.event_json import with_judgement
+from encore.functions.event_json import is_json_object, with_judgement
 from encore.functions.wire import with_defaults
 from encore.schema import FIELD_NAMES
 
@@ -99,9 +99,9 @@ def inferred_field_types(lines: DataFrame) -> DataFrame:
     nulls, objects or arrays) is 'string'.  The merge is a plain aggregation,
     so it runs map-side and scales with the number of keys, not lines.
     """
-    objects = lines.select(
+    objects = lines.filter(is_json_object("value")).select(
         F.try_variant_get(F.try_parse_json("value"), "$", "map<string,variant>").alias("m")
-    ).filter(F.col("m").isNotNull())
+    )
     entries = objects.select(F.explode("m").alias("field", "v")).select(
         "field", F.schema_of_variant("v").alias("t")
     )
