@@ -52,11 +52,28 @@ def topic_folder_batch(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(path)
 
 
+def _file_parent(spark: SparkSession, path: str) -> tuple[str, str] | None:
+    """(folder, name) when path is a single file, else None."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return str(p.getParent().toString()), str(p.getName())
+    return None
+
+
 def topic_folder_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New record files of a topic folder as a stream; each file is taken once."""
+    """New record files of a topic folder as a stream; each file is taken once.
+
+    A single file is also accepted: its folder is watched for that name only.
+    """
     reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    single = _file_parent(spark, path)
+    if single:
+        folder, name = single
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
