@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.functions.columns import city_of, date_from_parts, dated
-from encore.operators.events import is_identified, is_play, subject
+from encore.operators.events import is_identified, is_play
 from encore.operators.counts import daily_counts, monthly_totals
 from encore.operators.ranking import ranking_order, top_n_within
 from encore.operators.trends import leader_trend
@@ -100,31 +101,38 @@ TOP_SIZES = {"songs": 10, "users": 5, "cities": 10}
 TREND_LEADERS = 5
 
 
+def ranked_daily_counts(events: DataFrame) -> DataFrame:
+    """(report, event_date, key, count) of all three reports, NULL keys left out."""
+    return daily_reports(events).filter(F.col("key").isNotNull())
+
+
 def monthly_outputs(events: DataFrame) -> DataFrame:
-    """(kind, subject, month_start, event_date, key, rank, count) for all subjects.
+    """(kind, subject, month_start, event_date, key, rank, count) for all subjects."""
+    return monthly_outputs_from(ranked_daily_counts(events))
+
+
+def monthly_outputs_from(daily_all: DataFrame) -> DataFrame:
+    """Monthly top lists and leader trends from the daily counts of all reports.
 
     kind 'top' rows hold each month's leaders with their month totals; kind
     'trend' rows hold each of the top five's count on every day of its month.
-    Daily counts are computed once per subject; monthly totals roll up from
-    them, so the event table is read once per subject.
+    All three subjects come from one scan and one aggregation of the event
+    table; monthly totals roll up from the daily counts.
     """
     parts = []
     for name, n in TOP_SIZES.items():
-        s = subject(name)
-        key = s.key_names[0]
-        daily = daily_counts(events, s, for_ranking=True)
-        monthly = monthly_totals(daily, [key])
-        top = top_n_within(monthly, ["month_start"], [key], n)
+        daily = daily_all.filter(F.col("report") == F.lit(name)).select("event_date", "key", "count")
+        monthly = monthly_totals(daily, ["key"])
+        top = top_n_within(monthly, ["month_start"], ["key"], n)
         parts.append(top.select(
             F.lit("top").alias("kind"), F.lit(name).alias("subject"), "month_start",
-            F.lit(None).cast("date").alias("event_date"), F.col(key).alias("key"),
+            F.lit(None).cast("date").alias("event_date"), "key",
             F.col("rank").cast("bigint").alias("rank"), F.col("count").cast("bigint").alias("count"),
         ))
-        trend = leader_trend(daily, [key], TREND_LEADERS)
+        trend = leader_trend(daily, ["key"], TREND_LEADERS)
         parts.append(trend.select(
             F.lit("trend").alias("kind"), F.lit(name).alias("subject"),
-            F.trunc("event_date", "month").alias("month_start"), "event_date",
-            F.col(key).alias("key"), "rank", "count",
+            F.trunc("event_date", "month").alias("month_start"), "event_date", "key", "rank", "count",
         ))
     out = parts[0]
     for p in parts[1:]:
@@ -133,12 +141,22 @@ def monthly_outputs(events: DataFrame) -> DataFrame:
 
 
 def monthly_trend_job(spark: SparkSession, table_path: str, output: str) -> None:
-    """Write the monthly top lists and leader trends as tables under output."""
-    result = monthly_outputs(read_event_table(spark, table_path))
-    result.filter(F.col("kind") == "top").drop("event_date").write.mode("overwrite").partitionBy(
-        "subject").parquet(f"{output.rstrip('/')}/top")
-    result.filter(F.col("kind") == "trend").write.mode("overwrite").partitionBy("subject").parquet(
-        f"{output.rstrip('/')}/trend")
+    """Write the monthly top lists and leader trends as tables under output.
+
+    The daily counts (one row per report, day and key, far smaller than the
+    event table) are persisted for the run, so the table is scanned once
+    although six results and two outputs are built from it; lost blocks are
+    recomputed from lineage.
+    """
+    daily_all = ranked_daily_counts(read_event_table(spark, table_path)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        result = monthly_outputs_from(daily_all)
+        result.filter(F.col("kind") == "top").drop("event_date").write.mode("overwrite").partitionBy(
+            "subject").parquet(f"{output.rstrip('/')}/top")
+        result.filter(F.col("kind") == "trend").write.mode("overwrite").partitionBy("subject").parquet(
+            f"{output.rstrip('/')}/trend")
+    finally:
+        daily_all.unpersist()
 
 
 def read_monthly_outputs(spark: SparkSession, output: str) -> DataFrame:
