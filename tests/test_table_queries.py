@@ -53,7 +53,7 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("sf", ["sf0.01"])
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, sf, name):
     fn, sql = CASES[name]
