@@ -30,20 +30,22 @@ def leader_trend(daily: DataFrame, keys: list[str], n: int = 5) -> DataFrame:
 
     `daily` holds (event_date, *keys, count).  The leaders table has at most
     n rows per month, so broadcasting it is bounded by n times the months.
+    Leader days with plays come from an inner join of the daily counts with
+    the broadcast leaders; every calendar day of the month adds a zero, and a
+    sum over the few (leader, day) rows merges the two.
     """
     monthly = monthly_totals(daily, keys)
     leaders = top_n_within(monthly, ["month_start"], keys, n).select("month_start", *keys, "rank")
     calendar = leaders.select(
-        "month_start", *keys, "rank",
         F.explode(F.sequence(F.col("month_start"), F.last_day("month_start"))).alias("event_date"),
+        *keys, "rank", F.lit(0).cast("bigint").alias("count"),
     )
-    leader_days = daily.withColumn("month_start", F.trunc("event_date", "month")).join(
-        F.broadcast(leaders.select("month_start", *keys)), on=["month_start", *keys], how="left_semi"
-    ).select("event_date", *keys, "count")
-    trend = calendar.join(leader_days, on=["event_date", *keys], how="left")
+    active = daily.withColumn("month_start", F.trunc("event_date", "month")).join(
+        F.broadcast(leaders), on=["month_start", *keys], how="inner"
+    ).select("event_date", *keys, "rank", F.col("count").cast("bigint").alias("count"))
+    trend = calendar.unionByName(active).groupBy("event_date", *keys, "rank").agg(F.sum("count").alias("count"))
     return trend.select(
-        "event_date", *keys, F.col("rank").cast("bigint").alias("rank"),
-        F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
+        "event_date", *keys, F.col("rank").cast("bigint").alias("rank"), F.col("count").cast("bigint").alias("count")
     )
 
 

@@ -15,8 +15,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC day boundaries, adaptive execution with
-# skew handling, and dynamic partition overwrite for reruns of single days.
+# skew handling, dynamic partition overwrite for reruns of single days, and a
+# RocksDB state store, since live counts keep state for every (day, key).
 SESSION_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

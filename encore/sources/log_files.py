@@ -20,7 +20,7 @@ from encore.schema import FIELD_NAMES
 _ROW_BITS = 33
 
 
-def _root_path(spark: SparkSession, root: str) -> str:
+def root_path(spark: SparkSession, root: str) -> str:
     """The path part of the fully qualified root, e.g. '/data/logs'."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(root)
@@ -28,11 +28,11 @@ def _root_path(spark: SparkSession, root: str) -> str:
     return str(fs.makeQualified(p).toUri().getPath()).rstrip("/")
 
 
-def _relative(path_col, root_path: str):
+def relative_path(path_col, root_path: str):
     """Strip the root folder from a file URI, leaving e.g. 'log_data/c00/...'."""
     marker = root_path + "/"
     start = F.instr(path_col, marker)
-    return F.when(start > 0, F.expr(f"substring(_file, instr(_file, '{marker}') + {len(marker)})")).otherwise(path_col)
+    return F.when(start > 0, F.substr(path_col, start + F.lit(len(marker)))).otherwise(path_col)
 
 
 def read_log_lines(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
@@ -54,7 +54,7 @@ def read_log_lines(spark: SparkSession, root: str, glob: str | None = None) -> D
     earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     numbered = raw.join(F.broadcast(splits), ["_file", "_block"]).select(
-        _relative(F.col("_file"), _root_path(spark, root)).alias("file_path"),
+        relative_path(F.col("_file"), root_path(spark, root)).alias("file_path"),
         (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("bigint").alias("line_number"),
         "value",
     )

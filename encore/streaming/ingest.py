@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from encore.plans.wire import decode_records, defaulted_events, rejected_lines, stored_from_defaulted
 from encore.sinks.event_table import start_event_stream_sink
+from encore.sources.log_files import relative_path, root_path
 
 DEFAULT_TRIGGER = {"processingTime": "1 minute"}
 
@@ -39,11 +40,17 @@ def start_topic_ingest(records: DataFrame, table_path: str, checkpoint: str,
 
 
 def log_line_stream(spark: SparkSession, log_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New log files under log_root as a stream of (file_path, value) lines."""
+    """New log files under log_root as a stream of (file_path, value) lines.
+
+    file_path is relative to log_root, as in the batch reader.
+    """
     reader = spark.readStream.option("recursiveFileLookup", "true").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.text(log_root).select(F.col("_metadata.file_path").alias("file_path"), "value")
+    root = root_path(spark, log_root)
+    return reader.text(log_root).select(
+        relative_path(F.col("_metadata.file_path"), root).alias("file_path"), "value"
+    )
 
 
 def start_json_ingest(spark: SparkSession, log_root: str, table_path: str, quarantine_path: str,
