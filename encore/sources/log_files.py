@@ -47,18 +47,28 @@ def read_log_lines(spark: SparkSession, root: str, glob: str | None = None) -> D
         "value",
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
     )
-    # One row per file split: its first position and its number of lines.
-    splits = raw.groupBy("_file", "_block").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    return number_lines(raw, root_path(spark, root))
+
+
+def number_lines(raw: DataFrame, root: str) -> DataFrame:
+    """Number the lines of a static text read with `_file` and `_block` columns.
+
+    Rows of one file split keep their order inside a task, so a line's
+    number is its position within its split plus the lines of the file's
+    earlier splits.  The per-split table is bounded by the number of splits.
+    """
+    positioned = raw.withColumn("_pos", F.monotonically_increasing_id())
+    splits = positioned.groupBy("_file", "_block").agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
     earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = raw.join(F.broadcast(splits), ["_file", "_block"]).select(
-        relative_path(F.col("_file"), root_path(spark, root)).alias("file_path"),
+    return positioned.join(F.broadcast(splits), ["_file", "_block"]).select(
+        relative_path(F.col("_file"), root).alias("file_path"),
         (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("bigint").alias("line_number"),
         "value",
     )
-    return numbered
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:

@@ -9,8 +9,11 @@ a record however late lands in its own day's partition.
 
 The JSON ingest reads new log files as they arrive; the file source records
 the files it took in the checkpoint, so each file is taken once across
-restarts.  Good lines go to the table and rejected lines, with their file, to
-a quarantine, each through its own exactly-once file sink.
+restarts.  Good lines go to the table through the exactly-once file sink.
+Rejected lines go to a quarantine with file path and line number: each
+micro-batch is a static read of its files, so its lines are numbered like a
+batch read, and the batch overwrites only its own partition of the
+quarantine, so a replayed batch cannot add its rejects twice.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from encore.plans.wire import decode_records, defaulted_events, rejected_lines, stored_from_defaulted
 from encore.sinks.event_table import start_event_stream_sink
-from encore.sources.log_files import relative_path, root_path
+from encore.sources.log_files import number_lines, relative_path, root_path
 
 DEFAULT_TRIGGER = {"processingTime": "1 minute"}
 
@@ -65,10 +68,39 @@ def start_json_ingest(spark: SparkSession, log_root: str, table_path: str, quara
     events = stored_from_defaulted(defaulted_events(lines))
     q_events = start_event_stream_sink(events, table_path, f"{checkpoint.rstrip('/')}/events",
                                        trigger or DEFAULT_TRIGGER)
-    rejects = rejected_lines(lines)
-    q_rejects = (
-        rejects.writeStream.format("parquet").option("path", quarantine_path)
-        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/rejects").outputMode("append")
+    q_rejects = start_reject_quarantine(spark, log_root, quarantine_path, f"{checkpoint.rstrip('/')}/rejects",
+                                       trigger, max_files_per_trigger)
+    return q_events, q_rejects
+
+
+def raw_line_stream(spark: SparkSession, log_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New log files as a stream of (value, _file, _block) for line numbering."""
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.text(log_root).select(
+        "value",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+    )
+
+
+def start_reject_quarantine(spark: SparkSession, log_root: str, quarantine_path: str, checkpoint: str,
+                            trigger: dict | None = None,
+                            max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Write rejected lines of new log files, with file path and line number."""
+    root = root_path(spark, log_root)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rejects = rejected_lines(number_lines(batch, root))
+        (
+            rejects.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id").parquet(quarantine_path)
+        )
+
+    return (
+        raw_line_stream(spark, log_root, max_files_per_trigger).writeStream
+        .option("checkpointLocation", checkpoint).foreachBatch(write)
         .trigger(**(trigger or DEFAULT_TRIGGER)).start()
     )
-    return q_events, q_rejects

@@ -2,8 +2,8 @@
 
 New files under the log root are read as they arrive; the checkpoint records
 the files taken, so a restart sends no file twice.  Good lines become
-defaulted TAB wire records on the topic; rejected lines, with their file, go
-to a quarantine.
+defaulted TAB wire records on the topic; rejected lines, with their file and
+line number, go to a quarantine.
 """
 
 from __future__ import annotations
@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from encore.plans.wire import rejected_lines, wire_values
+from encore.plans.wire import wire_values
 from encore.sinks.topic import publish_stream_folder, publish_stream_kafka
-from encore.streaming.ingest import DEFAULT_TRIGGER, log_line_stream
+from encore.streaming.ingest import DEFAULT_TRIGGER, log_line_stream, start_reject_quarantine
 
 
 def start_publish_stream(spark: SparkSession, log_root: str, checkpoint: str, quarantine_path: str,
@@ -30,9 +30,6 @@ def start_publish_stream(spark: SparkSession, log_root: str, checkpoint: str, qu
         q = publish_stream_folder(values, topic_folder, f"{base}/records", topic, trigger or DEFAULT_TRIGGER)
     else:
         raise ValueError("publishing needs Kafka servers or a topic folder")
-    q_rejects = (
-        rejected_lines(lines).writeStream.format("parquet").option("path", quarantine_path)
-        .option("checkpointLocation", f"{base}/rejects").outputMode("append")
-        .trigger(**(trigger or DEFAULT_TRIGGER)).start()
-    )
+    q_rejects = start_reject_quarantine(spark, log_root, quarantine_path, f"{base}/rejects", trigger,
+                                        max_files_per_trigger)
     return q, q_rejects

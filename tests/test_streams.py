@@ -79,8 +79,8 @@ def test_json_stream_takes_each_file_once(spark, scratch):
     rows = read_event_table(spark, f"{out}/table").orderBy("song").collect()
     assert [(r["song"], r["userId"], r["itemInSession"]) for r in rows] == [("", "", -1), ("S1", "", -1)]
     assert rows[0]["ts"] == dt.datetime(1969, 12, 31, 23, 59, 59, 999000)
-    rejects = spark.read.parquet(f"{out}/rejects").select("file_path", "value").collect()
-    assert [(r["file_path"], r["value"]) for r in rejects] == [("c0/a.json", "broken")]
+    rejects = spark.read.parquet(f"{out}/rejects").select("file_path", "line_number", "value").collect()
+    assert [tuple(r) for r in rejects] == [("c0/a.json", 2, "broken")]
 
 
 def test_batch_and_stream_ingest_agree(spark, scratch):
