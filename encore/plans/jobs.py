@@ -36,9 +36,11 @@ class TopicTarget:
         else:
             raise ValueError("a topic target needs Kafka servers or a folder")
 
-    def read_batch(self, spark: SparkSession, starting: str = "earliest", ending: str = "latest") -> DataFrame:
+    def read_batch(self, spark: SparkSession, start: dict[int, int] | None = None,
+                   end: dict[int, int] | None = None) -> DataFrame:
+        """The topic's records, from `start` to `end` offsets per partition (default all)."""
         if self.servers:
-            return kafka_batch(spark, self.servers, self.topic, starting, ending)
+            return kafka_batch(spark, self.servers, self.topic, start, end)
         if self.folder:
             return topic_folder_batch(spark, self.folder)
         raise ValueError("a topic target needs Kafka servers or a folder")
@@ -90,7 +92,9 @@ def topic_backfill(spark: SparkSession, target: TopicTarget, table_path: str,
 
     Refuses to write into an existing table path.
     """
-    records = offset_range(target.read_batch(spark), start, end)
+    records = target.read_batch(spark, start, end)
+    if not target.servers:
+        records = offset_range(records, start, end)
     write_event_table(decode_records(records), table_path, mode="errorifexists")
 
 

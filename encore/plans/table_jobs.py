@@ -679,8 +679,33 @@ def report_csv_rerun_day(spark: SparkSession, tables: str, rerun_day: str = "202
 REPORT_CSV_RERUN_DAY_SQL = DAILY_SONG_PLAYS_SQL
 
 
+def daily_top_users(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
+    """The n most active identified listeners of each day."""
+    return _daily_ranked(spark, tables, "users", n)
+
+
+DAILY_TOP_USERS_SQL = _ranked_sql(_DATE, "event_date", {"userId": "userId"}, _IDENT, 10)
+
+
 def monthly_trend_job(spark: SparkSession, tables: str) -> DataFrame:
     """Write monthly top lists and leader trends for all subjects; read them back."""
     out = work_dir(spark, "monthly")
     reports.monthly_trend_job(spark, table_path(tables, "listen_events"), out)
     return reports.read_monthly_outputs(spark, out)
+
+
+def _monthly_job_sql() -> str:
+    subjects = [("songs", "song", f"{_PLAY} AND song IS NOT NULL", 10), ("users", "userId", _IDENT, 5),
+                ("cities", _CITY, f"{_CITY} IS NOT NULL", 10)]
+    parts = []
+    for name, key, where, n in subjects:
+        top = _ranked_sql(_MONTH, "month_start", {"key": key}, where, n)
+        parts.append(f"SELECT 'top' AS kind, '{name}' AS subject, month_start, CAST(NULL AS DATE) AS event_date, "
+                     f"key, rank, count FROM ({top})")
+        trend = _trend_sql({"key": key}, where)
+        parts.append(f"SELECT 'trend', '{name}', CAST(date_trunc('month', event_date) AS DATE), event_date, key, "
+                     f"rank, count FROM ({trend})")
+    return "\nUNION ALL\n".join(parts)
+
+
+MONTHLY_TREND_JOB_SQL = _monthly_job_sql()

@@ -7,44 +7,67 @@ give a DataFrame with a binary `value` column, which is all the decoders use.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.schema import DEFAULT_TOPIC, TOPIC_RECORD_SCHEMA
 
 
-def kafka_stream(spark: SparkSession, servers: str, topic: str = DEFAULT_TOPIC,
-                 starting_offsets: str = "earliest", fail_on_data_loss: bool = False,
-                 max_offsets_per_trigger: int | None = None) -> DataFrame:
-    """Subscribe to the topic as a stream.
+def kafka_stream_options(servers: str, topic: str = DEFAULT_TOPIC, starting_offsets: str = "earliest",
+                         fail_on_data_loss: bool = False, max_offsets_per_trigger: int | None = None) -> dict:
+    """Options of the Kafka stream source for the topic.
 
     Starts from the earliest offset unless told otherwise, and tolerates
     offsets that expired before they were read.
     """
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", str(fail_on_data_loss).lower())
-    )
+    opts = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": starting_offsets,
+        "failOnDataLoss": str(fail_on_data_loss).lower(),
+    }
     if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-    return reader.load()
+        opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    return opts
+
+
+def offsets_json(topic: str, offsets: dict[int, int] | None, default: str) -> str:
+    """A Kafka offsets option: per-partition offsets as JSON, or 'earliest'/'latest'."""
+    if not offsets:
+        return default
+    return json.dumps({topic: {str(p): o for p, o in sorted(offsets.items())}})
+
+
+def kafka_batch_options(servers: str, topic: str = DEFAULT_TOPIC, start: dict[int, int] | None = None,
+                        end: dict[int, int] | None = None) -> dict:
+    """Options of a batch read of an offset range of the topic (default: all of it).
+
+    Specific offsets must name every partition of the topic; ending offsets
+    are exclusive.
+    """
+    return {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": offsets_json(topic, start, "earliest"),
+        "endingOffsets": offsets_json(topic, end, "latest"),
+        "failOnDataLoss": "false",
+    }
+
+
+def kafka_stream(spark: SparkSession, servers: str, topic: str = DEFAULT_TOPIC,
+                 starting_offsets: str = "earliest", fail_on_data_loss: bool = False,
+                 max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """Subscribe to the topic as a stream (see `kafka_stream_options`)."""
+    opts = kafka_stream_options(servers, topic, starting_offsets, fail_on_data_loss, max_offsets_per_trigger)
+    return spark.readStream.format("kafka").options(**opts).load()
 
 
 def kafka_batch(spark: SparkSession, servers: str, topic: str = DEFAULT_TOPIC,
-                starting_offsets: str = "earliest", ending_offsets: str = "latest") -> DataFrame:
+                start: dict[int, int] | None = None, end: dict[int, int] | None = None) -> DataFrame:
     """Read an offset range of the topic in one batch (a backfill)."""
-    return (
-        spark.read.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", starting_offsets)
-        .option("endingOffsets", ending_offsets)
-        .option("failOnDataLoss", "false")
-        .load()
-    )
+    return spark.read.format("kafka").options(**kafka_batch_options(servers, topic, start, end)).load()
 
 
 def topic_folder_batch(spark: SparkSession, path: str) -> DataFrame:

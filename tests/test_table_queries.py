@@ -50,6 +50,8 @@ CASES = {
     "daily_report_job": (tj.daily_report_job, tj.DAILY_REPORT_JOB_SQL),
     "report_csv_rerun_day": (tj.report_csv_rerun_day, tj.REPORT_CSV_RERUN_DAY_SQL),
     "read_song_catalogue_table": (tj.read_song_catalogue_table, tj.READ_SONG_CATALOGUE_SQL),
+    "monthly_trend_job": (tj.monthly_trend_job, tj.MONTHLY_TREND_JOB_SQL),
+    "daily_top_users": (tj.daily_top_users, tj.DAILY_TOP_USERS_SQL),
 }
 
 
