@@ -460,7 +460,18 @@ def _json_field_sql(name: str, kind: str) -> str:
 
 
 _GOOD_LINES = f"(SELECT * FROM log_lines WHERE {_good_line_sql()})"
-_TS_SQL = "CASE WHEN {ms} BETWEEN -62135596800000 AND 253402300799999 THEN epoch_ms({ms}) END"
+# Epoch milliseconds as a TIMESTAMPTZ (an instant, like Spark's timestamp), NULL outside years 1 to 9999.
+_TS_SQL = (
+    "CASE WHEN {ms} BETWEEN -62135596800000 AND 253402300799999 "
+    "THEN to_timestamp(0) + to_microseconds({ms} * 1000) END"
+)
+# Zero-padded UTC date strings of a TIMESTAMPTZ column, whatever the session time zone.
+_UTC = "timezone('UTC', {ts})"
+_PARTS_SQL = (
+    "lpad(CAST(year(" + _UTC + ") AS VARCHAR), 4, '0') AS year, "
+    "lpad(CAST(month(" + _UTC + ") AS VARCHAR), 2, '0') AS month, "
+    "lpad(CAST(day(" + _UTC + ") AS VARCHAR), 2, '0') AS day"
+)
 _DEFAULTED_SQL = ", ".join(
     f"coalesce({_json_field_sql(n, k)}, {dict(string=repr(''), bigint='-1', double='-1.0')[k]}) AS {n}"
     for n, k in EVENT_FIELDS
@@ -509,8 +520,7 @@ WITH d AS (
          {_TS_SQL.format(ms="coalesce(CAST(value ->> '$.ts' AS BIGINT), -1)")} AS ts
   FROM {_GOOD_LINES}
 )
-SELECT file_path, line_number, ts, lpad(CAST(year(ts) AS VARCHAR), 4, '0') AS year,
-       lpad(CAST(month(ts) AS VARCHAR), 2, '0') AS month, lpad(CAST(day(ts) AS VARCHAR), 2, '0') AS day
+SELECT file_path, line_number, ts, {_PARTS_SQL.format(ts="ts")}
 FROM d
 """
 
@@ -564,9 +574,7 @@ DECODE_WIRE_SQL = _decoded_sql("partition, \"offset\", ")
 
 def _stored_from_decoded_sql(inner: str) -> str:
     return f"""
-SELECT {", ".join(FIELD_NAMES)},
-       lpad(CAST(year(ts) AS VARCHAR), 4, '0') AS year, lpad(CAST(month(ts) AS VARCHAR), 2, '0') AS month,
-       lpad(CAST(day(ts) AS VARCHAR), 2, '0') AS day
+SELECT {", ".join(FIELD_NAMES)}, {_PARTS_SQL.format(ts="ts")}
 FROM ({inner})
 """
 
