@@ -11,11 +11,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.plans.wire import decode_records, raw_json_values, rejected_lines, stored_from_defaulted, wire_values, defaulted_events
+from encore.plans.wire import (
+    decode_records,
+    defaulted_events,
+    raw_json_values,
+    rejected_lines,
+    stored_from_defaulted,
+    wire_values,
+)
 from encore.schema import DEFAULT_TOPIC
 from encore.sinks.event_table import write_event_table, write_quarantine
 from encore.sinks.topic import publish_folder, publish_kafka
-from encore.sources.log_files import read_log_lines
+from encore.sources.log_files import number_lines, read_raw_lines, root_path
 from encore.sources.topic import kafka_batch, offset_range, topic_folder_batch
 
 
@@ -53,12 +60,22 @@ def publish_job(spark: SparkSession, log_root: str, target: TopicTarget,
     Bad lines never stop the job: they are written with their file and line
     number to `rejects_path` when given.  Returns the wire values sent.
     """
-    lines = read_log_lines(spark, log_root)
+    raw = read_raw_lines(spark, log_root)
+    lines = raw.select("value")
     values = wire_values(lines) if target.wire_format == "tsv" else raw_json_values(lines)
-    target.send(values.select("value"))
+    target.send(values)
     if rejects_path:
-        write_quarantine(rejected_lines(lines), rejects_path)
-    return values.select("value")
+        write_quarantine(numbered_rejects(spark, raw, log_root), rejects_path)
+    return values
+
+
+def numbered_rejects(spark: SparkSession, raw: DataFrame, log_root: str) -> DataFrame:
+    """Rejected lines with file path and line number.
+
+    Only the line counts per file split come from a full (unparsed) scan; the
+    reject filter runs before the join, so only rejects are joined.
+    """
+    return rejected_lines(number_lines(raw, root_path(spark, log_root)))
 
 
 def publish_lines(lines: DataFrame, target: TopicTarget, rejects_path: str | None = None) -> DataFrame:
@@ -73,11 +90,14 @@ def publish_lines(lines: DataFrame, target: TopicTarget, rejects_path: str | Non
 def ingest_json_batch(spark: SparkSession, log_root: str, table_path: str, quarantine_path: str) -> None:
     """Load raw JSON log files into the partitioned event table.
 
-    Good lines get the publisher's defaults; rejected lines go, with file
-    path and line number, to the quarantine.
+    Good lines get the publisher's defaults and go to the table in one scan
+    of the files; rejected lines go, with file path and line number, to the
+    quarantine.
     """
-    lines = read_log_lines(spark, log_root)
-    ingest_json_lines(lines, table_path, quarantine_path)
+    raw = read_raw_lines(spark, log_root)
+    events = stored_from_defaulted(defaulted_events(raw.select("value")))
+    write_event_table(events, table_path)
+    write_quarantine(numbered_rejects(spark, raw, log_root), quarantine_path)
 
 
 def ingest_json_lines(lines: DataFrame, table_path: str, quarantine_path: str, mode: str = "errorifexists") -> None:

@@ -35,20 +35,27 @@ def relative_path(path_col, root_path: str):
     return F.when(start > 0, F.substr(path_col, start + F.lit(len(marker)))).otherwise(path_col)
 
 
-def read_log_lines(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
-    """(file_path, line_number, value) for every line of every file under root.
+def read_raw_lines(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+    """(value, _file, _block) for every line of every file under root, at any depth.
 
-    Files are found at any depth.  `file_path` is relative to root.
+    One plain text scan; use `number_lines` to add file paths and line numbers.
     """
     reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    raw = reader.text(root).select(
+    return reader.text(root).select(
         "value",
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
     )
-    return number_lines(raw, root_path(spark, root))
+
+
+def read_log_lines(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+    """(file_path, line_number, value) for every line of every file under root.
+
+    Files are found at any depth.  `file_path` is relative to root.
+    """
+    return number_lines(read_raw_lines(spark, root, glob), root_path(spark, root))
 
 
 def number_lines(raw: DataFrame, root: str) -> DataFrame:

@@ -140,3 +140,22 @@ def test_line_numbers_across_file_splits(spark, scratch):
     assert all(json.loads(r["value"])["itemInSession"] == r["line_number"] for r in big)
     small = sorted((r["line_number"], r["value"]) for r in lines if r["file_path"] == "small.json")
     assert small == [(1, '{"itemInSession": 1}'), (2, ""), (3, "broken")]
+
+
+def test_rejects_keep_line_numbers_across_splits(spark, scratch):
+    """Only rejects are joined to the split counts, and their numbers stay right."""
+    from encore.plans.jobs import numbered_rejects
+    from encore.sources.log_files import read_raw_lines
+
+    root = os.path.join(scratch, "logs")
+    os.makedirs(root)
+    with open(os.path.join(root, "day.json"), "w") as f:
+        for i in range(1, 2001):
+            f.write(("broken line\n" if i % 500 == 0 else json.dumps({"itemInSession": i}) + "\n"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        got = sorted((r["file_path"], r["line_number"], r["value"])
+                     for r in numbered_rejects(spark, read_raw_lines(spark, root), root).collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == [("day.json", n, "broken line") for n in (500, 1000, 1500, 2000)]
