@@ -11,6 +11,11 @@ Published rows go to an updates table partitioned by batch id.  A batch
 overwrites only its own partition, so a batch replayed after a failure
 rewrites identical rows instead of adding them twice.  The current counts
 are, per key, the row of the latest batch that updated it.
+
+A long-running stream piles up batch partitions.  `compact_live_counts`
+writes the current counts as a snapshot that records the last batch it
+covers; readers given the snapshot folder read the newest snapshot plus only
+the later batch partitions (pruned by batch id), so a read stays bounded.
 """
 
 from __future__ import annotations
@@ -93,9 +98,62 @@ def start_live_counts(records: DataFrame, subject: str, updates_path: str, check
     )
 
 
-def current_counts(spark: SparkSession, updates_path: str, subject: str) -> DataFrame:
-    """The latest published count per day and key."""
+SNAPSHOT_PREFIX = "upto="
+
+
+def _latest_snapshot(spark: SparkSession, snapshots: str) -> tuple[str, int] | None:
+    """(path, last batch id) of the newest snapshot under the folder, if any."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(snapshots)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    best = None
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(SNAPSHOT_PREFIX) and fs.exists(
+            jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        ):
+            upto = int(name[len(SNAPSHOT_PREFIX):])
+            if best is None or upto > best[1]:
+                best = (str(status.getPath().toString()), upto)
+    return best
+
+
+def latest_rows(spark: SparkSession, updates_path: str, subject: str, snapshots: str | None = None) -> DataFrame:
+    """(event_date, *keys, count, batch_id): the newest published row per key."""
     _, keys = KEYERS[subject]
     updates = spark.read.parquet(updates_path)
-    latest = updates.groupBy("event_date", *keys).agg(F.max_by("count", "batch_id").alias("count"))
+    snap = _latest_snapshot(spark, snapshots) if snapshots else None
+    if snap:
+        path, upto = snap
+        updates = updates.filter(F.col("batch_id") > F.lit(upto)).unionByName(spark.read.parquet(path))
+    return updates.groupBy("event_date", *keys).agg(
+        F.max_by("count", "batch_id").alias("count"), F.max("batch_id").alias("batch_id")
+    )
+
+
+def current_counts(spark: SparkSession, updates_path: str, subject: str, snapshots: str | None = None) -> DataFrame:
+    """The latest published count per day and key."""
+    _, keys = KEYERS[subject]
+    latest = latest_rows(spark, updates_path, subject, snapshots)
     return latest.select("event_date", *keys, F.col("count").cast("bigint").alias("count"))
+
+
+def compact_live_counts(spark: SparkSession, updates_path: str, subject: str, snapshots: str) -> str | None:
+    """Write the current counts as a new snapshot under `snapshots`; returns its path.
+
+    The snapshot is named for the last batch it covers and is complete once
+    its `_SUCCESS` marker exists; readers ignore unfinished ones.  Batch
+    partitions it covers can then be archived by the operator.
+    """
+    latest = latest_rows(spark, updates_path, subject, snapshots)
+    upto = latest.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    target = f"{snapshots.rstrip('/')}/{SNAPSHOT_PREFIX}{int(upto)}"
+    existing = _latest_snapshot(spark, snapshots)
+    if existing and existing[1] >= upto:
+        return existing[0]
+    latest.write.mode("errorifexists").parquet(target)
+    return target

@@ -93,3 +93,16 @@ def test_batch_and_stream_ingest_agree(spark, scratch):
     a = sorted(map(tuple, read_event_table(spark, f"{scratch}/streamed").collect()), key=str)
     b = sorted(map(tuple, read_event_table(spark, f"{scratch}/batch").collect()), key=str)
     assert a == b and len(a) == 4
+
+
+def test_compacted_counts_equal_full_read(spark, scratch):
+    topic, updates, ckpt, snaps = (os.path.join(scratch, p) for p in ("topic", "updates", "ckpt", "snaps"))
+    add_records(spark, topic, [wire("S1", JAN_7), wire("S2", JAN_7)])
+    live_counts.start_live_counts(topic_folder_stream(spark, topic), "songs", updates, ckpt, NOW).awaitTermination()
+    assert live_counts.compact_live_counts(spark, updates, "songs", snaps).endswith("upto=0")
+    add_records(spark, topic, [wire("S1", JAN_7), wire("S3", NOV_3)], 2)
+    live_counts.start_live_counts(topic_folder_stream(spark, topic), "songs", updates, ckpt, NOW).awaitTermination()
+    full = {tuple(r) for r in live_counts.current_counts(spark, updates, "songs").collect()}
+    bounded = {tuple(r) for r in live_counts.current_counts(spark, updates, "songs", snaps).collect()}
+    assert full == bounded == {(dt.date(2025, 1, 7), "S1", 2), (dt.date(2025, 1, 7), "S2", 1),
+                               (dt.date(2024, 11, 3), "S3", 1)}
