@@ -51,7 +51,7 @@ def songs(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.schema(SONG_SCHEMA).parquet(table_path(tables, "songs"))
 
 
-# SQL fragments shared by the reference statements below.
+# SQL fragments shared by the SQL statements below.
 _DATE = "TRY_CAST(year || '-' || month || '-' || day AS DATE)"
 _MONTH = "TRY_CAST(year || '-' || month || '-01' AS DATE)"
 _CITY = "string_split(location, ', ')[2]"

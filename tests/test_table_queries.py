@@ -1,4 +1,4 @@
-"""Every table-level analysis against its reference SQL, on the given tables."""
+"""Every table-level analysis against the same result stated in plain SQL, on the given tables."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import pytest
 from encore.plans import table_jobs as tj
 from tests.conftest import bag, run_sql, scale_dir
 
-# (function, reference SQL) pairs; the SQL states the same result plainly.
+# (function, SQL) pairs; the SQL states the same result plainly.
 CASES = {
     "song_plays": (tj.song_plays, tj.SONG_PLAYS_SQL),
     "identified_events": (tj.identified_events, tj.IDENTIFIED_EVENTS_SQL),
@@ -57,7 +57,7 @@ CASES = {
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf, name):
+def test_matches_plain_sql(spark, sf, name):
     fn, sql = CASES[name]
     sf_dir = scale_dir(sf)
     df = fn(spark, sf_dir)
