@@ -37,9 +37,9 @@ class TopicTarget:
 
     def send(self, values: DataFrame) -> None:
         if self.servers:
-            publish_kafka(values, self.servers, self.topic)
+            publish_kafka(values, self.servers, self.topic, self.wire_format)
         elif self.folder:
-            publish_folder(values, self.folder, self.topic)
+            publish_folder(values, self.folder, self.topic, self.wire_format)
         else:
             raise ValueError("a topic target needs Kafka servers or a folder")
 

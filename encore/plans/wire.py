@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from encore.functions.columns import date_part_strings, millis_to_timestamp, utc_date_from_millis, utc_date_from_timestamp
 from encore.functions.event_json import with_judgement
 from encore.functions.wire import decode_parts, encode_columns, quarantine_reason, wire_parts, with_defaults
-from encore.schema import FIELD_NAMES, STORED_COLUMNS
+from encore.schema import FIELD_NAMES, FORMAT_HEADER, STORED_COLUMNS
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
@@ -71,13 +71,39 @@ def with_date_parts(events: DataFrame, ts: str = "ts") -> DataFrame:
     return events.withColumns(parts)
 
 
-def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def is_json_record(headers: str = "headers"):
+    """The record's `format` header says its value is a raw JSON line."""
+    return F.coalesce(
+        F.exists(F.col(headers), lambda h: (h["key"] == F.lit(FORMAT_HEADER)) & (
+            h["value"].cast("string") == F.lit("json"))),
+        F.lit(False),
+    )
+
+
+def decode_records(records: DataFrame, keep: tuple[str, ...] = (), wire_format: str = "auto") -> DataFrame:
     """Topic records as stored events: 18 typed columns and UTC date strings.
 
     `keep` names record columns to carry in front (e.g. partition, offset).
+    `wire_format` is 'tsv', 'json', or 'auto': by each record's `format`
+    header, TAB records when there is none.  TAB records are decoded by
+    position and never dropped; JSON records get the publisher's defaults,
+    and JSON lines that are not good events are left out (the publisher
+    never sends them).
     """
-    split = records.select(*keep, wire_parts("value").alias("_parts"))
-    typed = split.select(*keep, *decode_parts(F.col("_parts")))
+    if wire_format == "tsv" or (wire_format == "auto" and "headers" not in records.columns):
+        split = records.select(*keep, wire_parts("value").alias("_parts"))
+        typed = split.select(*keep, *decode_parts(F.col("_parts")))
+        return with_date_parts(typed).select(*keep, *STORED_COLUMNS)
+    fmt = F.lit(True) if wire_format == "json" else is_json_record()
+    staged = records.select(*keep, F.col("value").cast("string").alias("value"), fmt.alias("_is_json"))
+    judged = with_judgement(staged)
+    tsv = decode_parts(wire_parts("value"))
+    defaulted = with_defaults("event")
+    cols = []
+    for name, t, d in zip(FIELD_NAMES, tsv, defaulted):
+        j = millis_to_timestamp(d) if name == "ts" else d
+        cols.append(F.when(F.col("_is_json"), j).otherwise(t).alias(name))
+    typed = judged.filter(~F.col("_is_json") | F.col("good")).select(*keep, *cols)
     return with_date_parts(typed).select(*keep, *STORED_COLUMNS)
 
 

@@ -88,6 +88,16 @@ TOPIC_RECORD_SCHEMA = T.StructType(
     ]
 )
 
+# Record headers, and the same records with them.  A `format` header names the
+# wire format of the value ('tsv' or 'json'); records without it are TAB records.
+HEADERS_TYPE = T.ArrayType(
+    T.StructType([T.StructField("key", T.StringType(), True), T.StructField("value", T.BinaryType(), True)])
+)
+TOPIC_RECORD_WITH_HEADERS_SCHEMA = T.StructType(
+    TOPIC_RECORD_SCHEMA.fields + [T.StructField("headers", HEADERS_TYPE, True)]
+)
+FORMAT_HEADER = "format"
+
 # Raw log lines with their origin.
 LOG_LINE_SCHEMA = T.StructType(
     [

@@ -12,7 +12,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.schema import DEFAULT_TOPIC, TOPIC_RECORD_SCHEMA
+from encore.schema import DEFAULT_TOPIC, TOPIC_RECORD_WITH_HEADERS_SCHEMA
 
 
 def kafka_stream_options(servers: str, topic: str = DEFAULT_TOPIC, starting_offsets: str = "earliest",
@@ -27,6 +27,7 @@ def kafka_stream_options(servers: str, topic: str = DEFAULT_TOPIC, starting_offs
         "subscribe": topic,
         "startingOffsets": starting_offsets,
         "failOnDataLoss": str(fail_on_data_loss).lower(),
+        "includeHeaders": "true",
     }
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
@@ -53,6 +54,7 @@ def kafka_batch_options(servers: str, topic: str = DEFAULT_TOPIC, start: dict[in
         "startingOffsets": offsets_json(topic, start, "earliest"),
         "endingOffsets": offsets_json(topic, end, "latest"),
         "failOnDataLoss": "false",
+        "includeHeaders": "true",
     }
 
 
@@ -72,7 +74,7 @@ def kafka_batch(spark: SparkSession, servers: str, topic: str = DEFAULT_TOPIC,
 
 def topic_folder_batch(spark: SparkSession, path: str) -> DataFrame:
     """All records of a topic folder."""
-    return spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(path)
+    return spark.read.schema(TOPIC_RECORD_WITH_HEADERS_SCHEMA).parquet(path)
 
 
 def _file_parent(spark: SparkSession, path: str) -> tuple[str, str] | None:
@@ -90,7 +92,7 @@ def topic_folder_stream(spark: SparkSession, path: str, max_files_per_trigger: i
 
     A single file is also accepted: its folder is watched for that name only.
     """
-    reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA)
+    reader = spark.readStream.schema(TOPIC_RECORD_WITH_HEADERS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     single = _file_parent(spark, path)

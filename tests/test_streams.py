@@ -106,3 +106,22 @@ def test_compacted_counts_equal_full_read(spark, scratch):
     bounded = {tuple(r) for r in live_counts.current_counts(spark, updates, "songs", snaps).collect()}
     assert full == bounded == {(dt.date(2025, 1, 7), "S1", 2), (dt.date(2025, 1, 7), "S2", 1),
                                (dt.date(2024, 11, 3), "S3", 1)}
+
+
+def test_consumer_reads_json_and_tab_records_by_header(spark, scratch):
+    """Raw JSON lines published with a format header ingest like the JSON loader."""
+    from encore.plans.jobs import TopicTarget, publish_lines
+    from encore.plans.wire import defaulted_events, stored_from_defaulted
+
+    lines = spark.createDataFrame(
+        [("f", 1, json.dumps({"song": "S1", "page": "NextSong", "ts": JAN_7, "status": 200})),
+         ("f", 2, "broken"), ("f", 3, "{}")],
+        "file_path string, line_number bigint, value string")
+    topic = os.path.join(scratch, "topic")
+    publish_lines(lines, TopicTarget(folder=topic, wire_format="json"))
+    publish_lines(lines, TopicTarget(folder=topic, wire_format="tsv"))
+    start_topic_ingest(topic_folder_stream(spark, topic), f"{scratch}/table", f"{scratch}/ckpt",
+                       NOW).awaitTermination()
+    got = sorted(map(tuple, read_event_table(spark, f"{scratch}/table").collect()), key=str)
+    want = sorted(map(tuple, stored_from_defaulted(defaulted_events(lines)).collect()), key=str)
+    assert got == sorted(want + want, key=str) and len(got) == 4

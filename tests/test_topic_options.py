@@ -10,7 +10,7 @@ from encore.sources.topic import kafka_batch_options, kafka_stream_options
 def test_stream_starts_earliest_and_tolerates_expired_offsets():
     opts = kafka_stream_options("b1:9092,b2:9092")
     assert opts == {"kafka.bootstrap.servers": "b1:9092,b2:9092", "subscribe": "listen-events",
-                    "startingOffsets": "earliest", "failOnDataLoss": "false"}
+                    "startingOffsets": "earliest", "failOnDataLoss": "false", "includeHeaders": "true"}
     assert kafka_stream_options("b:1", starting_offsets="latest", max_offsets_per_trigger=1000)[
         "maxOffsetsPerTrigger"] == "1000"
 
