@@ -47,9 +47,13 @@ def _text(c: Column) -> Column:
 
 
 def _integral_text(c: Column) -> Column:
-    """A double as a plain decimal integer, truncated toward zero."""
+    """A double as a plain decimal integer, truncated toward zero.
+
+    Beyond 64 bits every double is already an integer, so printing it with
+    no fraction digits loses nothing.
+    """
     as_long = c.try_cast("bigint")
-    return F.coalesce(as_long.cast("string"), c.try_cast("decimal(38,0)").cast("string"), c.cast("string"))
+    return F.coalesce(as_long.cast("string"), F.format_string("%.0f", c))
 
 
 def encode_columns(defaulted: dict[str, Column]) -> Column:

@@ -49,3 +49,11 @@ def test_no_python_in_json_checks(spark):
     for fn in (tj.fill_defaults, tj.encode_wire, tj.decode_wire, tj.daily_report_job):
         text = plan(fn(spark, scale_dir("sf0.001")))
         assert "PythonUDF" not in text and "EvalPython" not in text
+
+
+def test_no_single_partition_exchange(spark):
+    """No window or sort gathers everything into one task."""
+    for fn in (tj.daily_song_ranking, tj.daily_user_ranking, tj.daily_top_songs, tj.monthly_top_users,
+               tj.top_city_trend, tj.report_preview, tj.song_play_statistics):
+        text = plan(fn(spark, scale_dir("sf0.001")))
+        assert "SinglePartition" not in text, fn.__name__
