@@ -11,6 +11,10 @@ value, so a string "200" is told apart from the number 200 without a Python
 parser.  The object is viewed once as a map from key to value, every entry's
 type is checked in one pass, and the typed event is one cast of the object to
 the event struct.  All of it is built-in expressions.
+
+The map is referenced once, inside one `forall`.  Filters on `good` are pushed
+below this projection with the map's definition substituted in; a check per
+field would substitute (and parse) it once per field.
 """
 
 from __future__ import annotations

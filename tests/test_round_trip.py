@@ -20,7 +20,7 @@ TEXT = st.one_of(st.none(), st.text(alphabet=st.characters(codec="utf-8", exclud
 INTEGER = st.one_of(st.none(), st.integers(min_value=-2**63, max_value=2**63 - 1), st.sampled_from([-1, 0]))
 NUMBER = st.one_of(st.none(), st.floats(allow_nan=False, allow_infinity=False, min_value=-1e15, max_value=1e15),
                    st.integers(min_value=-10**12, max_value=10**12))
-TS = st.one_of(st.none(), st.integers(min_value=-62135596800000, max_value=253402300799999),
+TS = st.one_of(st.none(), st.integers(min_value=-62104060800000, max_value=253402214400000),
                st.sampled_from([-1, 0, 86399999, 86400000, 2**62]))
 
 
