@@ -9,17 +9,23 @@ from pyspark.sql.streaming import StreamingQuery
 from encore.schema import PARTITION_COLUMNS, STORED_COLUMNS
 
 
-def write_event_table(events: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_event_table(events: DataFrame, path: str, mode: str = "errorifexists",
+                      cluster_by_day: bool = False) -> None:
     """Write stored events partitioned by date; by default refuse an existing path.
 
-    Rows are range-partitioned by date before writing, so each task covers a
-    short run of days and writes few files.  A hash of the row completes the
-    range key, so a day holding a large share of the rows is split over many
-    tasks instead of landing in one.
+    By default the input's own partitioning is kept: log files and topic
+    offsets arrive grouped by day, so each task writes few day folders, and
+    there is no shuffle.  With `cluster_by_day`, rows are first
+    range-partitioned by date, with a hash of the row completing the range
+    key so that a day holding a large share of the rows is split over many
+    tasks; that costs a sampling pass and a shuffle, worth it only for input
+    that is not grouped by time.
     """
+    out = events.select(*STORED_COLUMNS)
+    if cluster_by_day:
+        out = clustered_by_day(out)
     (
-        clustered_by_day(events.select(*STORED_COLUMNS))
-        .write.mode(mode)
+        out.write.mode(mode)
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(path)
     )

@@ -57,3 +57,13 @@ def test_no_single_partition_exchange(spark):
                tj.top_city_trend, tj.report_preview, tj.song_play_statistics):
         text = plan(fn(spark, scale_dir("sf0.001")))
         assert "SinglePartition" not in text, fn.__name__
+
+
+def test_clustered_and_plain_table_writes_hold_the_same_rows(spark, scratch):
+    events = tj.listen_events(spark, scale_dir("sf0.001"))
+    write_event_table(events, os.path.join(scratch, "plain"))
+    write_event_table(events, os.path.join(scratch, "clustered"), cluster_by_day=True)
+    from encore.sources.event_table import read_event_table
+    a = sorted(map(tuple, read_event_table(spark, os.path.join(scratch, "plain")).collect()), key=str)
+    b = sorted(map(tuple, read_event_table(spark, os.path.join(scratch, "clustered")).collect()), key=str)
+    assert a == b and len(a) == events.count()
