@@ -107,6 +107,16 @@ def fill_defaults(lines: DataFrame) -> DataFrame:
     return parsed.select("file_path", "line_number", *with_defaults("event"))
 
 
+def read_json_inferred(spark: SparkSession, root: str) -> DataFrame:
+    """Read every JSON log file under root with Spark's own schema inference.
+
+    For exploring a new log source (`printSchema()` shows what was found).
+    Inference reads the files once more; jobs use the declared schema.
+    Malformed lines land in `_corrupt_record`.
+    """
+    return spark.read.option("recursiveFileLookup", "true").option("samplingRatio", "1.0").json(root)
+
+
 def inferred_field_types(lines: DataFrame) -> DataFrame:
     """(field, data_type) for every top-level key of the JSON objects among the lines.
 

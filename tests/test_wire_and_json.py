@@ -159,3 +159,16 @@ def test_rejects_keep_line_numbers_across_splits(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == [("day.json", n, "broken line") for n in (500, 1000, 1500, 2000)]
+
+
+def test_spark_inference_over_files(spark, scratch):
+    from encore.sources.log_files import read_json_inferred
+
+    root = os.path.join(scratch, "logs")
+    os.makedirs(os.path.join(root, "a", "b"))
+    with open(os.path.join(root, "a", "b", "x.json"), "w") as f:
+        f.write('{"ts": 1, "song": "S", "length": 1.5}\n{"ts": 2, "registration": 1700000000000.0}\nbad\n')
+    df = read_json_inferred(spark, root)
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    assert types["ts"] == "bigint" and types["song"] == "string" and types["length"] == "double"
+    assert "_corrupt_record" in types
