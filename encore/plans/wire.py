@@ -72,12 +72,9 @@ def with_date_parts(events: DataFrame, ts: str = "ts") -> DataFrame:
 
 
 def is_json_record(headers: str = "headers"):
-    """The record's `format` header says its value is a raw JSON line."""
-    return F.coalesce(
-        F.exists(F.col(headers), lambda h: (h["key"] == F.lit(FORMAT_HEADER)) & (
-            h["value"].cast("string") == F.lit("json"))),
-        F.lit(False),
-    )
+    """The record carries the header `format: json`, so its value is a raw JSON line."""
+    marker = F.struct(F.lit(FORMAT_HEADER).alias("key"), F.lit("json").cast("binary").alias("value"))
+    return F.coalesce(F.array_contains(F.col(headers), marker), F.lit(False))
 
 
 def decode_records(records: DataFrame, keep: tuple[str, ...] = (), wire_format: str = "auto") -> DataFrame:
@@ -96,8 +93,13 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = (), wire_format:
         return with_date_parts(typed).select(*keep, *STORED_COLUMNS)
     fmt = F.lit(True) if wire_format == "json" else is_json_record()
     staged = records.select(*keep, F.col("value").cast("string").alias("value"), fmt.alias("_is_json"))
-    judged = with_judgement(staged)
-    tsv = decode_parts(wire_parts("value"))
+    # Each record is split or parsed once: TAB records skip the JSON parser,
+    # JSON records skip the split.
+    staged = staged.withColumn("_json_text", F.when(F.col("_is_json"), F.col("value"))).withColumn(
+        "_parts", F.when(~F.col("_is_json"), wire_parts("value"))
+    )
+    judged = with_judgement(staged, text="_json_text")
+    tsv = decode_parts(F.col("_parts"))
     defaulted = with_defaults("event")
     cols = []
     for name, t, d in zip(FIELD_NAMES, tsv, defaulted):
