@@ -97,28 +97,36 @@ def field_index(name: str) -> int:
     return FIELD_NAMES.index(name)
 
 
-def quarantine_reason(value: str | Column = "value") -> Column:
+def quarantine_reason(text: str | Column = "_text", parts: str | Column = "_parts") -> Column:
     """Why a wire record does not decode cleanly, or NULL when it does.
 
+    `text` is the payload as text and `parts` its split at TAB (see
+    `with_wire_parts`); both are read from columns so the split happens once.
     The first reason that applies: 'empty' for a NULL or empty payload,
     'field_count' when it does not split into exactly 18 fields,
     'bad_number' for a malformed integer or decimal field, 'bad_time' when
     ts lies outside years 1 to 9999.
     """
-    v = F.col(value) if isinstance(value, str) else value
-    text = v.cast("string")
-    parts = F.split(text, FIELD_SEPARATOR, -1)
+    t = F.col(text) if isinstance(text, str) else text
+    p = F.col(parts) if isinstance(parts, str) else parts
     bad_number = F.lit(False)
     for i, (name, kind) in enumerate(EVENT_FIELDS):
-        f = F.get(parts, i)
+        f = F.get(p, i)
         if kind == "bigint":
             bad_number = bad_number | ~f.rlike(INTEGER_PATTERN) | f.try_cast("bigint").isNull()
         elif kind == "double":
             bad_number = bad_number | ~f.rlike(DECIMAL_PATTERN)
-    ts = F.get(parts, field_index("ts")).try_cast("bigint")
+    ts = F.get(p, field_index("ts")).try_cast("bigint")
     return (
-        F.when(text.isNull() | (text == F.lit("")), F.lit("empty"))
-        .when(F.size(parts) != FIELD_COUNT, F.lit("field_count"))
+        F.when(t.isNull() | (t == F.lit("")), F.lit("empty"))
+        .when(F.size(p) != FIELD_COUNT, F.lit("field_count"))
         .when(bad_number, F.lit("bad_number"))
         .when(~in_timestamp_range(ts), F.lit("bad_time"))
     )
+
+
+def with_wire_parts(records, value: str = "value"):
+    """Add `_text` (the payload as text) and `_parts` (its TAB split) once per record."""
+    return records.withColumn("_text", F.col(value).cast("string")).withColumn(
+        "_parts", F.split(F.col("_text"), FIELD_SEPARATOR, -1)
+    )

@@ -39,7 +39,7 @@ def daily_reports(events: DataFrame) -> DataFrame:
         F.struct(F.lit("cities").alias("report"), city_of("location").alias("key")),
     )
     emitted = events.filter(dated()).select(
-        "year", "month", "day", F.explode(F.filter(pairs, lambda p: p.isNotNull())).alias("p")
+        "year", "month", "day", F.explode(F.array_compact(pairs)).alias("p")
     ).select("year", "month", "day", F.col("p.report").alias("report"), F.col("p.key").alias("key"))
     counted = emitted.groupBy("report", "year", "month", "day", "key").agg(F.count(F.lit(1)).alias("count"))
     return counted.select("report", date_from_parts().alias("event_date"), "key", "count").filter(

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from encore.functions.columns import date_part_strings, millis_to_timestamp, utc_date_from_millis, utc_date_from_timestamp
 from encore.functions.event_json import with_judgement
-from encore.functions.wire import decode_parts, encode_columns, quarantine_reason, wire_parts, with_defaults
+from encore.functions.wire import (
+    decode_parts,
+    encode_columns,
+    quarantine_reason,
+    wire_parts,
+    with_defaults,
+    with_wire_parts,
+)
 from encore.schema import FIELD_NAMES, FORMAT_HEADER, STORED_COLUMNS
 
 
@@ -111,6 +118,7 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = (), wire_format:
 
 def quarantined_records(records: DataFrame) -> DataFrame:
     """(topic, partition, offset, reason, value) for records that do not decode cleanly."""
-    return records.select(
-        "topic", "partition", "offset", quarantine_reason("value").alias("reason"), "value"
+    split = with_wire_parts(records.select("topic", "partition", "offset", "value"))
+    return split.select(
+        "topic", "partition", "offset", quarantine_reason("_text", "_parts").alias("reason"), "value"
     ).filter(F.col("reason").isNotNull())

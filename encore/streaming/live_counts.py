@@ -33,8 +33,9 @@ DEFAULT_TRIGGER = {"processingTime": "1 minute"}
 
 
 def _fields(records: DataFrame, names: list[str]) -> DataFrame:
-    parts = wire_parts("value")
-    return records.select(*[F.get(parts, field_index(n)).alias(n) for n in names])
+    """The named TAB fields of each record, splitting each record once."""
+    split = records.select(wire_parts("value").alias("_parts"))
+    return split.select(*[F.get(F.col("_parts"), field_index(n)).alias(n) for n in names])
 
 
 def _dated(df: DataFrame) -> DataFrame:
