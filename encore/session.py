@@ -15,9 +15,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC day boundaries, adaptive execution with
-# skew handling, dynamic partition overwrite for reruns of single days, and a
-# RocksDB state store, since live counts keep state for every (day, key).
+# skew handling, dynamic partition overwrite for reruns of single days, a
+# RocksDB state store, since live counts keep state for every (day, key), and
+# removal of ranking checkpoints once nothing refers to them.
 SESSION_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
