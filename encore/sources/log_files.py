@@ -63,15 +63,22 @@ def number_lines(raw: DataFrame, root: str) -> DataFrame:
 
     Rows of one file split keep their order inside a task, so a line's
     number is its position within its split plus the lines of the file's
-    earlier splits.  The per-split table is bounded by the number of splits.
+    earlier splits.  The per-split table has one row per split and is keyed
+    by two hashes of the file path (96 bits) instead of the path itself, so
+    the broadcast stays a few fixed-width numbers per split, for any path
+    length.
     """
-    positioned = raw.withColumn("_pos", F.monotonically_increasing_id())
-    splits = positioned.groupBy("_file", "_block").agg(
+    positioned = raw.withColumns({
+        "_pos": F.monotonically_increasing_id(),
+        "_fid": F.xxhash64("_file"),
+        "_fid2": F.hash("_file"),
+    })
+    splits = positioned.groupBy("_fid", "_fid2", "_block").agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
-    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    return positioned.join(F.broadcast(splits), ["_file", "_block"]).select(
+    earlier = Window.partitionBy("_fid", "_fid2").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    return positioned.join(F.broadcast(splits), ["_fid", "_fid2", "_block"]).select(
         relative_path(F.col("_file"), root).alias("file_path"),
         (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("bigint").alias("line_number"),
         "value",
