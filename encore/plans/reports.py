@@ -23,7 +23,6 @@ from encore.operators.trends import leader_trend
 from encore.sinks.reports import read_daily_csv, write_daily_csv
 from encore.sources.event_table import period_filter, read_event_table
 
-REPORTS = ("songs", "users", "cities")
 PREVIEW_ROWS = 20
 
 

@@ -17,7 +17,6 @@ from encore.functions.event_json import is_json_object, with_judgement
 from encore.functions.wire import with_defaults
 from encore.schema import FIELD_NAMES
 
-_ROW_BITS = 33
 
 
 def root_path(spark: SparkSession, root: str) -> str:
