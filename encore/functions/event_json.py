@@ -12,9 +12,9 @@ parser.  The object is viewed once as a map from key to value, every entry's
 type is checked in one pass, and the typed event is one cast of the object to
 the event struct.  All of it is built-in expressions.
 
-The map is referenced once, inside one `forall`.  Filters on `good` are pushed
-below this projection with the map's definition substituted in; a check per
-field would substitute (and parse) it once per field.
+The map is referenced once, inside one `forall`: a check per field would
+reference it once per field, and wherever a filter is pushed below the
+projection with the definition substituted in, that means a parse per field.
 """
 
 from __future__ import annotations
@@ -79,4 +79,9 @@ def with_judgement(lines: DataFrame, text: str = "value") -> DataFrame:
         F.lit(False),
     )
     event = F.try_variant_get(F.col(PARSED), "$", RAW_EVENT_SCHEMA.simpleString())
-    return staged.withColumn("good", good).withColumn("event", event).drop(PARSED, ENTRIES)
+    # Emit both through a one-row generator: a filter on `good` then stays
+    # above the generator instead of being pushed below it with the parse
+    # substituted in, so each line is parsed once, not once for the filter
+    # and again for the event.
+    judged = F.inline(F.array(F.struct(good.alias("good"), event.alias("event"))))
+    return staged.select("*", judged).drop(PARSED, ENTRIES)
