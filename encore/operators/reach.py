@@ -39,8 +39,10 @@ def daily_song_listeners_approx(events: DataFrame, lg_config_k: int = LG_CONFIG_
 
 def monthly_city_listeners_approx(events: DataFrame, lg_config_k: int = LG_CONFIG_K) -> DataFrame:
     """(month_start, city, listeners): estimated distinct listeners per month and state token."""
+    # The city comes out of a one-row generator so the NULL-city filter is
+    # not pushed back below it, which would split the location twice.
     rows = events.filter(dated() & is_identified()).select(
-        "year", "month", "userId", city_of("location").alias("city")
+        "year", "month", "userId", F.inline(F.array(F.struct(city_of("location").alias("city"))))
     ).filter(F.col("city").isNotNull())
     agg = rows.groupBy("year", "month", "city").agg(
         estimate_distinct("userId", lg_config_k).alias("listeners")
