@@ -125,3 +125,18 @@ def test_consumer_reads_json_and_tab_records_by_header(spark, scratch):
     got = sorted(map(tuple, read_event_table(spark, f"{scratch}/table").collect()), key=str)
     want = sorted(map(tuple, stored_from_defaulted(defaulted_events(lines)).collect()), key=str)
     assert got == sorted(want + want, key=str) and len(got) == 4
+
+
+def test_replayed_batch_rewrites_its_own_rows(spark, scratch):
+    """Publishing the same batch id twice (a replay after a failure) leaves one copy."""
+    updates = os.path.join(scratch, "updates")
+    publish = live_counts._publisher(updates)
+    first = spark.createDataFrame([(dt.date(2025, 1, 7), "S1", 2)], "event_date date, song string, count long")
+    later = spark.createDataFrame([(dt.date(2025, 1, 7), "S1", 5)], "event_date date, song string, count long")
+    publish(first, 0)
+    publish(later, 1)
+    publish(later, 1)
+    rows = spark.read.parquet(updates).collect()
+    assert sorted((r["batch_id"], r["count"]) for r in rows) == [(0, 2), (1, 5)]
+    assert [tuple(r) for r in live_counts.current_counts(spark, updates, "songs").collect()] == [
+        (dt.date(2025, 1, 7), "S1", 5)]
