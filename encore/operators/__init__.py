@@ -1,0 +1 @@
+"""DataFrame operators: filters, counts, rankings, trends, catalogue joins and reach."""

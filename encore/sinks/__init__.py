@@ -1,0 +1 @@
+"""Writers: the event table, quarantines, topic records and CSV reports."""
