@@ -543,6 +543,26 @@ def read_events_inferred(spark: SparkSession, tables: str) -> DataFrame:
     return log_files.inferred_field_types(log_lines(spark, tables))
 
 
+READ_EVENTS_INFERRED_SQL = """
+WITH o AS (
+  SELECT CASE WHEN json_valid(value) AND NOT regexp_matches(value, ',\\s*[}\\]]') THEN value END AS j
+  FROM log_lines
+), kv AS (
+  SELECT unnest(json_keys(j)) AS field, j FROM o WHERE json_type(j) = 'OBJECT'
+), t AS (
+  SELECT field, json_type(j, '$."' || field || '"') AS t, j ->> ('$."' || field || '"') AS txt FROM kv
+)
+SELECT field, CASE
+  WHEN bool_or(t IN ('VARCHAR', 'ARRAY', 'OBJECT'))
+    OR (bool_or(t IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')) AND bool_or(t = 'BOOLEAN')) THEN 'string'
+  WHEN bool_or(t IN ('DOUBLE', 'HUGEINT') OR (t = 'UBIGINT' AND TRY_CAST(txt AS BIGINT) IS NULL)) THEN 'double'
+  WHEN bool_or(t IN ('BIGINT', 'UBIGINT')) THEN 'bigint'
+  WHEN bool_or(t = 'BOOLEAN') THEN 'boolean'
+  ELSE 'string' END AS data_type
+FROM t GROUP BY field
+"""
+
+
 def _decoded_sql(keep: str, source: str = "topic_records", text: str = "decode(value)") -> str:
     """SQL decoding wire text into the 18 typed columns, from `source`."""
     cols = []

@@ -172,3 +172,20 @@ def test_spark_inference_over_files(spark, scratch):
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     assert types["ts"] == "bigint" and types["song"] == "string" and types["length"] == "double"
     assert "_corrupt_record" in types
+
+
+def test_inferred_types_match_plain_sql(spark):
+    import duckdb
+
+    from encore.plans.table_jobs import READ_EVENTS_INFERRED_SQL
+
+    texts = ['{"a": 1, "b": 1.5, "c": true, "d": "x", "e": null, "f": {"k": 1}}',
+             '{"a": 2, "b": 2, "c": false, "d": 3, "e": null, "g": 99999999999999999999, "h": [1]}',
+             '{"i": 1, "j": true}', '{"i": 2.5, "j": 1}', "not json", "[1]", '{"k": 1,}']
+    got = sorted(map(tuple, log_files.inferred_field_types(lines_df(spark, texts)).collect()))
+    con = duckdb.connect()
+    con.execute("CREATE TABLE log_lines (file_path VARCHAR, line_number BIGINT, value VARCHAR)")
+    con.executemany("INSERT INTO log_lines VALUES (?, ?, ?)", [("f.json", i + 1, t) for i, t in enumerate(texts)])
+    want = sorted(con.sql(READ_EVENTS_INFERRED_SQL).fetchall())
+    assert got == want
+    assert dict(got)["j"] == "string" and dict(got)["i"] == "double" and "k" not in dict(got)
