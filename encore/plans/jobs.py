@@ -100,12 +100,6 @@ def ingest_json_batch(spark: SparkSession, log_root: str, table_path: str, quara
     write_quarantine(numbered_rejects(spark, raw, log_root), quarantine_path)
 
 
-def ingest_json_lines(lines: DataFrame, table_path: str, quarantine_path: str, mode: str = "errorifexists") -> None:
-    events = stored_from_defaulted(defaulted_events(lines))
-    write_event_table(events, table_path, mode)
-    write_quarantine(rejected_lines(lines), quarantine_path, mode)
-
-
 def topic_backfill(spark: SparkSession, target: TopicTarget, table_path: str,
                    start: dict[int, int] | None = None, end: dict[int, int] | None = None) -> None:
     """Decode an offset range of the topic (default all of it) into a new event table.

@@ -105,11 +105,6 @@ def ranked_daily_counts(events: DataFrame) -> DataFrame:
     return daily_reports(events).filter(F.col("key").isNotNull())
 
 
-def monthly_outputs(events: DataFrame) -> DataFrame:
-    """(kind, subject, month_start, event_date, key, rank, count) for all subjects."""
-    return monthly_outputs_from(ranked_daily_counts(events))
-
-
 def monthly_outputs_from(daily_all: DataFrame) -> DataFrame:
     """Monthly top lists and leader trends from the daily counts of all reports.
 

@@ -8,7 +8,6 @@ tests).
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -74,6 +73,3 @@ def exists(spark: SparkSession, path: str) -> bool:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
 
-
-def is_local(path: str) -> bool:
-    return path.startswith("file:") or (":" not in path.split("/")[0] and os.path.isabs(path))
