@@ -12,11 +12,13 @@ Examples:
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from encore.plans import jobs, reports
 from encore.schema import DEFAULT_TOPIC
 from encore.session import build_session
+from encore.sources.event_table import read_period
 from encore.sources.topic import kafka_stream, topic_folder_stream
 
 
@@ -47,6 +49,12 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--first")
     p.add_argument("--last")
 
+    p = sub.add_parser("preview", help="print the first rows of each report and day in a date range")
+    p.add_argument("--table", required=True)
+    p.add_argument("--first", required=True)
+    p.add_argument("--last", required=True)
+    p.add_argument("--rows", type=int, default=reports.PREVIEW_ROWS)
+
     p = sub.add_parser("monthly", help="write monthly top lists and leader trends")
     p.add_argument("--table", required=True)
     p.add_argument("--output", required=True)
@@ -86,11 +94,24 @@ def _records_stream(spark, args):
     return topic_folder_stream(spark, args.topic_folder)
 
 
+def print_preview(spark, table: str, first: str, last: str, rows: int) -> None:
+    """Show the first `rows` rows of each report and day, untruncated.
+
+    The range bounds what is printed: at most rows x 3 reports x days.
+    """
+    days = (dt.date.fromisoformat(last) - dt.date.fromisoformat(first)).days + 1
+    events = read_period(spark, table, first, last)
+    preview = reports.report_preview(events, rows).orderBy("report", "event_date", "rank")
+    preview.show(max(days, 0) * 3 * rows, truncate=False)
+
+
 def main(argv: list[str] | None = None) -> int:
     args = parser().parse_args(argv)
     spark = build_session(f"encore-{args.command}")
     if args.command == "report":
         reports.daily_report_job(spark, args.table, args.output, args.first, args.last)
+    elif args.command == "preview":
+        print_preview(spark, args.table, args.first, args.last, args.rows)
     elif args.command == "monthly":
         reports.monthly_trend_job(spark, args.table, args.output)
     elif args.command == "publish":

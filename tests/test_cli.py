@@ -23,3 +23,12 @@ def test_stream_commands_need_a_topic():
     args = parser().parse_args(["ingest", "--kafka", "b:9092", "--table", "t", "--checkpoint", "c"])
     assert (args.kafka, args.topic, args.starting_offsets, args.trigger) == ("b:9092", "listen-events", "earliest",
                                                                             "1 minute")
+
+
+def test_preview_prints_bounded_report_rows(spark, capsys):
+    table = os.path.join(scale_dir("sf0.001"), "listen_events.parquet")
+    assert main(["preview", "--table", table, "--first", "2025-01-01", "--last", "2025-01-01", "--rows", "2"]) == 0
+    out = capsys.readouterr().out
+    body = [line for line in out.splitlines() if line.startswith("|") and "report" not in line]
+    assert 0 < len(body) <= 6
+    assert all("2025-01-01" in line for line in body)
