@@ -32,3 +32,22 @@ def test_preview_prints_bounded_report_rows(spark, capsys):
     body = [line for line in out.splitlines() if line.startswith("|") and "report" not in line]
     assert 0 < len(body) <= 6
     assert all("2025-01-01" in line for line in body)
+
+
+def test_publish_json_then_ingest_from_a_topic_folder(spark, scratch):
+    """JSON lines published with their format header come back as defaulted events (made-up lines)."""
+    from encore.sources.event_table import read_event_table
+
+    logs = os.path.join(scratch, "logs", "c0")
+    os.makedirs(logs)
+    with open(os.path.join(logs, "day.json"), "w") as f:
+        f.write('{"song": "S", "page": "NextSong", "ts": 1736251200000}\n{"status": "x"}\n')
+    topic, table = os.path.join(scratch, "topic"), os.path.join(scratch, "table")
+    assert main(["publish", "--logs", os.path.join(scratch, "logs"), "--topic-folder", topic, "--format", "json",
+                 "--rejects", os.path.join(scratch, "rejects")]) == 0
+    assert main(["ingest", "--topic-folder", topic, "--table", table, "--checkpoint",
+                 os.path.join(scratch, "ckpt"), "--once"]) == 0
+    rows = read_event_table(spark, table).collect()
+    assert [(r["song"], r["userId"], r["status"], r["day"]) for r in rows] == [("S", "", -1, "07")]
+    rejects = spark.read.parquet(os.path.join(scratch, "rejects")).collect()
+    assert [(r["file_path"], r["line_number"]) for r in rejects] == [("c0/day.json", 2)]
