@@ -18,15 +18,14 @@ from pyspark.sql import functions as F
 from encore.llm.storage import stored
 
 BETWEEN_WORDS = r"[\s\p{Punct}]+"
-VOCABULARY = 2000
+VOCABULARY = 1000
 STEPS = 40
 CLOSE_ENOUGH = 1e-3
 NEARLY_WHOLE = 0.05
 
 
 def _words(text: Column) -> Column:
-    """The different words of a text, and an empty one that every text has."""
-    return F.array_union(F.array(F.lit("")), F.split(F.lower(F.coalesce(text, F.lit(""))), BETWEEN_WORDS))
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), BETWEEN_WORDS), "")
 
 
 def word_table(labelled: DataFrame, domains: list[str], per_domain: int = 2000) -> DataFrame:
@@ -34,28 +33,35 @@ def word_table(labelled: DataFrame, domains: list[str], per_domain: int = 2000)
 
     Takes text and domain.  Learns from about `per_domain` texts of each
     domain, drawn by a hash of their text, and keeps the VOCABULARY words whose
-    likelihood differs most.  The empty word has the same likelihood everywhere.
+    likelihood differs most.
     """
     labelled = labelled.select("text", "domain").where(F.col("domain").isin(domains) & F.col("text").isNotNull())
     counts = {r.domain: r["count"] for r in labelled.groupBy("domain").count().collect()}
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     wanted = reduce(Column.__or__, [(F.col("domain") == d) & (draw < per_domain / n) for d, n in counts.items()], F.lit(False))
-    found = labelled.where(wanted).select("domain", F.explode(_words(F.col("text"))).alias("word"))
-    texts = [F.sum((F.col("domain") == d).cast("long")) for d in domains]
-    total = found.where("word = ''").agg(*[F.coalesce(n, F.lit(0)).alias(f"n{k}") for k, n in enumerate(texts)]).first()
-    fits = F.array(*[F.log((n + 0.5) / (total[k] + 1.0)) for k, n in enumerate(texts)])
-    table = found.groupBy("word").agg(fits.alias("fits"), F.count("*").alias("n")).where("word <> ''")
+    sample = stored(labelled.where(wanted))
+    drawn = {r.domain: r["count"] for r in sample.groupBy("domain").count().collect()}
+    fits = F.array(*[
+        F.log((F.sum((F.col("domain") == d).cast("long")) + 0.5) / (drawn.get(d, 0) + 1.0)) for d in domains])
+    table = (sample.select("domain", F.array_distinct(_words(F.col("text"))).alias("words"))
+             .select("domain", F.explode("words").alias("word"))
+             .groupBy("word").agg(fits.alias("fits"), F.count("*").alias("n")))
     telling = F.sqrt("n") * (F.array_max("fits") - F.array_min("fits"))
-    return (table.orderBy(telling.desc(), "word").limit(VOCABULARY).select("word", "fits")
-            .union(labelled.sparkSession.range(1).select(F.lit("").alias("word"), F.array(*[F.lit(0.0)] * len(domains)).alias("fits"))))
+    return table.orderBy(telling.desc(), "word").limit(VOCABULARY).select("word", "fits")
 
 
-def memberships(documents: DataFrame, words: DataFrame, n_domains: int) -> DataFrame:
-    """doc_id, n_tokens and an array `belongs` with the probability of each domain."""
-    text = F.coalesce("text", F.lit(""))
-    found = documents.select(
-        "doc_id", F.size(F.array_remove(F.split(text, r"\s+"), "")).alias("n"), F.explode(_words(F.col("text"))).alias("word"))
-    fit = found.join(F.broadcast(words), "word").groupBy("doc_id").agg(
+def memberships(documents: DataFrame, table: DataFrame, n_domains: int) -> DataFrame:
+    """doc_id, n_tokens and an array `belongs` with the probability of each domain.
+
+    The table has at most VOCABULARY words, so that each task can hold it.
+    """
+    telling = F.array(*[F.lit(r.word) for r in table.select("word").collect()]).cast("array<string>")
+    none = documents.sparkSession.range(1).select(F.lit("").alias("word"), F.array(*[F.lit(0.0)] * n_domains).alias("fits"))
+    found = (
+        documents.select("doc_id", _words(F.col("text")).alias("words"))
+        .select("doc_id", F.size("words").alias("n"), F.array_union(F.array(F.lit("")), F.array_intersect("words", telling)).alias("found"))
+        .select("doc_id", "n", F.explode("found").alias("word")))  # the empty word stands for the document itself
+    fit = found.join(F.broadcast(table.union(none)), "word").groupBy("doc_id").agg(
         F.sum(F.when(F.col("word") == "", F.col("n")).otherwise(0)).alias("n_tokens"),
         F.array(*[F.sum(F.col("fits")[k]) for k in range(n_domains)]).alias("fit"))
     odds = fit.select("doc_id", "n_tokens", F.array(*[F.exp(F.col("fit")[k] - F.array_max("fit")) for k in range(n_domains)]).alias("odds"))
