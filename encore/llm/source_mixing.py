@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from encore.llm.storage import stored
 
 BETWEEN_WORDS = r"[\s\p{Punct}]+"
-VOCABULARY = 1000
+VOCABULARY = 500
 STEPS = 40
 CLOSE_ENOUGH = 1e-3
 NEARLY_WHOLE = 0.05
@@ -60,7 +60,7 @@ def memberships(documents: DataFrame, table: DataFrame, n_domains: int) -> DataF
     found = (
         documents.select("doc_id", _words(F.col("text")).alias("words"))
         .select("doc_id", F.size("words").alias("n"), F.array_union(F.array(F.lit("")), F.array_intersect("words", telling)).alias("found"))
-        .select("doc_id", "n", F.explode("found").alias("word")))  # the empty word stands for the document itself
+        .select("doc_id", "n", F.explode_outer("found").alias("word")))  # the empty word stands for the document itself
     fit = found.join(F.broadcast(table.union(none)), "word").groupBy("doc_id").agg(
         F.sum(F.when(F.col("word") == "", F.col("n")).otherwise(0)).alias("n_tokens"),
         F.array(*[F.sum(F.col("fits")[k]) for k in range(n_domains)]).alias("fit"))
