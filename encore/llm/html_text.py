@@ -36,6 +36,7 @@ INLINE = {
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 ARTICLE = {"article", "main"}
 REGION = {"blockquote", "body", "div", "dl", "ol", "section", "table", "ul"}
+UNFINISHED_TAG = re.compile(r"<[a-zA-Z/!][^>]*\Z")
 NAME_PART = re.compile(r"[a-z]+")
 
 
@@ -101,12 +102,16 @@ class PageLines(HTMLParser):
             self.text.append(data)
 
 
-def smoothed(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
-    """The ratios, each averaged with its neighbours by a Gaussian weight."""
-    reach = np.arange(-3, 4)
-    weight = np.exp(-(reach ** 2) / (2 * sigma ** 2))
-    total = np.convolve(ratios, weight)[3:-3]
-    return total / np.convolve(np.ones(len(ratios)), weight)[3:-3]
+def smoothed(ratios: np.ndarray, region: np.ndarray, sigma: float = 1.0) -> np.ndarray:
+    """The ratios, each averaged with its neighbours in the same region by a Gaussian weight."""
+    total, weights = ratios.copy(), np.ones(len(ratios))
+    for apart in range(1, min(4, len(ratios))):
+        weight = np.exp(-(apart ** 2) / (2 * sigma ** 2)) * (region[apart:] == region[:-apart])
+        total[apart:] += weight * ratios[:-apart]
+        total[:-apart] += weight * ratios[apart:]
+        weights[apart:] += weight
+        weights[:-apart] += weight
+    return total / weights
 
 
 def threshold(values: np.ndarray) -> float:
@@ -127,15 +132,16 @@ def main_text(html: str | None) -> str:
     Regions count as a whole: a short line between long ones is part of the
     article.  An article or main element is a single region.
     """
-    page = PageLines()
-    page.feed(html or "")
+    page, html = PageLines(), html or ""
+    last = max(html.rfind("<"), 0)
+    page.feed(html[:last] if UNFINISHED_TAG.match(html, last) else html)
     page.close()
     page.end_line()
     if not page.lines:
         return ""
     text, tags, region = zip(*page.lines)
     if len({*region}) > 1:
-        ratio = smoothed(np.array([len(t) / max(n, 1) for t, n in zip(text, tags)]))
+        ratio = smoothed(np.array([len(t) / max(n, 1) for t, n in zip(text, tags)]), np.array(region))
         content = {r for r, high in zip(region, ratio >= threshold(ratio)) if high}
         text = [t for t, r in zip(text, region) if r in content]
     return " ".join(text)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.llm.storage import stored
+from encore.llm.storage import stored, unused
 
 FILTER_BITS = 1 << 24
 PIECES = 32
@@ -124,11 +124,11 @@ def repeated_lines(documents: DataFrame, shortest: int, fewest: int) -> DataFram
             .groupBy("doc_id").agg(F.collect_list("line").alias("lines")))
 
 
-def _drop_lines(shortest: int):
+def _drop_lines(shortest: int, marked: str, made: tuple[str, ...]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, n_lines, n_dropped = [], [], []
-            for text, lines in zip(batch.column("text"), batch.column("lines")):
+            for text, lines in zip(batch.column("text"), batch.column(marked)):
                 text, lines = text.as_py(), {*(lines.as_py() or ())}
                 n_lines.append((text or "").count("\n") + 1)
                 dropped = 0
@@ -137,28 +137,29 @@ def _drop_lines(shortest: int):
                     dropped, text = n_lines[-1] - len(kept), "\n".join(kept)
                 texts.append(text)
                 n_dropped.append(dropped)
-            made = {"text": pa.array(texts, pa.string()), "n_lines": pa.array(n_lines, pa.int64()),
-                    "n_dropped": pa.array(n_dropped, pa.int64())}
-            rest = [c for c in batch.schema.names if c not in ("lines", *made)]
-            yield pa.record_batch({**{c: batch.column(c) for c in rest}, **made})
+            results = {"text": pa.array(texts, pa.string()), "n_lines": pa.array(n_lines, pa.int64()),
+                       "n_dropped": pa.array(n_dropped, pa.int64())}
+            rest = [c for c in batch.schema.names if c not in (marked, *made)]
+            yield pa.record_batch({**{c: batch.column(c) for c in rest}, **{c: results[c] for c in made}})
 
     return run
 
 
-def drop_repeated_lines(documents: DataFrame, shortest: int = 40, fewest: int = 5) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, shortest: int = 40, fewest: int = 5, counts: bool = True) -> DataFrame:
     """The documents without lines of `shortest` characters or more that `fewest` or more documents hold.
 
     The largest doc_id that holds such a line keeps it, everywhere it has it.
-    Columns stay, with `text` renewed, and n_lines (before dropping) and
-    n_dropped are added or replaced.  Rows with the same doc_id count as one
+    Columns stay, with `text` renewed.  With `counts`, n_lines (before dropping)
+    and n_dropped are added, or replaced.  Rows with the same doc_id count as one
     document.  A document without a doc_id keeps its lines and counts for none;
     a null text stays null and is one empty line.
     """
-    made = ("text", "n_lines", "n_dropped")
-    lines = repeated_lines(documents, shortest, fewest)
+    made = ("text", "n_lines", "n_dropped") if counts else ("text",)
+    of_document, marked = unused(documents, "of_document"), unused(documents, "lines")
+    lines = repeated_lines(documents, shortest, fewest).withColumnsRenamed({"doc_id": of_document, "lines": marked})
     rest = [f for f in documents.schema.fields if f.name not in made]
-    schema = T.StructType([*rest, T.StructField("text", T.StringType()),
-                           T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
+    schema = T.StructType([*rest, *[
+        T.StructField(c, T.StringType() if c == "text" else T.LongType()) for c in made]])
     return (documents.select(*[F.col(f"`{f.name}`") for f in rest], "text")
-            .join(lines.withColumnRenamed("doc_id", "of_document"), F.col("doc_id") == F.col("of_document"), "left")
-            .drop("of_document").mapInArrow(_drop_lines(shortest), schema))
+            .join(lines, F.col("doc_id") == F.col(of_document), "left")
+            .drop(of_document).mapInArrow(_drop_lines(shortest, marked, made), schema))

@@ -13,6 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encore.llm.storage import unused
+
 BLANK = r"[ \t-\r]"
 SYMBOL = "[#*$%&|<>]"
 RUN = 5
@@ -67,8 +69,8 @@ def line_fails(line: Column) -> Column:
     )
 
 
-def judged(documents: DataFrame, most_lost: float = 0.3) -> DataFrame:
-    """The documents with a struct `rules`: counts, the verdict and the cleaned text."""
+def judged(documents: DataFrame, most_lost: float, rules: str = "rules") -> DataFrame:
+    """The documents with a struct column `rules`: counts, the verdict and the cleaned text."""
     text = F.coalesce("text", F.lit(""))
     words = F.array_remove(F.split(text, f"{BLANK}+"), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(rf"[^ \t-\r]"))
@@ -95,7 +97,7 @@ def judged(documents: DataFrame, most_lost: float = 0.3) -> DataFrame:
             failed.alias("base_failed"), (~failed & (lost <= most_lost * F.length(text))).alias("kept"),
             cleaned.alias("cleaned"))
 
-    return documents.withColumn("rules", bound(bound(words, counts), lambda c: bound(bound(lines, of_lines), lambda of: verdict(c, of))))
+    return documents.withColumn(rules, bound(bound(words, counts), lambda c: bound(bound(lines, of_lines), lambda of: verdict(c, of))))
 
 
 def quality_rules(documents: DataFrame, most_lost: float = 0.3) -> DataFrame:
@@ -111,6 +113,6 @@ def quality_rules(documents: DataFrame, most_lost: float = 0.3) -> DataFrame:
 
 def keep_good_documents(documents: DataFrame, most_lost: float = 0.3) -> DataFrame:
     """The documents that the rules keep, with failing lines removed from `text`."""
-    columns = [c for c in documents.columns if c != "rules"]
-    return (judged(documents.select(*[F.col(f"`{c}`") for c in columns]), most_lost).where("rules.kept")
-            .select(*[F.col("rules.cleaned").alias("text") if c == "text" else F.col(f"`{c}`") for c in columns]))
+    rules = unused(documents, "rules")
+    return judged(documents, most_lost, rules).where(F.col(rules)["kept"]).select(*[
+        F.col(rules)["cleaned"].alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns])

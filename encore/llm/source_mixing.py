@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.storage import stored
+from encore.llm.storage import stored, unused
 
 BETWEEN_WORDS = r"[\s\p{Punct}]+"
 VOCABULARY = 500
@@ -120,7 +120,9 @@ def mix_sources(documents: DataFrame, labelled: DataFrame, weights: dict[str, fl
 def mixed_documents(documents: DataFrame, mixture: DataFrame) -> DataFrame:
     """The documents, each as often as its `copies` in the mixture says; once if it is not in there."""
     columns = [F.col(f"`{c}`") for c in documents.columns]
-    copies = mixture.where("doc_id is not null and copies <> 1").select(F.col("doc_id").alias("of_document"), "copies")
-    repeated = F.explode(F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1)))).alias("copy")
-    return (documents.join(copies, F.col("doc_id") == F.col("of_document"), "left")
+    of_document, copies, copy = (unused(documents, c) for c in ("of_document", "copies", "copy"))
+    other = mixture.where("doc_id is not null and copies <> 1").select(
+        F.col("doc_id").alias(of_document), F.col("copies").alias(copies))
+    repeated = F.explode(F.array_repeat(F.lit(0), F.coalesce(copies, F.lit(1)))).alias(copy)
+    return (documents.join(other, F.col("doc_id") == F.col(of_document), "left")
             .select(*columns, repeated).select(*columns))

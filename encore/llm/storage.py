@@ -1,4 +1,4 @@
-"""Intermediate tables in the folder that all executors share."""
+"""Intermediate tables in the folder that all executors share, and intermediate columns."""
 
 from __future__ import annotations
 
@@ -14,3 +14,11 @@ def stored(frame: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(frame.sparkSession)
     return frame.checkpoint()
+
+
+def unused(frame: DataFrame, name: str) -> str:
+    """A column name like this one that the frame doesn't have."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
