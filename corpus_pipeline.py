@@ -31,7 +31,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove long lines that many documents repeat."""
-    return _like(docs, drop_repeated_lines(docs))
+    return _like(docs, drop_repeated_lines(docs, counts=False))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
