@@ -1,31 +1 @@
 """Column expressions: dates, locations, wire fields and JSON event fields."""
-
-from encore.functions.columns import (
-    city_of,
-    date_from_parts,
-    date_part_strings,
-    dated,
-    decimal_text,
-    has_metro,
-    integer_text,
-    metro_of,
-    millis_to_timestamp,
-    month_from_parts,
-    seconds_to_timestamp,
-    utc_date_from_millis,
-)
-
-__all__ = [
-    "city_of",
-    "date_from_parts",
-    "date_part_strings",
-    "dated",
-    "decimal_text",
-    "has_metro",
-    "integer_text",
-    "metro_of",
-    "millis_to_timestamp",
-    "month_from_parts",
-    "seconds_to_timestamp",
-    "utc_date_from_millis",
-]

@@ -18,8 +18,8 @@ MILLIS_PER_DAY = 86400000
 
 # Wire-field shapes: an optional minus sign and digits for integers; a decimal
 # number, optionally with an exponent, for length and registration.
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
 
 # Separator between metro area and state token(s) in a location.
 LOCATION_SEPARATOR = ", "
@@ -83,8 +83,9 @@ def month_from_parts(year: str | Column = "year", month: str | Column = "month")
 
 
 def dated(year: str = "year", month: str = "month", day: str = "day") -> Column:
-    """Predicate: the row has all three date columns (a partition filter on the table)."""
-    return F.col(year).isNotNull() & F.col(month).isNotNull() & F.col(day).isNotNull()
+    """Predicate: the three date columns name a day that exists (a partition filter on the table)."""
+    return (F.col(year).isNotNull() & F.col(month).isNotNull() & F.col(day).isNotNull()
+            & date_from_parts(year, month, day).isNotNull())
 
 
 def location_piece(location: str | Column, index: int) -> Column:

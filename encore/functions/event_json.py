@@ -25,9 +25,7 @@ from pyspark.sql import functions as F
 from encore.schema import EVENT_FIELDS, RAW_EVENT_SCHEMA
 
 PARSED = "_json"
-# The parser stops after the first JSON value, so text after the object is
-# caught by requiring the line to end with the object's closing brace.
-_ENDS_WITH_OBJECT = r"\}[ \t\r\n]*$"
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 ENTRIES = "_json_entries"
 
 # Variant type names allowed per declared field kind.  Integers that fit in
@@ -54,31 +52,48 @@ def _entry_ok(entry: Column, kinds: Column) -> Column:
     )
 
 
-def is_json_object(text: str | Column) -> Column:
-    """The text parses as JSON and its top-level value is an object."""
-    t = F.col(text) if isinstance(text, str) else text
-    return F.try_variant_get(F.try_parse_json(t), "$", "map<string,variant>").isNotNull() & t.rlike(
-        _ENDS_WITH_OBJECT
-    )
+def _sealed(text: Column) -> Column:
+    """The line as the first element of a JSON array whose second is the line's hash.
+
+    The parser stops after the first JSON value.  Only a line that is exactly
+    one value leaves its hash in second place, so text or objects after the
+    first one are noticed.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text.cast("binary")), F.lit('"]')))
+
+
+def _is_whole(sealed: Column, text: Column) -> Column:
+    return F.try_variant_get(sealed, "$[1]", "string") == F.md5(text.cast("binary"))
+
+
+def json_objects(lines: DataFrame, text: str = "value") -> DataFrame:
+    """The lines that are exactly one JSON object, as a map `m` from key to value."""
+    lines.sparkSession.conf.set(_REPEATED_KEYS, "true")
+    parsed = lines.select(text, _sealed(F.col(text)).alias(PARSED))
+    return parsed.filter(_is_whole(F.col(PARSED), F.col(text))).select(
+        F.try_variant_get(F.col(PARSED), "$[0]", "map<string,variant>").alias("m")
+    ).filter("m IS NOT NULL")
 
 
 def with_judgement(lines: DataFrame, text: str = "value") -> DataFrame:
     """Add `good` and the typed `event` struct to a DataFrame of JSON lines.
 
     `event` holds the 18 fields, NULL where absent or null; ts stays epoch
-    milliseconds.  Each line is parsed once.
+    milliseconds.  Each line is parsed once.  Of a repeated key the last value
+    counts; the session is set to allow that, since unknown keys may repeat.
     """
+    lines.sparkSession.conf.set(_REPEATED_KEYS, "true")
     kinds = _kinds()
-    staged = lines.withColumn(PARSED, F.try_parse_json(F.col(text))).withColumn(
-        ENTRIES, F.try_variant_get(F.col(PARSED), "$", "map<string,variant>")
+    staged = lines.withColumn(PARSED, _sealed(F.col(text))).withColumn(
+        ENTRIES, F.try_variant_get(F.col(PARSED), "$[0]", "map<string,variant>")
     )
     good = F.coalesce(
         F.col(ENTRIES).isNotNull()
-        & F.col(text).rlike(_ENDS_WITH_OBJECT)
+        & _is_whole(F.col(PARSED), F.col(text))
         & F.forall(F.map_entries(F.col(ENTRIES)), lambda e: _entry_ok(e, kinds)),
         F.lit(False),
     )
-    event = F.try_variant_get(F.col(PARSED), "$", RAW_EVENT_SCHEMA.simpleString())
+    event = F.try_variant_get(F.col(PARSED), "$[0]", RAW_EVENT_SCHEMA.simpleString())
     # Emit both through a one-row generator: a filter on `good` then stays
     # above the generator instead of being pushed below it with the parse
     # substituted in, so each line is parsed once, not once for the filter

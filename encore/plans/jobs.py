@@ -22,7 +22,8 @@ from encore.plans.wire import (
 from encore.schema import DEFAULT_TOPIC
 from encore.sinks.event_table import write_event_table, write_quarantine
 from encore.sinks.topic import publish_folder, publish_kafka
-from encore.sources.log_files import number_lines, read_raw_lines, root_path
+from encore.sources import log_files
+from encore.sources.log_files import read_raw_lines, root_path
 from encore.sources.topic import kafka_batch, offset_range, topic_folder_batch
 
 
@@ -72,10 +73,10 @@ def publish_job(spark: SparkSession, log_root: str, target: TopicTarget,
 def numbered_rejects(spark: SparkSession, raw: DataFrame, log_root: str) -> DataFrame:
     """Rejected lines with file path and line number.
 
-    Only the line counts per file split come from a full (unparsed) scan; the
-    reject filter runs before the join, so only rejects are joined.
+    The lines are scanned once to judge them and once, unparsed, to count them
+    per file split.  Only rejects are joined to the counts.
     """
-    return rejected_lines(number_lines(raw, root_path(spark, log_root)))
+    return log_files.numbered_rejects(raw, root_path(spark, log_root))
 
 
 def publish_lines(lines: DataFrame, target: TopicTarget, rejects_path: str | None = None) -> DataFrame:
@@ -104,10 +105,14 @@ def topic_backfill(spark: SparkSession, target: TopicTarget, table_path: str,
                    start: dict[int, int] | None = None, end: dict[int, int] | None = None) -> None:
     """Decode an offset range of the topic (default all of it) into a new event table.
 
-    Refuses to write into an existing table path.
+    Refuses to write into an existing table path.  Records of a topic folder
+    that were published without offsets can't be read by range; asking for one
+    is an error then, so that none are left out unnoticed.
     """
     records = target.read_batch(spark, start, end)
-    if not target.servers:
+    if not target.servers and (start or end):
+        if not records.filter("partition IS NULL OR offset IS NULL").isEmpty():
+            raise ValueError("the topic folder has records without a partition or offset, so no range can be read")
         records = offset_range(records, start, end)
     write_event_table(decode_records(records), table_path, mode="errorifexists")
 

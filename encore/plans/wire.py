@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.functions.columns import date_part_strings, millis_to_timestamp, utc_date_from_millis, utc_date_from_timestamp
+from encore.functions.columns import date_part_strings, in_timestamp_range, millis_to_timestamp, utc_date_from_millis, utc_date_from_timestamp
 from encore.functions.event_json import with_judgement
 from encore.functions.wire import (
     decode_parts,
@@ -90,9 +90,8 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = (), wire_format:
     `keep` names record columns to carry in front (e.g. partition, offset).
     `wire_format` is 'tsv', 'json', or 'auto': by each record's `format`
     header, TAB records when there is none.  TAB records are decoded by
-    position and never dropped; JSON records get the publisher's defaults,
-    and JSON lines that are not good events are left out (the publisher
-    never sends them).
+    position; JSON records get the publisher's defaults.  No record is
+    dropped: one that is no event keeps its place as a row of NULLs.
     """
     if wire_format == "tsv" or (wire_format == "auto" and "headers" not in records.columns):
         split = records.select(*keep, wire_parts("value").alias("_parts"))
@@ -110,15 +109,27 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = (), wire_format:
     defaulted = with_defaults("event")
     cols = []
     for name, t, d in zip(FIELD_NAMES, tsv, defaulted):
-        j = millis_to_timestamp(d) if name == "ts" else d
+        j = F.when(F.col("good"), millis_to_timestamp(d) if name == "ts" else d)
         cols.append(F.when(F.col("_is_json"), j).otherwise(t).alias(name))
-    typed = judged.filter(~F.col("_is_json") | F.col("good")).select(*keep, *cols)
+    typed = judged.select(*keep, *cols)
     return with_date_parts(typed).select(*keep, *STORED_COLUMNS)
 
 
 def quarantined_records(records: DataFrame) -> DataFrame:
-    """(topic, partition, offset, reason, value) for records that do not decode cleanly."""
-    split = with_wire_parts(records.select("topic", "partition", "offset", "value"))
+    """(topic, partition, offset, reason, value) for records that do not decode cleanly.
+
+    Records whose `format` header says JSON are judged as JSON events: 'empty',
+    'bad_json' or 'bad_time'.
+    """
+    fmt = is_json_record() if "headers" in records.columns else F.lit(False)
+    split = with_wire_parts(records.select("topic", "partition", "offset", "value", fmt.alias("_is_json")))
+    reason = quarantine_reason("_text", "_parts")
+    if "headers" in records.columns:
+        split = with_judgement(split.withColumn("_json_text", F.when(F.col("_is_json"), F.col("_text"))), "_json_text")
+        ts = F.coalesce(F.col("event")["ts"], F.lit(-1))
+        reason = F.when(~F.col("_is_json"), reason).when(
+            F.coalesce(F.col("_text"), F.lit("")) == F.lit(""), F.lit("empty")
+        ).when(~F.col("good"), F.lit("bad_json")).when(~in_timestamp_range(ts), F.lit("bad_time"))
     return split.select(
-        "topic", "partition", "offset", quarantine_reason("_text", "_parts").alias("reason"), "value"
+        "topic", "partition", "offset", reason.alias("reason"), "value"
     ).filter(F.col("reason").isNotNull())

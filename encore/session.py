@@ -8,6 +8,7 @@ tests).
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -42,7 +43,10 @@ def build_session(app_name: str = "encore", master: str | None = None,
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set to a fresh local folder only when unset."""
+    """The session's checkpoint folder; set to a fresh local folder only when unset.
+
+    On a cluster an unset folder is an error: other machines could not read a local one.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -50,6 +54,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="encore-checkpoint-"))
     return sc.getCheckpointDir()

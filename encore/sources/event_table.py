@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.functions.columns import date_from_parts
 from encore.schema import STORED_EVENT_SCHEMA
 
 
@@ -35,6 +36,7 @@ def period_filter(first: str | dt.date, last: str | dt.date):
     return (
         F.col("year").between(F.lit(f"{a.year:04d}"), F.lit(f"{b.year:04d}"))
         & day_text.between(F.lit(a.isoformat()), F.lit(b.isoformat()))
+        & date_from_parts().isNotNull()
     )
 
 

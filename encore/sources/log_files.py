@@ -13,10 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from encore.functions.event_json import is_json_object, with_judgement
+from encore.functions.event_json import json_objects, with_judgement
 from encore.functions.wire import with_defaults
 from encore.schema import FIELD_NAMES
 
+# File streams pass over files much older than the newest one they have seen.
+# Log files can arrive late at any age, so that limit is set beyond reach.
+MAX_FILE_AGE = "36500d"
 
 
 def root_path(spark: SparkSession, root: str) -> str:
@@ -57,33 +60,51 @@ def read_log_lines(spark: SparkSession, root: str, glob: str | None = None) -> D
     return number_lines(read_raw_lines(spark, root, glob), root_path(spark, root))
 
 
-def number_lines(raw: DataFrame, root: str) -> DataFrame:
-    """Number the lines of a static text read with `_file` and `_block` columns.
-
-    Rows of one file split keep their order inside a task, so a line's
-    number is its position within its split plus the lines of the file's
-    earlier splits.  The per-split table has one row per split and is keyed
-    by two hashes of the file path (96 bits) instead of the path itself, so
-    the broadcast stays a few fixed-width numbers per split, for any path
-    length.
+def positioned_lines(raw: DataFrame) -> DataFrame:
+    """Lines read with `_file` and `_block`, with what it takes to number them later.
+
+    Files are told apart by two hashes of their path (96 bits), so that
+    counting and joining splits never carries the path itself.
     """
-    positioned = raw.withColumns({
+    return raw.withColumns({
         "_pos": F.monotonically_increasing_id(),
         "_fid": F.xxhash64("_file"),
         "_fid2": F.hash("_file"),
     })
+
+
+def numbered(some: DataFrame, positioned: DataFrame, root: str) -> DataFrame:
+    """File path and line number of some of the positioned lines.
+
+    Rows of one file split keep their order inside a task, so a line's number
+    is its position within its split plus the lines of the file's earlier
+    splits.  Those counts have one row per split; Spark chooses by their size
+    how to join them.
+    """
     splits = positioned.groupBy("_fid", "_fid2", "_block").agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
     earlier = Window.partitionBy("_fid", "_fid2").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    return positioned.join(F.broadcast(splits), ["_fid", "_fid2", "_block"]).select(
+    return some.join(splits, ["_fid", "_fid2", "_block"]).select(
         relative_path(F.col("_file"), root).alias("file_path"),
         (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("bigint").alias("line_number"),
         "value",
     )
 
 
+def number_lines(raw: DataFrame, root: str) -> DataFrame:
+    """Number all lines of a static text read with `_file` and `_block` columns."""
+    positioned = positioned_lines(raw)
+    return numbered(positioned, positioned, root)
+
+
+def numbered_rejects(raw: DataFrame, root: str) -> DataFrame:
+    """File path, line number and text of the lines that are no event; only those are joined."""
+    positioned = positioned_lines(raw)
+    return numbered(with_judgement(positioned).filter(~F.col("good")).drop("good", "event"), positioned, root)
+
+
 def parse_log_lines(lines: DataFrame) -> DataFrame:
     """Lines with `good` and the typed `event` struct (NULL fields kept)."""
     return with_judgement(lines.select("file_path", "line_number", "value"))
@@ -132,10 +153,7 @@ def inferred_field_types(lines: DataFrame) -> DataFrame:
     nulls, objects or arrays) is 'string'.  The merge is a plain aggregation,
     so it runs map-side and scales with the number of keys, not lines.
     """
-    objects = lines.filter(is_json_object("value")).select(
-        F.try_variant_get(F.try_parse_json("value"), "$", "map<string,variant>").alias("m")
-    )
-    entries = objects.select(F.explode("m").alias("field", "v")).select(
+    entries = json_objects(lines).select(F.explode("m").alias("field", "v")).select(
         "field", F.schema_of_variant("v").alias("t")
     )
     kinds = entries.select(

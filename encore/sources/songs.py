@@ -24,5 +24,9 @@ def read_song_files(spark: SparkSession, root: str, multiline: bool = False) ->
 
 
 def read_song_catalogue(spark: SparkSession, root: str, multiline: bool = False) -> DataFrame:
-    """One row per song_id; records repeated with one song_id are identical."""
-    return catalogue_entries(read_song_files(spark, root, multiline))
+    """One row per song_id; records repeated with one song_id are identical.
+
+    Lines that are no record, and so have no song_id, are left out;
+    `read_song_files` shows them.
+    """
+    return catalogue_entries(read_song_files(spark, root, multiline).filter("song_id IS NOT NULL"))

@@ -12,15 +12,18 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.sources.log_files import MAX_FILE_AGE
 from encore.schema import DEFAULT_TOPIC, TOPIC_RECORD_WITH_HEADERS_SCHEMA
 
 
 def kafka_stream_options(servers: str, topic: str = DEFAULT_TOPIC, starting_offsets: str = "earliest",
-                         fail_on_data_loss: bool = False, max_offsets_per_trigger: int | None = None) -> dict:
+                         fail_on_data_loss: bool = False, max_offsets_per_trigger: int | None = None,
+                         min_partitions: int | None = None) -> dict:
     """Options of the Kafka stream source for the topic.
 
     Starts from the earliest offset unless told otherwise, and tolerates
-    offsets that expired before they were read.
+    offsets that expired before they were read.  `min_partitions` splits the
+    topic's partitions over more tasks.
     """
     opts = {
         "kafka.bootstrap.servers": servers,
@@ -31,6 +34,8 @@ def kafka_stream_options(servers: str, topic: str = DEFAULT_TOPIC, starting_offs
     }
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions:
+        opts["minPartitions"] = str(min_partitions)
     return opts
 
 
@@ -60,9 +65,9 @@ def kafka_batch_options(servers: str, topic: str = DEFAULT_TOPIC, start: dict[in
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str = DEFAULT_TOPIC,
                  starting_offsets: str = "earliest", fail_on_data_loss: bool = False,
-                 max_offsets_per_trigger: int | None = None) -> DataFrame:
+                 max_offsets_per_trigger: int | None = None, min_partitions: int | None = None) -> DataFrame:
     """Subscribe to the topic as a stream (see `kafka_stream_options`)."""
-    opts = kafka_stream_options(servers, topic, starting_offsets, fail_on_data_loss, max_offsets_per_trigger)
+    opts = kafka_stream_options(servers, topic, starting_offsets, fail_on_data_loss, max_offsets_per_trigger, min_partitions)
     return spark.readStream.format("kafka").options(**opts).load()
 
 
@@ -92,7 +97,7 @@ def topic_folder_stream(spark: SparkSession, path: str, max_files_per_trigger: i
 
     A single file is also accepted: its folder is watched for that name only.
     """
-    reader = spark.readStream.schema(TOPIC_RECORD_WITH_HEADERS_SCHEMA)
+    reader = spark.readStream.schema(TOPIC_RECORD_WITH_HEADERS_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     single = _file_parent(spark, path)

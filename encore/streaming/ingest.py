@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from encore.plans.wire import decode_records, defaulted_events, rejected_lines, stored_from_defaulted
+from encore.plans.wire import decode_records, defaulted_events, stored_from_defaulted
 from encore.sinks.event_table import start_event_stream_sink
-from encore.sources.log_files import number_lines, relative_path, root_path
+from encore.sources.log_files import MAX_FILE_AGE, numbered_rejects, relative_path, root_path
 
 DEFAULT_TRIGGER = {"processingTime": "1 minute"}
 
@@ -47,7 +47,8 @@ def log_line_stream(spark: SparkSession, log_root: str, max_files_per_trigger: i
 
     file_path is relative to log_root, as in the batch reader.
     """
-    reader = spark.readStream.option("recursiveFileLookup", "true").option("lineSep", "\n")
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("lineSep", "\n").option(
+        "maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     root = root_path(spark, log_root)
@@ -75,7 +76,8 @@ def start_json_ingest(spark: SparkSession, log_root: str, table_path: str, quara
 
 def raw_line_stream(spark: SparkSession, log_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New log files as a stream of (value, _file, _block) for line numbering."""
-    reader = spark.readStream.option("recursiveFileLookup", "true").option("lineSep", "\n")
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("lineSep", "\n").option(
+        "maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.text(log_root).select(
@@ -92,7 +94,7 @@ def start_reject_quarantine(spark: SparkSession, log_root: str, quarantine_path:
     root = root_path(spark, log_root)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rejects = rejected_lines(number_lines(batch, root))
+        rejects = numbered_rejects(batch, root)
         (
             rejects.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

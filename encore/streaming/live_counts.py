@@ -1,7 +1,7 @@
 """Daily counts kept up to date while topic records stream in.
 
-Each record is cut to the few fields a count needs (a projection of the TAB
-fields, never a full decode), counted per day and key with a streaming
+Each record is cut to the few fields a count needs (of its TAB fields, or of
+its JSON if its header says so), counted per day and key with a streaming
 aggregation, and the updated counts are published after every micro-batch.
 The running totals live in Spark's state store, checkpointed with the
 offsets, so a restart neither loses nor double-counts records.  There is no
@@ -27,15 +27,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from encore.functions.columns import city_of, integer_text, in_timestamp_range, utc_date_from_millis
-from encore.functions.wire import field_index, wire_parts
+from encore.functions.event_json import with_judgement
+from encore.functions.wire import field_index, wire_parts, with_defaults
+from encore.plans.wire import is_json_record
+from encore.schema import FIELD_NAMES
 
 DEFAULT_TRIGGER = {"processingTime": "1 minute"}
 
 
 def _fields(records: DataFrame, names: list[str]) -> DataFrame:
-    """The named TAB fields of each record, splitting each record once."""
-    split = records.select(wire_parts("value").alias("_parts"))
-    return split.select(*[F.get(F.col("_parts"), field_index(n)).alias(n) for n in names])
+    """The named fields of each record as text, splitting or parsing each record once."""
+    if "headers" not in records.columns:
+        split = records.select(wire_parts("value").alias("_parts"))
+        return split.select(*[F.get(F.col("_parts"), field_index(n)).alias(n) for n in names])
+    text = records.select(F.col("value").cast("string").alias("_text"), is_json_record().alias("_is_json"))
+    judged = with_judgement(text.select(
+        "_is_json", F.when(F.col("_is_json"), F.col("_text")).alias("_json_text"),
+        F.when(~F.col("_is_json"), wire_parts("_text")).alias("_parts")), "_json_text")
+    fields = dict(zip(FIELD_NAMES, with_defaults("event")))
+    return judged.filter(~F.col("_is_json") | F.col("good")).select(*[
+        F.when(F.col("_is_json"), fields[n].cast("string")).otherwise(F.get(F.col("_parts"), field_index(n))).alias(n)
+        for n in names])
 
 
 def _dated(df: DataFrame) -> DataFrame:
