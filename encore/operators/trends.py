@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.operators.counts import daily_counts, monthly_totals
+from encore.operators.counts import daily_counts, monthly_counts, monthly_totals
 from encore.operators.events import subject
 from encore.operators.ranking import top_n_within
 
@@ -18,8 +18,7 @@ from encore.operators.ranking import top_n_within
 def monthly_top(events: DataFrame, subj: str, n: int) -> DataFrame:
     """(month_start, *keys, count, rank) for ranks 1..n of each month."""
     s = subject(subj)
-    daily = daily_counts(events, s, for_ranking=True)
-    monthly = monthly_totals(daily, s.key_names)
+    monthly = monthly_counts(events, s, for_ranking=True)
     return top_n_within(monthly, ["month_start"], s.key_names, n).select(
         "month_start", *s.key_names, "count", "rank"
     )

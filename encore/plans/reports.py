@@ -20,7 +20,7 @@ from encore.operators.events import is_identified, is_play
 from encore.operators.counts import daily_counts, monthly_totals
 from encore.operators.ranking import ranking_order, top_n_within
 from encore.operators.trends import leader_trend
-from encore.sinks.reports import read_daily_csv, write_daily_csv
+from encore.sinks.reports import days_between, read_daily_csv, write_daily_csv
 from encore.sources.event_table import period_filter, read_event_table
 
 PREVIEW_ROWS = 20
@@ -63,15 +63,14 @@ def daily_report_job(spark: SparkSession, table_path: str, output: str,
                      first: str | dt.date | None = None, last: str | dt.date | None = None) -> None:
     """Write the three daily reports as CSV, one sorted file per report and day.
 
-    Only days in first..last (default: all days present) are written, and
-    only their files are replaced.
+    Only days in first..last (default: all days) are written, and only their
+    files are replaced.
     """
-    events = read_event_table(spark, table_path)
-    if first is not None or last is not None:
-        events = events.filter(period_filter(first or dt.date(1, 1, 1), last or dt.date(9999, 12, 31)))
-    report = daily_reports(events)
+    first, last = (d if d is None or isinstance(d, dt.date) else dt.date.fromisoformat(d) for d in (first, last))
+    first, last = first or dt.date(1, 1, 1), last or dt.date(9999, 12, 31)
+    report = daily_reports(read_event_table(spark, table_path).filter(period_filter(first, last)))
     write_daily_csv(report.select("key", "count", "report", "event_date"), output,
-                    ["report", "event_date"], ranking_order(["key"]))
+                    ["report", "event_date"], ranking_order(["key"]), days_between(first, last))
 
 
 def read_daily_reports(spark: SparkSession, output: str) -> DataFrame:

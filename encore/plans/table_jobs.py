@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.columns import city_of
-from encore.operators import catalogue, counts, reach
+from encore.operators import catalogue, counts, reach, sessions
 from encore.operators.events import identified_events as _identified
 from encore.operators.events import song_plays as _song_plays
 from encore.operators.events import subject, with_event_time
@@ -715,6 +715,24 @@ def daily_top_users(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
 DAILY_TOP_USERS_SQL = _ranked_sql(_DATE, "event_date", {"userId": "userId"}, _IDENT, 10)
 
 
+def listener_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    """Each listening session: its span, events, plays, different songs and seconds played."""
+    return sessions.listener_sessions(listen_events(spark, tables))
+
+
+LISTENER_SESSIONS_SQL = """
+SELECT userId, sessionId, min(t) AS started, max(t) AS ended, count(*) AS events,
+       count(*) FILTER (play) AS plays, count(DISTINCT pair) AS songs,
+       coalesce(sum(length) FILTER (play AND length >= 0), 0) AS seconds_played
+FROM (
+  SELECT userId, sessionId, length, coalesce(page = 'NextSong', false) AS play,
+         CASE WHEN page = 'NextSong' THEN {'song': song, 'artist': artist} END AS pair,
+         CASE WHEN epoch_ms(ts) <> -1 THEN ts END AS t
+  FROM listen_events WHERE userId <> '' AND sessionId IS NOT NULL AND sessionId <> -1
+) GROUP BY userId, sessionId
+"""
+
+
 def monthly_trend_job(spark: SparkSession, tables: str) -> DataFrame:
     """Write monthly top lists and leader trends for all subjects; read them back."""
     out = work_dir(spark, "monthly")
