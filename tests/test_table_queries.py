@@ -37,6 +37,7 @@ CASES = {
     "top_metro_trend": (tj.top_metro_trend, tj.TOP_METRO_TREND_SQL),
     "song_play_statistics": (tj.song_play_statistics, tj.SONG_PLAY_STATISTICS_SQL),
     "unmatched_song_plays": (tj.unmatched_song_plays, tj.UNMATCHED_SONG_PLAYS_SQL),
+    "listener_sessions": (tj.listener_sessions, tj.LISTENER_SESSIONS_SQL),
     "fill_defaults": (tj.fill_defaults, tj.FILL_DEFAULTS_SQL),
     "encode_wire": (tj.encode_wire, tj.ENCODE_WIRE_SQL),
     "date_parts": (tj.date_parts, tj.DATE_PARTS_SQL),
