@@ -69,8 +69,8 @@ def line_fails(line: Column) -> Column:
     )
 
 
-def judged(documents: DataFrame, most_lost: float, rules: str = "rules") -> DataFrame:
-    """The documents with a struct column `rules`: counts, the verdict and the cleaned text."""
+def judgement(most_lost: float) -> Column:
+    """Counts, the verdict and the cleaned text of a document, as a struct."""
     text = F.coalesce("text", F.lit(""))
     words = F.array_remove(F.split(text, f"{BLANK}+"), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(rf"[^ \t-\r]"))
@@ -97,7 +97,7 @@ def judged(documents: DataFrame, most_lost: float, rules: str = "rules") -> Data
             failed.alias("base_failed"), (~failed & (lost <= most_lost * F.length(text))).alias("kept"),
             cleaned.alias("cleaned"))
 
-    return documents.withColumn(rules, bound(bound(words, counts), lambda c: bound(bound(lines, of_lines), lambda of: verdict(c, of))))
+    return bound(bound(words, counts), lambda c: bound(bound(lines, of_lines), lambda of: verdict(c, of)))
 
 
 def quality_rules(documents: DataFrame, most_lost: float = 0.3) -> DataFrame:
@@ -108,11 +108,15 @@ def quality_rules(documents: DataFrame, most_lost: float = 0.3) -> DataFrame:
     kept, and cleaned: the text without its failing lines.  One row for each
     row given; a null text has no words and fails.  Other columns are ignored.
     """
-    return judged(documents.select("doc_id", "text"), most_lost).select("doc_id", "rules.*")
+    return documents.select("doc_id", judgement(most_lost).alias("rules")).select("doc_id", "rules.*")
 
 
 def keep_good_documents(documents: DataFrame, most_lost: float = 0.3) -> DataFrame:
-    """The documents that the rules keep, with failing lines removed from `text`."""
+    """The documents that the rules keep, with failing lines removed from `text`.
+
+    The judgement comes out of a generator, which the filter on it can't be
+    pushed below: each text is judged once, not again for the filter.
+    """
     rules = unused(documents, "rules")
-    return judged(documents, most_lost, rules).where(F.col(rules)["kept"]).select(*[
+    return documents.select("*", F.explode_outer(F.array(judgement(most_lost))).alias(rules)).where(F.col(rules)["kept"]).select(*[
         F.col(rules)["cleaned"].alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns])
