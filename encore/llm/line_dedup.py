@@ -118,8 +118,9 @@ def repeated_lines(documents: DataFrame, shortest: int, fewest: int) -> DataFram
     pieces = {r.piece: bytes(r.twice) for r in merged}
     twice = b"".join(pieces.get(k, bytes(FILTER_BITS // PIECES // 8)) for k in range(PIECES))
     suspects = stored(texts.mapInArrow(_suspects(shortest, twice), "doc_id long, line binary").distinct())
-    repeated = (suspects.groupBy("line").agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper"))
-                .where(F.col("n") >= fewest).select("line", "keeper"))
+    # Stored, so that the join deals both sides out anew and can split a line that very many documents hold.
+    repeated = stored(suspects.groupBy("line").agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper"))
+                      .where(F.col("n") >= fewest).select("line", "keeper"))
     return (suspects.join(repeated, "line").where("doc_id <> keeper")
             .groupBy("doc_id").agg(F.collect_list("line").alias("lines")))
 
