@@ -29,6 +29,11 @@ def _topic_args(p: argparse.ArgumentParser) -> None:
     p.add_argument("--topic", default=DEFAULT_TOPIC)
 
 
+def _offsets(text: str) -> dict[int, int]:
+    """Offsets by partition, from text such as 0:1200,1:900."""
+    return {int(p): int(o) for p, o in (pair.split(":") for pair in text.split(","))}
+
+
 def _trigger(args) -> dict:
     return {"availableNow": True} if args.once else {"processingTime": args.trigger}
 
@@ -68,6 +73,8 @@ def parser() -> argparse.ArgumentParser:
     p = sub.add_parser("ingest", help="stream the topic into the event table")
     p.add_argument("--table", required=True)
     p.add_argument("--starting-offsets", default="earliest")
+    p.add_argument("--max-offsets", type=int, help="most records to take from Kafka in one micro-batch")
+    p.add_argument("--min-partitions", type=int, help="split Kafka reads into at least this many tasks")
     _topic_args(p)
     _stream_args(p)
 
@@ -76,8 +83,11 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--table", required=True)
     p.add_argument("--quarantine", required=True)
 
-    p = sub.add_parser("backfill", help="decode the whole topic into a new event table")
+    p = sub.add_parser("backfill", help="decode the topic, or a range of it, into a new event table")
     p.add_argument("--table", required=True)
+    p.add_argument("--start", type=_offsets, help="first offset of each partition, as 0:1200,1:900")
+    p.add_argument("--end", type=_offsets, help="offset of each partition to stop before")
+    p.add_argument("--min-partitions", type=int, help="split Kafka reads into at least this many tasks")
     _topic_args(p)
 
     p = sub.add_parser("live", help="keep daily counts up to date from the topic")
@@ -90,7 +100,9 @@ def parser() -> argparse.ArgumentParser:
 
 def _records_stream(spark, args):
     if args.kafka:
-        return kafka_stream(spark, args.kafka, args.topic, getattr(args, "starting_offsets", "earliest"))
+        return kafka_stream(spark, args.kafka, args.topic, getattr(args, "starting_offsets", "earliest"),
+                            max_offsets_per_trigger=getattr(args, "max_offsets", None),
+                            min_partitions=getattr(args, "min_partitions", None))
     return topic_folder_stream(spark, args.topic_folder)
 
 
@@ -124,7 +136,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "ingest-json":
         jobs.ingest_json_batch(spark, args.logs, args.table, args.quarantine)
     elif args.command == "backfill":
-        jobs.topic_backfill(spark, jobs.TopicTarget(args.topic, args.kafka, args.topic_folder), args.table)
+        target = jobs.TopicTarget(args.topic, args.kafka, args.topic_folder, min_partitions=args.min_partitions)
+        jobs.topic_backfill(spark, target, args.table, args.start, args.end)
     elif args.command == "live":
         from encore.streaming.live_counts import start_live_counts
 

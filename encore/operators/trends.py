@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.operators.counts import daily_counts, monthly_counts, monthly_totals
+from encore.operators.counts import daily_counts, monthly_counts
 from encore.operators.events import subject
 from encore.operators.ranking import top_n_within
 
@@ -27,24 +27,19 @@ def monthly_top(events: DataFrame, subj: str, n: int) -> DataFrame:
 def leader_trend(daily: DataFrame, keys: list[str], n: int = 5) -> DataFrame:
     """(event_date, *keys, rank, count) for each month's top-n keys, every day.
 
-    `daily` holds (event_date, *keys, count).  The leaders table has at most
-    n rows per month, so broadcasting it is bounded by n times the months.
-    Leader days with plays come from an inner join of the daily counts with
-    the broadcast leaders; every calendar day of the month adds a zero, and a
-    sum over the few (leader, day) rows merges the two.
+    `daily` holds (event_date, *keys, count).  Each key carries its daily
+    counts, at most 31, beside its monthly total.  So the leaders need no
+    second look at the events: their days are spread out after ranking.
     """
-    monthly = monthly_totals(daily, keys)
-    leaders = top_n_within(monthly, ["month_start"], keys, n).select("month_start", *keys, "rank")
-    calendar = leaders.select(
-        F.explode(F.sequence(F.col("month_start"), F.last_day("month_start"))).alias("event_date"),
-        *keys, "rank", F.lit(0).cast("bigint").alias("count"),
+    monthly = daily.groupBy(F.trunc("event_date", "month").alias("month_start"), *keys).agg(
+        F.sum("count").alias("count"),
+        F.map_from_entries(F.collect_list(F.struct("event_date", "count"))).alias("days"),
     )
-    active = daily.withColumn("month_start", F.trunc("event_date", "month")).join(
-        F.broadcast(leaders), on=["month_start", *keys], how="inner"
-    ).select("event_date", *keys, "rank", F.col("count").cast("bigint").alias("count"))
-    trend = calendar.unionByName(active).groupBy("event_date", *keys, "rank").agg(F.sum("count").alias("count"))
-    return trend.select(
-        "event_date", *keys, F.col("rank").cast("bigint").alias("rank"), F.col("count").cast("bigint").alias("count")
+    leaders = top_n_within(monthly, ["month_start"], keys, n)
+    every_day = F.explode(F.sequence("month_start", F.last_day("month_start"))).alias("event_date")
+    return leaders.select(every_day, *keys, "rank", "days").select(
+        "event_date", *keys, "rank",
+        F.coalesce(F.try_element_at("days", F.col("event_date")), F.lit(0)).cast("bigint").alias("count"),
     )
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from encore.plans.wire import (
     decode_records,
@@ -19,13 +20,17 @@ from encore.plans.wire import (
     stored_from_defaulted,
     wire_values,
 )
-from encore.schema import DEFAULT_TOPIC
+from encore.schema import DEFAULT_TOPIC, PARTITION_COLUMNS, STORED_EVENT_SCHEMA, TOPIC_RECORD_SCHEMA
 from encore.sinks.event_table import write_event_table, write_quarantine
 from encore.sinks.topic import publish_folder, publish_kafka
 from encore.sources import log_files
+from encore.sources.event_table import read_event_table
 from encore.sources.log_files import read_raw_lines, root_path
 from encore.sources.topic import kafka_batch, offset_range, topic_folder_batch
 
+# What tells a topic record from all others.
+ORIGIN = ("topic", "partition", "offset")
+
 
 @dataclass(frozen=True)
 class TopicTarget:
@@ -35,6 +40,7 @@ class TopicTarget:
     servers: str | None = None
     folder: str | None = None
     wire_format: str = "tsv"
+    min_partitions: int | None = None
 
     def send(self, values: DataFrame) -> None:
         if self.servers:
@@ -48,7 +54,7 @@ class TopicTarget:
                    end: dict[int, int] | None = None) -> DataFrame:
         """The topic's records, from `start` to `end` offsets per partition (default all)."""
         if self.servers:
-            return kafka_batch(spark, self.servers, self.topic, start, end)
+            return kafka_batch(spark, self.servers, self.topic, start, end, self.min_partitions)
         if self.folder:
             return topic_folder_batch(spark, self.folder)
         raise ValueError("a topic target needs Kafka servers or a folder")
@@ -117,6 +123,36 @@ def topic_backfill(spark: SparkSession, target: TopicTarget, table_path: str,
     write_event_table(decode_records(records), table_path, mode="errorifexists")
 
 
+SLICE_SCHEMA = T.StructType([
+    *[TOPIC_RECORD_SCHEMA[c] for c in ORIGIN], T.StructField("slice", T.IntegerType()), *STORED_EVENT_SCHEMA])
+
+
+def load_topic_slice(records: DataFrame, table_path: str, number: int, start: dict[int, int] | None = None,
+                     end: dict[int, int] | None = None) -> None:
+    """Load an offset range of the topic as one slice of a sliced event table.
+
+    Each slice has a folder of its own.  Loading it again replaces that folder
+    and leaves all other slices alone.
+    """
+    events = decode_records(offset_range(records, start, end), keep=ORIGIN)
+    events.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*PARTITION_COLUMNS).parquet(
+        f"{table_path.rstrip('/')}/slice={number}")
+
+
+def read_topic_slices(spark: SparkSession, table_path: str) -> DataFrame:
+    """All slices: topic, partition and offset of each record, its slice, and the stored event."""
+    return spark.read.schema(SLICE_SCHEMA).parquet(table_path).select(*SLICE_SCHEMA.names)
+
+
+def clean_event_table(spark: SparkSession, table_path: str, output: str) -> None:
+    """Write the event table anew, without exact copies of events and with few files per day.
+
+    The old table is only read, so a run that fails loses nothing; readers
+    move to the new one once it is complete.
+    """
+    write_event_table(read_event_table(spark, table_path).distinct(), output, cluster_by_day=True)
+
+
 def backfill_records(records: DataFrame, table_path: str) -> None:
     """Decode already-read topic records into a new event table."""
     write_event_table(decode_records(records), table_path, mode="errorifexists")

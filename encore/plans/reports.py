@@ -20,17 +20,18 @@ from encore.operators.events import is_identified, is_play
 from encore.operators.counts import daily_counts, monthly_totals
 from encore.operators.ranking import ranking_order, top_n_within
 from encore.operators.trends import leader_trend
+from encore.plans.wire import decode_records
 from encore.sinks.reports import days_between, read_daily_csv, write_daily_csv
 from encore.sources.event_table import period_filter, read_event_table
 
 PREVIEW_ROWS = 20
 
 
-def daily_reports(events: DataFrame) -> DataFrame:
-    """(report, event_date, key, count) for the three daily reports.
+def daily_reports(events: DataFrame, totals: tuple[str, ...] = ()) -> DataFrame:
+    """(report, event_date, key, count, *totals) for the three daily reports.
 
     Keys are exact text; NULL is a key of its own (a NULL title, a location
-    without a state token).
+    without a state token).  `totals` names columns to sum up for each key.
     """
     pairs = F.array(
         F.when(is_play(), F.struct(F.lit("songs").alias("report"), F.col("song").alias("key"))),
@@ -38,10 +39,11 @@ def daily_reports(events: DataFrame) -> DataFrame:
         F.struct(F.lit("cities").alias("report"), city_of("location").alias("key")),
     )
     emitted = events.filter(dated()).select(
-        "year", "month", "day", F.explode(F.array_compact(pairs)).alias("p")
-    ).select("year", "month", "day", F.col("p.report").alias("report"), F.col("p.key").alias("key"))
-    counted = emitted.groupBy("report", "year", "month", "day", "key").agg(F.count(F.lit(1)).alias("count"))
-    return counted.select("report", date_from_parts().alias("event_date"), "key", "count").filter(
+        "year", "month", "day", *totals, F.explode(F.array_compact(pairs)).alias("p")
+    ).select("year", "month", "day", *totals, F.col("p.report").alias("report"), F.col("p.key").alias("key"))
+    counted = emitted.groupBy("report", "year", "month", "day", "key").agg(
+        F.count(F.lit(1)).alias("count"), *[F.sum(c).alias(c) for c in totals])
+    return counted.select("report", date_from_parts().alias("event_date"), "key", "count", *totals).filter(
         F.col("event_date").isNotNull()
     )
 
@@ -78,6 +80,37 @@ def read_daily_reports(spark: SparkSession, output: str) -> DataFrame:
     return read_daily_csv(spark, output, REPORT_CSV_SCHEMA).select("report", "event_date", "key", "count")
 
 
+def report_writes(spark: SparkSession, output: str) -> DataFrame:
+    """(report, event_date, key, count, write): the reports, and an id of the run that wrote each row's file."""
+    write = F.regexp_extract(F.col("_metadata.file_name"), r"^part-\d+-([0-9a-f-]+)", 1)
+    return read_daily_csv(spark, output, REPORT_CSV_SCHEMA).select("report", "event_date", "key", "count", write.alias("write"))
+
+
+ARRIVAL_CSV_SCHEMA = T.StructType([*REPORT_CSV_SCHEMA[:2], T.StructField("late", T.LongType(), True), *REPORT_CSV_SCHEMA[2:]])
+
+
+def arrivals(records: DataFrame) -> DataFrame:
+    """Topic records as stored events with `late`: 1 if the topic took the record after the event's day, else 0."""
+    day_ends = (F.unix_date(date_from_parts()) + 1).cast("bigint") * F.lit(86_400_000_000)
+    return decode_records(records, keep=("timestamp",)).withColumn(
+        "late", F.coalesce((F.unix_micros("timestamp") >= day_ends).cast("bigint"), F.lit(0)))
+
+
+def write_arrival_reports(arrived: DataFrame, output: str) -> None:
+    """Write the daily reports with a count of late events; only days in `arrived` are replaced."""
+    report = daily_reports(arrived, ("late",)).select("key", "count", "late", "report", "event_date")
+    write_daily_csv(report, output, ["report", "event_date"], ranking_order(["key"]))
+
+
+def refresh_late_reports(arrived: DataFrame, output: str) -> DataFrame:
+    """Write the reports of the days that have late events again; returns those reports, read back."""
+    days = arrived.filter("late = 1").select("year", "month", "day").distinct()
+    write_arrival_reports(arrived.join(days, ["year", "month", "day"], "left_semi"), output)
+    dates = days.select(date_from_parts().alias("event_date"))
+    return read_daily_csv(arrived.sparkSession, output, ARRIVAL_CSV_SCHEMA).join(dates, "event_date", "left_semi").select(
+        "report", "event_date", "key", "count", "late")
+
+
 SONG_REPORT_SCHEMA = T.StructType(
     [T.StructField("song", T.StringType(), True), T.StructField("count", T.LongType(), True),
      T.StructField("event_date", T.DateType(), True)]

@@ -115,6 +115,25 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = (), wire_format:
     return with_date_parts(typed).select(*keep, *STORED_COLUMNS)
 
 
+def told_apart(records: DataFrame) -> DataFrame:
+    """Records of either format as events, without relying on headers.
+
+    Returns topic, partition, offset, value, `format` ('tab', 'json', or 'bad'
+    for a record that is no clean event of either) and the stored event, NULL
+    for bad ones.
+    """
+    origin = ("topic", "partition", "offset", "value")
+    split = with_wire_parts(records.select(*origin)).withColumn("_tab", quarantine_reason("_text", "_parts").isNull())
+    judged = with_judgement(split.withColumn("_json_text", F.when(~F.col("_tab"), F.col("_text"))), "_json_text")
+    in_json = F.col("good") & in_timestamp_range(F.coalesce(F.col("event")["ts"], F.lit(-1)))
+    told = judged.withColumn("format", F.when(F.col("_tab"), "tab").when(in_json, "json").otherwise("bad"))
+    fields = [
+        F.when(F.col("format") == "tab", tab)
+        .when(F.col("format") == "json", millis_to_timestamp(json) if name == "ts" else json).alias(name)
+        for name, tab, json in zip(FIELD_NAMES, decode_parts(F.col("_parts")), with_defaults("event"))]
+    return with_date_parts(told.select(*origin, "format", *fields)).select(*origin, "format", *STORED_COLUMNS)
+
+
 def quarantined_records(records: DataFrame) -> DataFrame:
     """(topic, partition, offset, reason, value) for records that do not decode cleanly.
 

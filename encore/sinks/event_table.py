@@ -43,15 +43,16 @@ def write_quarantine(rejects: DataFrame, path: str, mode: str = "errorifexists")
 
 def start_event_stream_sink(events: DataFrame, path: str, checkpoint: str,
                             trigger: dict | None = None,
-                            cluster_by_day: bool = False) -> StreamingQuery:
+                            cluster_by_day: bool = False, keep: tuple[str, ...] = ()) -> StreamingQuery:
     """Append a stream of stored events to the partitioned table.
 
     The file sink commits each micro-batch atomically in its metadata log, so
     readers of the table never see half-written batches, and the checkpoint
     makes a restart resume where it stopped.  With `cluster_by_day`, each
     batch is range-partitioned by date first, giving few files per day touched.
+    `keep` names further columns to store.
     """
-    out = events.select(*STORED_COLUMNS)
+    out = events.select(*keep, *STORED_COLUMNS)
     if cluster_by_day:
         out = clustered_by_day(out)
     writer = (

@@ -47,13 +47,13 @@ def offsets_json(topic: str, offsets: dict[int, int] | None, default: str) -> st
 
 
 def kafka_batch_options(servers: str, topic: str = DEFAULT_TOPIC, start: dict[int, int] | None = None,
-                        end: dict[int, int] | None = None) -> dict:
+                        end: dict[int, int] | None = None, min_partitions: int | None = None) -> dict:
     """Options of a batch read of an offset range of the topic (default: all of it).
 
     Specific offsets must name every partition of the topic; ending offsets
-    are exclusive.
+    are exclusive.  `min_partitions` splits the topic's partitions over more tasks.
     """
-    return {
+    opts = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": offsets_json(topic, start, "earliest"),
@@ -61,6 +61,7 @@ def kafka_batch_options(servers: str, topic: str = DEFAULT_TOPIC, start: dict[in
         "failOnDataLoss": "false",
         "includeHeaders": "true",
     }
+    return opts | ({"minPartitions": str(min_partitions)} if min_partitions else {})
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str = DEFAULT_TOPIC,
@@ -72,9 +73,10 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str = DEFAULT_TOPIC,
 
 
 def kafka_batch(spark: SparkSession, servers: str, topic: str = DEFAULT_TOPIC,
-                start: dict[int, int] | None = None, end: dict[int, int] | None = None) -> DataFrame:
+                start: dict[int, int] | None = None, end: dict[int, int] | None = None,
+                min_partitions: int | None = None) -> DataFrame:
     """Read an offset range of the topic in one batch (a backfill)."""
-    return spark.read.format("kafka").options(**kafka_batch_options(servers, topic, start, end)).load()
+    return spark.read.format("kafka").options(**kafka_batch_options(servers, topic, start, end, min_partitions)).load()
 
 
 def topic_folder_batch(spark: SparkSession, path: str) -> DataFrame:

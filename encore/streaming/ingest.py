@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from encore.plans.wire import decode_records, defaulted_events, stored_from_defaulted
+from encore.plans.wire import decode_records, defaulted_events, stored_from_defaulted, told_apart
 from encore.sinks.event_table import start_event_stream_sink
 from encore.sources.log_files import MAX_FILE_AGE, numbered_rejects, relative_path, root_path
 
@@ -42,6 +42,25 @@ def start_topic_ingest(records: DataFrame, table_path: str, checkpoint: str,
     )
 
 
+def start_mixed_ingest(records: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
+                       trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+    """Ingest TAB and JSON records of one topic; what is no clean event of either goes to the quarantine.
+
+    The table keeps each event's topic, partition, offset and format, the
+    quarantine the unchanged value.  Returns the two running queries (events,
+    quarantine), each with its own checkpoint folder under `checkpoint`.
+    """
+    told, base = told_apart(records), checkpoint.rstrip("/")
+    events = start_event_stream_sink(
+        told.filter("format <> 'bad'"), table_path, f"{base}/events", trigger or DEFAULT_TRIGGER,
+        keep=("topic", "partition", "offset", "format"))
+    bad = told.filter("format = 'bad'").select("topic", "partition", "offset", "value")
+    quarantine = (
+        bad.writeStream.format("parquet").option("path", quarantine_path)
+        .option("checkpointLocation", f"{base}/quarantine").trigger(**(trigger or DEFAULT_TRIGGER)).start())
+    return events, quarantine
+
+
 def log_line_stream(spark: SparkSession, log_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New log files under log_root as a stream of (file_path, value) lines.
 

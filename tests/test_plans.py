@@ -67,3 +67,9 @@ def test_clustered_and_plain_table_writes_hold_the_same_rows(spark, scratch):
     a = sorted(map(tuple, read_event_table(spark, os.path.join(scratch, "plain")).collect()), key=str)
     b = sorted(map(tuple, read_event_table(spark, os.path.join(scratch, "clustered")).collect()), key=str)
     assert a == b and len(a) == events.count()
+
+
+def test_trends_read_the_events_once(spark):
+    for fn in (tj.top_song_trend, tj.top_user_trend, tj.top_city_trend, tj.top_metro_trend):
+        text = plan(fn(spark, scale_dir("sf0.001")))
+        assert text.count("FileScan") == 1 and text.count("Exchange hashpartitioning") <= 3, fn.__name__

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from encore.plans import listening_jobs as lj
 from encore.plans import table_jobs as tj
 from tests.conftest import bag, run_sql, scale_dir
 
@@ -53,6 +54,12 @@ CASES = {
     "read_song_catalogue_table": (tj.read_song_catalogue_table, tj.READ_SONG_CATALOGUE_SQL),
     "monthly_trend_job": (tj.monthly_trend_job, tj.MONTHLY_TREND_JOB_SQL),
     "daily_top_users": (tj.daily_top_users, tj.DAILY_TOP_USERS_SQL),
+    "listener_level_history": (lj.listener_level_history, lj.LISTENER_LEVEL_HISTORY_SQL),
+    "songs_played_together": (lj.songs_played_together, lj.SONGS_PLAYED_TOGETHER_SQL),
+    "listener_song_recommendations": (lj.listener_song_recommendations, lj.LISTENER_SONG_RECOMMENDATIONS_SQL),
+    "listening_warehouse": (lj.listening_warehouse, lj.LISTENING_WAREHOUSE_SQL),
+    "topic_offset_backfill": (lj.topic_offset_backfill, lj.TOPIC_OFFSET_BACKFILL_SQL),
+    "late_data_report_refresh": (lj.late_data_report_refresh, lj.LATE_DATA_REPORT_REFRESH_SQL),
 }
 
 
