@@ -164,7 +164,8 @@ def _gathered(texts: DataFrame, similarity: float, target_recall: float) -> Data
     sketches = texts.select("id", "sketch")
     small, links = [], None
     for depth in range(SPLITS):
-        sizes = entries.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("least")).where("size > 1")
+        # Stored, so that the join deals both sides out anew and can split a very common bucket.
+        sizes = stored(entries.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("least")).where("size > 1"))
         met = stored(entries.join(sizes, "node"))
         small.append(met.where(F.col("size") <= BUCKET).select("node", "id"))
         large = met.where(F.col("size") > BUCKET)
