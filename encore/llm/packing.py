@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -26,30 +27,55 @@ from encore.llm.storage import stored
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+WHITE_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG_SPACE = re.compile(WHITE_SPACE + "{50000,}")
 END_OF_TEXT = "<|endoftext|>"
 END_OF_DOCUMENT = 0
 OPEN_SEQUENCES = 8192
 PIECES_PER_TASK = 20_000
 
 
-def load_tokenizer(folder: str | None = None) -> tiktoken.Encoding:
+def load_tokenizer(folder: str | None = None, split_pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """The byte-level tokenizer of the folder, by default the one that TOKENIZER_DIR names on this machine."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+    return tiktoken.Encoding("bytes", pat_str=split_pattern, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+
+
+class TokenIds:
+    """The token ids of texts of any length.
+
+    White space before a word is one piece but for its last character.  The
+    split pattern must step back for that, and runs out of stack on a million
+    blanks; so very long white space is cut out first and encoded on its own.
+    """
+
+    def __init__(self, folder: str | None) -> None:
+        self.folder, self.words, self.whole = folder, load_tokenizer(folder), None
+
+    def of_part(self, text: str) -> list[int]:
+        return self.words.encode(text, allowed_special="all") if END_OF_TEXT in text else self.words.encode_ordinary(text)
+
+    def of(self, text: str) -> list[int]:
+        ids, at = [], 0
+        for space in LONG_SPACE.finditer(text):
+            self.whole = self.whole or load_tokenizer(self.folder, r"[\s\S]+")
+            ends_piece = space.end() == len(text) or text.startswith(END_OF_TEXT, space.end())
+            end = space.end() if ends_piece else space.end() - 1
+            ids += self.of_part(text[at:space.start()]) + self.whole.encode_ordinary(text[space.start():end])
+            at = end
+        return ids + self.of_part(text[at:]) if at else self.of_part(text)
 
 
 def _pieces(length: int, folder: str | None):
     """Cut each document's ids so that every piece but the first is a whole sequence."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(folder)
+        tokens = TokenIds(folder)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                text = text.as_py() or ""
-                ids = tokenizer.encode(text, allowed_special="all") if END_OF_TEXT in text else tokenizer.encode_ordinary(text)
-                ids = np.array([*ids, END_OF_DOCUMENT], "<u4")
+                ids = np.array([*tokens.of(text.as_py() or ""), END_OF_DOCUMENT], "<u4")
                 cuts = [0, *range(len(ids) % length or length, len(ids), length), len(ids)]
                 rows += [(doc_id, k, i, j - i, zlib.crc32(ids[i:j])) for k, (i, j) in enumerate(zip(cuts, cuts[1:]))]
             yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*rows)] if rows else [pa.array([], pa.int64())] * 5,
