@@ -11,6 +11,7 @@ Apart from that, the plain names of licences are found word by word.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator
 
 import ahocorasick
@@ -83,17 +84,19 @@ class Scanner:
         for end, (size, places) in self.seeds.iter(text):
             for k, at in places:
                 pattern, longest, errors, label = self.notices[k]
-                begin = max(0, end + 1 - size - at - errors)
-                if begin < done.get(k, 0):
+                after = done.get(k, 0)
+                if end + 1 - size < after:
                     continue
+                begin = max(after, end + 1 - size - at - errors)
                 if match := pattern.search(text, begin, begin + longest + errors):
                     found[match.start(), match.end(), label] = sum(match.fuzzy_counts)
                     done[k] = match.end()
         kept: list[tuple[int, int, int, str]] = []
         for (i, j, label), errors in sorted(found.items(), key=lambda x: (x[1], x[0][0] - x[0][1], x[0])):
-            if all(j <= begin or end <= i for begin, end, *_ in kept):
-                kept.append((i, j, errors, label))
-        return sorted(kept)
+            at = bisect(kept, (i,))
+            if (not at or kept[at - 1][1] <= i) and (at == len(kept) or j <= kept[at][0]):
+                kept.insert(at, (i, j, errors, label))
+        return kept
 
 
 def count_words(data: bytes) -> int:
@@ -111,9 +114,10 @@ def _scan(names: dict[str, str], notices: dict[str, str]):
                 data = (text.as_py() or "").encode("utf-8", "replace").lower()
                 text = data.decode()
                 named = scanner.named(text)
-                word = [count_words(text[:at].encode()) for at, _ in named]
+                places = [at for at, _ in named]
+                first, last = (count_words(text[:at].encode()) for at in (min(places), max(places))) if named else (None, None)
                 rows.append((
-                    count_words(data), len(named), min(word, default=None), max(word, default=None),
+                    count_words(data), len(named), first, last,
                     sorted({label for _, label in named}),
                     [dict(zip(("start", "end", "errors", "label"), x)) for x in scanner.noticed(text)]))
             columns = list(zip(*rows)) or [()] * 6
