@@ -11,6 +11,7 @@ upper one mark the regions of the page that hold its content.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -51,6 +52,7 @@ class PageLines(HTMLParser):
         self.passing: str | None = None
         self.depth = 0
         self.regions: list[tuple[str, int]] = [("", 0)]
+        self.open: Counter[str] = Counter()
         self.n_regions = 0
         self.in_article = 0
 
@@ -79,6 +81,7 @@ class PageLines(HTMLParser):
             if not self.in_article:
                 self.n_regions += 1
             self.regions.append((tag, self.n_regions))
+            self.open[tag] += 1
             self.in_article += tag in ARTICLE
 
     def handle_endtag(self, tag: str) -> None:
@@ -90,9 +93,10 @@ class PageLines(HTMLParser):
             return
         if tag not in INLINE:
             self.end_line()
-        if any(tag == open_ for open_, _ in self.regions[1:]):
+        if self.open[tag]:
             while True:
                 closed, _ = self.regions.pop()
+                self.open[closed] -= 1
                 self.in_article -= closed in ARTICLE
                 if closed == tag:
                     break
