@@ -17,6 +17,7 @@ from encore.llm.storage import unused
 
 BLANK = r"[ \t-\r]"
 SYMBOL = "[#*$%&|<>]"
+THREE_CAPITALS = r"^(?:[^\p{Lu}]*+\p{Lu}[^ \t-\r]*+[ \t-\r]){3}"  # each with a blank behind it; never steps back
 RUN = 5
 SITE_LINE = 200
 
@@ -64,7 +65,7 @@ def line_fails(line: Column) -> Column:
     site = F.lower(line).rlike("|".join(BOILERPLATE))
     return (
         (n_symbols * 25 > F.length(line))  # symbols as punctuation, or bars between the entries of a menu
-        | (~line.rlike(r"\p{Ll}") & line.rlike(rf"(\p{{Lu}}.*{BLANK}.*){{3}}"))
+        | (~line.rlike(r"\p{Ll}") & line.rlike(THREE_CAPITALS))
         | ((F.length(line) < SITE_LINE) & site)
     )
 
@@ -89,7 +90,7 @@ def judgement(most_lost: float) -> Column:
         failed = (c.n_words < 10) | (100 * c.n_repeat_words > 20 * c.n_words)
         lost = F.length(F.array_join(of.failing, ""))
         cleaned = F.when(F.size(of.failing) == 0, F.col("text")).otherwise(
-            F.array_join(F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(of.failing, line)), "\n"))
+            F.array_join(F.filter(F.split(text, "\n"), lambda line: ~(line.rlike(r"[^ \t-\r]") & line_fails(line))), "\n"))
         return F.struct(
             c.n_words.alias("n_words"), c.word_chars.alias("word_chars"),
             (F.length(text) - F.length(F.regexp_replace(text, SYMBOL, ""))).cast("long").alias("n_symbols"),

@@ -18,7 +18,7 @@ from encore.llm.html_text import main_text
 from encore.llm.jaccard_join import jaccard_join
 from encore.llm.license_scan import NAMES, NOTICES, Scanner
 from encore.llm.line_dedup import drop_repeated_lines
-from encore.llm.packing import load_tokenizer, pack_documents
+from encore.llm.packing import TokenIds, load_tokenizer, pack_documents
 from encore.llm.quality_rules import keep_good_documents, quality_rules
 from encore.llm.vector_near_dedup import near_duplicate_vectors
 from tests.conftest import scale_dir
@@ -117,6 +117,12 @@ def test_packed_pieces_are_the_documents(spark):
     assert load_tokenizer().encode(texts[2], allowed_special="all") == ids[2][:-1]
 
 
+@pytest.mark.parametrize("text", [" " * 1_200_000, "a" + "\n" * 1_200_000 + "b", "\u3000 " * 60_000 + "<|endoftext|>" + "\t" * 60_000 + ", x"])
+def test_very_long_white_space_has_its_token_ids(text):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert TokenIds(None).of(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_rule_counts_match_a_plain_count(spark):
     rng = random.Random(5)
     texts = [" ".join(rng.choices(["a", "b#", "c\n", "\n", "d e", "|", "f\x0bg"], k=rng.randrange(0, 60))) for _ in range(300)]
@@ -139,6 +145,13 @@ def test_rules_remove_lines_and_then_documents(spark):
     assert {r.doc_id: r.text for r in keep_good_documents(documents(spark, texts)).collect()} == {0: text, 1: text}
 
 
+def test_rules_take_long_lines_of_capitals_and_many_failing_lines(spark):
+    capitals, menu = "ABCDEFGHIJ" * 50_000, "".join(f"HOME NEWS ABOUT {k}\n" for k in range(50_000))
+    found = {r.doc_id: r for r in quality_rules(documents(spark, [f"{capitals} A {capitals}", f"{menu}the sea is calm"])).collect()}
+    assert found[0].cleaned == f"{capitals} A {capitals}"
+    assert found[1].cleaned == "the sea is calm" and not found[1].kept
+
+
 @pytest.mark.parametrize("text, names, notices", [
     ("Released under the MIT License.", ["mit"], [("mit", 0)]),
     ("Relased under te mit license", ["mit"], [("mit", None)]),
@@ -146,6 +159,7 @@ def test_rules_remove_lines_and_then_documents(spark):
     ("permit licenses; commit license; mit licensed", [], []),
     ("licensed under CC BY-NC 4.0 and CC BY", ["cc-by", "cc-by"], [("cc-by-nc", 0)]),
     ("All rghts reserved", [], [("all-rights-reserved", None)]),
+    ("All rights reservedall rights reserved", [], [("all-rights-reserved", 0)] * 2),
     ("The sea was calm.", [], []),
 ])
 def test_licences(text, names, notices):
@@ -156,6 +170,11 @@ def test_licences(text, names, notices):
     assert all(exact is None or errors == exact for (*_, errors, _), (_, exact) in zip(found, notices))
 
 
+def test_many_notices_in_one_text():
+    text = "the sea is calm. all rights reserved. " * 20_000
+    assert len(Scanner({}, {"all rights reserved": "reserved"}).noticed(text)) == 20_000
+
+
 def test_main_text_leaves_out_what_surrounds_it():
     page = """<html><head><title>t</title><style>p{}</style></head><body class="has-sidebar"><header><h1>Site</h1></header>
     <nav><ul><li><a href=/>Home</a></ul></nav><div class="cookie-notice">We use cookies</div>
