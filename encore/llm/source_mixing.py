@@ -21,7 +21,6 @@ BETWEEN_WORDS = r"[\s\p{Punct}]+"
 VOCABULARY = 500
 STEPS = 40
 CLOSE_ENOUGH = 1e-3
-NEARLY_WHOLE = 0.05
 
 
 def _words(text: Column) -> Column:
@@ -99,8 +98,9 @@ def mix_sources(documents: DataFrame, labelled: DataFrame, weights: dict[str, fl
     default the corpus is as large as it takes for no domain to lose text;
     scarce ones are repeated.  Returns doc_id; n_tokens, its words; belongs, a
     map from domain to probability; rate; and copies, a whole number that is
-    the rate on average, drawn by a hash of the id.  Rates within NEARLY_WHOLE
-    of a whole number are that number.
+    the rate on average, drawn by a hash of the id.  A rate that differs from 1 or
+    more by no more than the fit leaves open, CLOSE_ENOUGH, is that number; low
+    rates are always drawn, so that a small corpus has some of each domain.
 
     A null or empty text belongs to all domains alike.  Rows that repeat a
     doc_id are one document, as long as all of them; so are rows without a
@@ -110,10 +110,11 @@ def mix_sources(documents: DataFrame, labelled: DataFrame, weights: dict[str, fl
     words = stored(word_table(labelled, domains))
     documents = stored(memberships(documents.select("doc_id", "text"), words, len(domains)))
     rate = fitted_rates(documents, [weights[d] for d in domains], total_tokens)
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1_000_000)) / 1_000_000
+    drawn = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("copies")), 11) / F.lit(2.0 ** 53)
+    whole = F.round("rate")
     return documents.withColumn("rate", rate).select(
         "doc_id", "n_tokens", F.map_from_arrays(F.array(*map(F.lit, domains)), "belongs").alias("belongs"), "rate",
-        F.when(F.abs(F.col("rate") - F.round("rate")) <= NEARLY_WHOLE, F.round("rate"))
+        F.when((whole >= 1) & (F.abs(F.col("rate") - whole) <= CLOSE_ENOUGH), whole)
         .otherwise(F.floor(F.col("rate") + drawn)).cast("int").alias("copies"))
 
 

@@ -20,6 +20,7 @@ from encore.llm.license_scan import NAMES, NOTICES, Scanner
 from encore.llm.line_dedup import drop_repeated_lines
 from encore.llm.packing import TokenIds, load_tokenizer, pack_documents
 from encore.llm.quality_rules import keep_good_documents, quality_rules
+from encore.llm.source_mixing import mix_sources
 from encore.llm.vector_near_dedup import near_duplicate_vectors
 from tests.conftest import scale_dir
 
@@ -202,3 +203,13 @@ def test_mixture_meets_its_weights(spark):
     for language, weight in table_jobs.LANGUAGE_WEIGHTS.items():
         assert abs(sum(r.n_tokens * r.rate * r.belongs[language] for r in rows) / total - weight) < 0.002
     assert min(r.copies for r in rows) == 1 and all(abs(r.copies - r.rate) < 1 for r in rows)
+
+
+@pytest.mark.parametrize("total, off", [(None, 0.01), (1600, 0.3)])
+def test_copies_meet_the_weights_near_whole_rates_and_in_a_small_corpus(spark, total, off):
+    docs = spark.range(19600).selectExpr(
+        "id as doc_id", "if(id < 10000, 'red', 'blue') as domain", "concat(domain, ' one two ', id) as text")
+    rows = mix_sources(docs, docs, {"red": 0.5, "blue": 0.5}, total).collect()
+    for domain in ("red", "blue"):
+        tokens = sum(r.n_tokens * r.copies * r.belongs[domain] for r in rows)
+        assert tokens == pytest.approx((total or 80000) / 2, rel=off)
