@@ -58,6 +58,14 @@ def test_recommendations_leave_out_what_the_listener_knows(spark):
     assert [tuple(r) for r in found] == [("2", 1, "C", "Artist A", 2)]
 
 
+def test_recommendations_count_every_companion_of_a_known_song(spark):
+    known = [event(userId="1", sessionId=k, song=s) for k, s in enumerate("AB")]
+    closer = [event(userId="2", sessionId=k, song=s) for k in range(4) for s in ("A" if k < 2 else "B", *(f"{k // 2} {n}" for n in range(25)))]
+    shared = [event(userId="3", sessionId=k, song=s) for k, one in enumerate("AB") for s in (one, "Z")]
+    found = song_recommendations(events_df(spark, known + closer + shared), 60).filter("userId = '1'").collect()
+    assert len(found) == 51 and {r.song: r.support for r in found}["Z"] == 2
+
+
 def test_plays_keep_their_number_when_the_catalogue_is_ambiguous(spark):
     songs = [("S1", 1, "R1", None, None, "", "Artist A", "Song A", 1.0, 0)] * 2 + [
         (s, 1, "R1", None, None, "", "Artist A", "Song B", 1.0, 0) for s in ("S2", "S3")]
