@@ -2,7 +2,8 @@
 
 A page is read as a stream of parser events.  Elements that never belong to
 an article (menus, forms, scripts, comments and so on) are passed over, by
-their tag or by what their class, id or role calls them.  The rest falls into
+their tag or by what their class, id or role calls them, unless they hold most
+of the text of a page without an article.  The rest falls into
 lines, one for each block, with the ratio of its characters to its tags.  The
 ratios are smoothed with a Gaussian and split into two clusters; lines in the
 upper one mark the regions of the page that hold its content.
@@ -41,11 +42,21 @@ UNFINISHED_TAG = re.compile(r"<[a-zA-Z/!][^>]*\Z")
 NAME_PART = re.compile(r"[a-z]+")
 
 
+def names_no_content(value: str) -> bool:
+    """Whether a name in a class, id or role consists of listed words alone, as cookie-notice does and no-sidebar doesn't."""
+    return any((parts := NAME_PART.findall(name)) and NOT_CONTENT.issuperset(parts) for name in value.lower().split())
+
+
 class PageLines(HTMLParser):
     """Gathers the lines of a page: text, tags and the region each lies in."""
 
-    def __init__(self) -> None:
+    def __init__(self, entered: frozenset[int] = frozenset()) -> None:
+        """`entered` are elements to read although their name or tag is passed over, by their number on the page."""
         super().__init__(convert_charrefs=True)
+        self.entered = entered
+        self.n_tags = 0
+        self.passed: Counter[int] = Counter()
+        self.passed_at = 0
         self.lines: list[tuple[str, int, int]] = []
         self.text: list[str] = []
         self.tags = 0
@@ -55,24 +66,28 @@ class PageLines(HTMLParser):
         self.open: Counter[str] = Counter()
         self.n_regions = 0
         self.in_article = 0
+        self.has_article = False
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.text).split()):
             self.lines.append((text, self.tags, self.regions[-1][1]))
+            self.has_article |= self.in_article > 0
         self.text, self.tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.n_tags += 1
         if self.passing:
             if tag == self.passing:
                 self.depth += 1
             if not (tag in ARTICLE or tag == "body"):
                 return
             self.passing = None  # an element left open ends where the page's body or article begins
-        if tag not in VOID and tag not in ARTICLE and tag not in ("html", "body") and (tag in PASSED_OVER or any(
-                k in ("class", "id", "role") and v and not NOT_CONTENT.isdisjoint(NAME_PART.findall(v.lower())) for k, v in attrs)):
+        if tag not in VOID and tag not in ARTICLE and tag not in ("html", "body") and self.n_tags not in self.entered and (
+                tag in PASSED_OVER or any(k in ("class", "id", "role") and v and names_no_content(v) for k, v in attrs)):
             if tag not in INLINE:
                 self.end_line()
             self.passing, self.depth = tag, 1
+            self.passed_at = self.n_tags if tag == "form" or tag not in PASSED_OVER else 0
             return
         if tag not in INLINE:
             self.end_line()
@@ -104,6 +119,23 @@ class PageLines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.passing:
             self.text.append(data)
+        elif self.passed_at and not self.cdata_elem:
+            self.passed[self.passed_at] += len("".join(data.split()))
+
+
+def page_lines(html: str) -> PageLines:
+    """The page, read again inside any form or named element that holds most of its text, unless an article does."""
+    entered: frozenset[int] = frozenset()
+    while True:
+        page = PageLines(entered)
+        page.feed(html)
+        page.close()
+        page.end_line()
+        most, held = max(page.passed.items(), key=lambda x: x[1], default=(0, 0))
+        read = sum(len(text) - text.count(" ") for text, _, _ in page.lines)
+        if page.has_article or 2 * held <= read + page.passed.total():
+            return page
+        entered |= {most}
 
 
 def smoothed(ratios: np.ndarray, region: np.ndarray, sigma: float = 1.0) -> np.ndarray:
@@ -136,11 +168,9 @@ def main_text(html: str | None) -> str:
     Regions count as a whole: a short line between long ones is part of the
     article.  An article or main element is a single region.
     """
-    page, html = PageLines(), html or ""
+    html = html or ""
     last = max(html.rfind("<"), 0)
-    page.feed(html[:last] if UNFINISHED_TAG.match(html, last) else html)
-    page.close()
-    page.end_line()
+    page = page_lines(html[:last] if UNFINISHED_TAG.match(html, last) else html)
     if not page.lines:
         return ""
     text, tags, region = zip(*page.lines)

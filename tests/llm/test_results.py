@@ -187,6 +187,13 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert main_text(plain) == ("A long sentence of the article. " * 9 + "Short.").strip()
 
 
+@pytest.mark.parametrize("around", ['div class="content no-sidebar"', 'div id="page" class="has-sidebar"', 'div class="widget"', "form"])
+def test_main_text_is_found_in_whatever_surrounds_all_of_it(around):
+    text = ("A long sentence of the article. " * 9).strip()
+    page = f'<body><{around}><p>{text}</p><div class="share">Share this</div></{around.split()[0]}></body>'
+    assert main_text(page) == text
+
+
 def test_classifiers_on_held_out_documents(spark):
     tables = scale_dir("sf0.01")
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
