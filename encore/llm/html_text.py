@@ -5,8 +5,8 @@ an article (menus, forms, scripts, comments and so on) are passed over, by
 their tag or by what their class, id or role calls them, unless they hold most
 of the text of a page without an article.  The rest falls into
 lines, one for each block, with the ratio of its characters to its tags.  The
-ratios are smoothed with a Gaussian and split into two clusters; lines in the
-upper one mark the regions of the page that hold its content.
+ratios are smoothed with a Gaussian, on a logarithmic scale, and split into two
+clusters; lines in the upper one mark the regions that hold the page's content.
 """
 
 from __future__ import annotations
@@ -37,7 +37,9 @@ INLINE = {
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 ARTICLE = {"article", "main"}
-REGION = {"blockquote", "body", "div", "dl", "ol", "section", "table", "ul"}
+REGION = {"body", "div", "section"}
+WITHIN = {"blockquote", "dl", "ol", "table", "ul"}  # parts of the region around them
+FULL_LINE = 100  # characters for each tag from which a line counts as text, whatever the others hold
 UNFINISHED_TAG = re.compile(r"<[a-zA-Z/!][^>]*\Z")
 NAME_PART = re.compile(r"[a-z]+")
 
@@ -67,11 +69,15 @@ class PageLines(HTMLParser):
         self.n_regions = 0
         self.in_article = 0
         self.has_article = False
+        self.articles: set[int] = set()
+        self.around: dict[int, int] = {}
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.text).split()):
             self.lines.append((text, self.tags, self.regions[-1][1]))
-            self.has_article |= self.in_article > 0
+            if self.in_article:
+                self.has_article = True
+                self.articles.add(self.regions[-1][1])
         self.text, self.tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -92,10 +98,13 @@ class PageLines(HTMLParser):
         if tag not in INLINE:
             self.end_line()
         self.tags += 1
-        if tag in ARTICLE or tag in REGION:
-            if not self.in_article:
+        if tag in ARTICLE or tag in REGION or tag in WITHIN:
+            outer, region = self.regions[-1]
+            if not self.in_article and tag not in WITHIN:
                 self.n_regions += 1
-            self.regions.append((tag, self.n_regions))
+                self.around[self.n_regions] = 0 if outer in ("", "body") else region
+                region = self.n_regions
+            self.regions.append((tag, region))
             self.open[tag] += 1
             self.in_article += tag in ARTICLE
 
@@ -165,8 +174,9 @@ def threshold(values: np.ndarray) -> float:
 def main_text(html: str | None) -> str:
     """The page's main text, its blocks joined by a space.
 
-    Regions count as a whole: a short line between long ones is part of the
-    article.  An article or main element is a single region.
+    Regions count as a whole: a short line or list between long lines is part
+    of the article, and so is a region inside one that holds content itself.
+    An article or main element is a single region and always content.
     """
     html = html or ""
     last = max(html.rfind("<"), 0)
@@ -175,8 +185,12 @@ def main_text(html: str | None) -> str:
         return ""
     text, tags, region = zip(*page.lines)
     if len({*region}) > 1:
-        ratio = smoothed(np.array([len(t) / max(n, 1) for t, n in zip(text, tags)]), np.array(region))
-        content = {r for r, high in zip(region, ratio >= threshold(ratio)) if high}
+        ratio = np.log([min(len(t) / max(n, 1), FULL_LINE) for t, n in zip(text, tags)])
+        ratio = smoothed(ratio, np.array(region))
+        content = page.articles | {r for r, high in zip(region, ratio >= threshold(ratio)) if high}
+        for inner, outer in page.around.items():
+            if outer in content:
+                content.add(inner)
         text = [t for t, r in zip(text, region) if r in content]
     return " ".join(text)
 

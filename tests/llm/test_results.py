@@ -194,6 +194,17 @@ def test_main_text_is_found_in_whatever_surrounds_all_of_it(around):
     assert main_text(page) == text
 
 
+def test_main_text_keeps_lists_articles_and_ordinary_paragraphs():
+    text = ("A long sentence of the article. " * 13).strip()
+    links = "<div><a>One</a> <a>Two</a> <a>Three</a></div>"
+    listed = f"<body>{links}<div><p>{text}</p><ul><li>a<li>b<li>c<li>d<li>e<li>f<li>g<li>h</ul><p>{text}</p></div>"
+    assert main_text(listed) == f"{text} a b c d e f g h {text}"
+    assert main_text(f"<body>{links}<div><p>{text}</p><div><p>Short.</div></div>") == f"{text} Short."
+    very_long = " ".join([text] * 200)
+    assert main_text(f"<body>{links}<section><p>{text}</p></section><section><p>{very_long}</p></section>") == f"{text} {very_long}"
+    assert main_text(f"<body><article><p>Short news.</p></article><div><p>{text}</p></div>").startswith("Short news.")
+
+
 def test_classifiers_on_held_out_documents(spark):
     tables = scale_dir("sf0.01")
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
