@@ -10,14 +10,20 @@ from encore.llm.jaccard_join import jaccard_join
 from encore.llm.language_id import fit_language_model, fold, identify_languages
 from encore.llm.license_scan import scan_licenses
 from encore.llm.line_dedup import drop_repeated_lines
+from encore.llm.merkle_manifest import dataset_manifest, folded, proof_digest, row_digest
 from encore.llm.packing import pack_documents
 from encore.llm.quality_classifier import fit_quality_model, score_quality
 from encore.llm.quality_rules import quality_rules as judge_quality
+from encore.llm.source_divergence import source_divergence
 from encore.llm.source_mixing import mix_sources
+from encore.llm.toxicity import fit_toxicity_model, score_toxicity
 from encore.llm.vector_near_dedup import near_duplicate_vectors
 
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
 GOOD_FROM = 0.3
+TOXIC_FROM = 0.7
+DOCUMENT_FIELDS = ["doc_id", "source", "lang", "n_chars", "text"]
+CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -85,3 +91,28 @@ def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFr
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of each web page."""
     return extract_main_text(_table(spark, sf_dir, "pages"))
+
+
+def document_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents' Merkle tree, and whether each proof still holds after a fifth of the texts lost their capitals."""
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    text = F.when(tampered, F.translate("text", CAPITALS, CAPITALS.lower())).otherwise(F.col("text"))
+    found_leaf = row_digest([text if c == "text" else F.col(c) for c in DOCUMENT_FIELDS])
+    manifest = dataset_manifest(_table(spark, sf_dir, "documents"), "doc_id", "source", DOCUMENT_FIELDS, {"found_leaf": found_leaf})
+    return manifest.select(
+        "doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"),
+        folded(F.col("found_leaf"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A toxicity score for each document, learned from two thirds of the labels."""
+    documents, labels = _table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels")
+    model = fit_toxicity_model(documents, documents.where(fold(3) != 1), labels.where(fold(3) != 1))
+    return score_toxicity(documents, model).select(
+        "doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def document_source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the words that set each apart."""
+    return source_divergence(_table(spark, sf_dir, "documents"))

@@ -13,10 +13,13 @@ from encore.llm.jaccard_join import jaccard_join
 from encore.llm.language_id import fit_language_model, identify_languages
 from encore.llm.license_scan import scan_licenses
 from encore.llm.line_dedup import drop_repeated_lines
+from encore.llm.merkle_manifest import dataset_manifest
 from encore.llm.packing import pack_documents
 from encore.llm.quality_classifier import fit_quality_model, score_quality
 from encore.llm.quality_rules import keep_good_documents, quality_rules
+from encore.llm.source_divergence import source_divergence
 from encore.llm.source_mixing import mix_sources
+from encore.llm.toxicity import fit_toxicity_model, score_toxicity
 from encore.llm.vector_near_dedup import near_duplicate_vectors
 
 # Columns named like ones that the operators make.
@@ -51,7 +54,17 @@ def mixture(docs):
     return mix_sources(docs, docs.withColumn("domain", F.col("lang")), {"en": 0.5, "fr": 0.5})
 
 
+def toxicity(docs):
+    known = docs.sparkSession.createDataFrame([(k, f"{ENGLISH} {k % 2 * 'nitwit'}") for k in range(20)], "doc_id long, text string")
+    return score_toxicity(docs, fit_toxicity_model(docs, known, known.selectExpr("doc_id", "doc_id % 2 as toxic")))
+
+
+def manifest(docs):
+    return dataset_manifest(docs, "doc_id", "source", ["doc_id", "text"])
+
+
 OPERATORS = {
+    "toxicity": (toxicity, 11), "manifest": (manifest, 11), "divergence": (source_divergence, None),
     "languages": (languages, 11), "packing": (pack_documents, None), "mixture": (mixture, 10), "near duplicates": (jaccard_join, 9),
     "licences": (scan_licenses, 11), "quality": (quality, 11), "rules": (quality_rules, 11), "lines": (drop_repeated_lines, 11),
 }
