@@ -208,14 +208,14 @@ def fit_toxicity_model(corpus: DataFrame, texts: DataFrame, labels: DataFrame, m
     """
     letters = letter_model(corpus)
     labels = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
-    known = labels.join(texts.select("doc_id").distinct(), "doc_id")
-    n = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
+    n = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
     model = ToxicityModel(letters, np.zeros(0, np.uint64), None)
     if len(n) < 2:
         return model
     draw = F.pmod(F.xxhash64("doc_id", F.lit("toxicity")), F.lit(1_000_000)) / 1_000_000
     drawn = labels.where(draw < F.when(F.col("toxic"), most / n[True]).otherwise(most / n[False]))
-    sample = stored(restored(texts.select("doc_id", "text").join(drawn, "doc_id").select("toxic", "text"), letters))
+    # About 2 * most ids, however many labels there are: small enough to send to every task, so that no text is shuffled.
+    sample = stored(restored(texts.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("toxic", "text"), letters))
     size = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(size) < 2:
         return model
