@@ -25,6 +25,7 @@ from encore.llm.text_bytes import parts, utf8
 SCALE = 1_000_000_000
 BLOCK = 256
 CELLS = 1 << 20
+SPREAD = 256
 
 # For each byte: its lower-case form if it belongs to words (letters and all non-ASCII characters), else 0.
 LETTER = np.array([b | 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 0 for b in range(256)], np.uint8)
@@ -170,15 +171,20 @@ def source_divergence(documents: DataFrame, fewest: int = 3, most_terms: int = 2
         texts.select("lang", "source").distinct()
         .join(held.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
         .join(of_lang, "lang", "left").fillna(0, ["total", "words", "lang_total"]))
-    beside = stored(sources.groupBy("lang", "words").agg(
+    beside = stored(sources.groupBy("lang", "words", "lang_total").agg(
         F.sort_array(F.collect_list(F.struct("source", "total"))).alias("sources")))
 
-    shares = F.transform("sources", lambda s: F.named_struct(
-        F.lit("n"), F.coalesce(F.try_element_at("counts", s["source"]), F.lit(0)), F.lit("total"), s["total"]))
+    # Each language's words meet its list of sources in many tasks, since one language may have most of them.
+    spread = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
+    count = lambda s: F.coalesce(F.try_element_at("counts", s["source"]), F.lit(0))
+    compared = (
+        kept.select("lang", "term", "in_lang", F.map_from_entries("held").alias("counts"), F.pmod(F.xxhash64("term"), F.lit(SPREAD)).cast("int").alias("task"))
+        .join(beside.withColumn("task", spread), ["lang", "task"])
+        .withColumn("sources", F.transform("sources", lambda s: F.struct(s["source"].alias("source"), count(s).alias("n"), s["total"].alias("total"))))
+        .select("lang", "term", F.expr(SHARE.format("in_lang", "lang_total", "words")).alias("q"),
+                F.expr(f"transform(sources, s -> struct(s.source, s.n, {SHARE.format('s.n', 's.total', 'words')} as p))").alias("by")))
     differences = (
-        kept.select("lang", F.map_from_entries("held").alias("counts")).join(beside, "lang")
-        .withColumn("shares", shares).select("lang", F.expr(f"transform(shares, s -> {SHARE.format('s.n', 's.total', 'words')})").alias("shares"))
-        .mapInArrow(_summed_differences, "lang string, a int, b int, value long")
+        compared.select("lang", F.col("by.p").alias("shares")).mapInArrow(_summed_differences, "lang string, a int, b int, value long")
         .groupBy("lang", "a", "b").agg(F.sum("value").alias("value")))
     numbered = beside.select("lang", F.posexplode("sources").alias("a", "one"), "sources")
     pairs = (
@@ -187,9 +193,7 @@ def source_divergence(documents: DataFrame, fewest: int = 3, most_terms: int = 2
         .select("lang", "source", F.lit("pair").alias("part"), F.col("other.source").alias("item"), F.coalesce("value", F.lit(0)).alias("value")))
 
     terms = (
-        held.join(sources, ["lang", "source"])
-        .withColumn("p", F.expr(SHARE.format("n", "total", "words"))).withColumn("q", F.expr(SHARE.format("in_lang", "lang_total", "words")))
-        .where("p > q")
+        compared.select("lang", "term", "q", F.inline("by")).where("n > 0 and p > q")
         .select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), F.expr("(p - q) * (p - q) div q").alias("value")))
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     ranked = lambda rows: rows.withColumn("rank", F.row_number().over(order))
