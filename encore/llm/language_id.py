@@ -48,12 +48,12 @@ def letter_triples(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 class LanguageModel:
-    """Machines for families, and for each two languages of a family."""
+    """Machines for families, and for each two languages of a family; without languages, every text is unknown."""
 
     def __init__(self, x: np.ndarray, languages: np.ndarray) -> None:
         families = np.array([FAMILY_OF.get(x, x) for x in languages])
         self.members = {f: sorted({*languages[families == f]}) for f in sorted({*families})}
-        self.of_family = np.array([linear_svm(x, families == f) for f in self.members]).T
+        self.of_family = np.array([linear_svm(x, families == f) for f in self.members]).reshape(-1, x.shape[1]).T
         self.of_pair = {}
         for members in self.members.values():
             for a, b in combinations(members, 2):
@@ -62,6 +62,8 @@ class LanguageModel:
 
     def predict(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The language of each row, and how sure that is, from 0 to 1."""
+        if not self.members:
+            return np.full(len(x), UNKNOWN, object), np.zeros(len(x))
         margin = x @ self.of_family
         best = margin.argmax(axis=1)
         language = np.full(len(x), UNKNOWN, object)
@@ -93,17 +95,19 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_language_model(labelled: DataFrame, per_language: int = 400) -> LanguageModel:
     """A model learned from about `per_language` texts of each language, drawn by a hash of their text.
 
-    Takes text and lang.  Rows without a lang or without a letter teach nothing.
+    Takes text and lang.  Rows without a lang or without a letter teach nothing,
+    and copies of a text count once.  If nothing is left to learn from, the
+    model finds every text `und`, with score 0.
     """
     labelled = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("no text has a language to learn from")
+        return LanguageModel(np.zeros((0, FEATURES + 1), np.float32), np.zeros(0, object))
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     wanted = F.lit(False)
     for language, n in counts.items():
         wanted = wanted | ((F.col("lang") == language) & (draw < max(per_language, 1) / n))
-    rows = labelled.where(wanted).mapInArrow(_features, "lang string, x binary").collect()
+    rows = labelled.where(wanted).distinct().mapInArrow(_features, "lang string, x binary").collect()
     if len({r.lang for r in rows}) < len(counts):  # few texts of a language, and none drawn
         return fit_language_model(labelled, 4 * per_language)
     return LanguageModel(np.array([np.frombuffer(r.x, np.float32) for r in rows]), np.array([r.lang for r in rows], object))

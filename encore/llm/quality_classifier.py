@@ -58,9 +58,11 @@ def expanded(x: np.ndarray) -> np.ndarray:
 class QualityModel:
     mean: np.ndarray
     spread: np.ndarray
-    weights: np.ndarray
+    weights: np.ndarray | None  # None: no text is known to be good
 
     def score(self, x: np.ndarray) -> np.ndarray:
+        if self.weights is None:
+            return np.zeros(len(x))
         return sigmoid(expanded(np.clip((x - self.mean) / self.spread, -5, 5)) @ self.weights)
 
 
@@ -91,12 +93,13 @@ def fit_quality_model(texts: DataFrame, labels: DataFrame, most: int = 10_000) -
 
     Takes texts (doc_id, text) and labels (doc_id, quality).  The prior is the
     share of quality 1 among the labels; beyond that, only labels of good
-    texts are used.
+    texts are used.  If no text at hand is known to be good, all score 0.
     """
     labels = labels.select("doc_id", "quality").where("doc_id is not null and quality is not null")
     known = labels.agg(F.count("*").alias("n"), F.sum((F.col("quality") == 1).cast("long")).alias("good")).first()
+    unknown = QualityModel(np.zeros(0), np.zeros(0), None)
     if not known.good:
-        raise ValueError("no label marks a good text")
+        return unknown
 
     def drawn(rows: DataFrame, n: int) -> DataFrame:
         return rows.where(F.pmod(F.xxhash64("doc_id", F.lit("drawn")), F.lit(1_000_000)) < 1_000_000 * most / max(n, 1))
@@ -106,7 +109,9 @@ def fit_quality_model(texts: DataFrame, labels: DataFrame, most: int = 10_000) -
     rows = (drawn(texts, texts.count()).select("text", F.lit(False).alias("good"))
             .union(texts.join(good, "doc_id").select("text", F.lit(True).alias("good")))
             .mapInArrow(_features, "good boolean, x binary").collect())
-    x, is_good = np.array([np.frombuffer(r.x) for r in rows]), np.array([r.good for r in rows])
+    x, is_good = np.array([np.frombuffer(r.x) for r in rows]), np.array([r.good for r in rows], bool)
+    if is_good.all() or not is_good.any():
+        return unknown
     return fit_positive_unlabelled(x[is_good], x[~is_good], min(known.good / known.n, 0.99))
 
 

@@ -94,6 +94,13 @@ def test_near_duplicate_stage_keeps_one_of_each_group_and_rows_without_id(spark)
     assert sorted(str(r.doc_id) for r in left.collect()) == ["4", "6", "None"]
 
 
+def test_without_labels_classifiers_give_a_fixed_result(spark):
+    docs, labels = documents(spark, ROWS), spark.createDataFrame([(1, None), (99, 1)], "doc_id long, quality int")
+    model = fit_language_model(docs.select("text", F.lit(None).cast("string").alias("lang")))
+    assert {(r.lang_pred, r.score) for r in identify_languages(docs, model).collect()} == {("und", 0.0)}
+    assert {r.score for r in score_quality(docs, fit_quality_model(docs, labels)).collect()} == {0.0}
+
+
 def test_kept_documents_have_their_columns(spark):
     docs = documents(spark, ROWS)
     assert keep_good_documents(docs).columns == docs.columns
