@@ -187,8 +187,9 @@ def monthly_trend_job(spark: SparkSession, table_path: str, output: str) -> None
 
 def read_monthly_outputs(spark: SparkSession, output: str) -> DataFrame:
     base = output.rstrip("/")
-    top = spark.read.parquet(f"{base}/top").withColumn("event_date", F.lit(None).cast("date"))
-    trend = spark.read.parquet(f"{base}/trend")
+    columns = "kind string, month_start date, key string, rank bigint, count bigint, subject string"
+    top = spark.read.schema(columns).parquet(f"{base}/top").withColumn("event_date", F.lit(None).cast("date"))
+    trend = spark.read.schema(f"event_date date, {columns}").parquet(f"{base}/trend")
     cols = ["kind", "subject", "month_start", "event_date", "key", "rank", "count"]
     return top.select(*cols).unionByName(trend.select(*cols))
 

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from encore.operators.catalogue import catalogue_entries
 from encore.operators.events import is_identified, is_play
+from encore.schema import STORED_EVENT_SCHEMA
 
 PLAY_COLUMNS = ["ts", "userId", "level", "sessionId", "location", "userAgent", "song", "artist", "length", "song_id", "artist_id"]
 
+PLAY_SCHEMA = T.StructType([
+    *[f for name in PLAY_COLUMNS for f in STORED_EVENT_SCHEMA.fields if f.name == name],
+    *[T.StructField(name, T.StringType()) for name in ("song_id", "artist_id", "year", "month")]])
+
 
 def plays_with_catalogue(events: DataFrame, songs: DataFrame) -> DataFrame:
     """Every play, with song_id and artist_id where its title and artist name one song of the catalogue."""
@@ -53,4 +59,4 @@ def write_warehouse(events: DataFrame, songs: DataFrame, path: str) -> None:
 
 
 def read_plays(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(f"{path}/plays").select(*PLAY_COLUMNS)
+    return spark.read.schema(PLAY_SCHEMA).parquet(f"{path}/plays").select(*PLAY_COLUMNS)

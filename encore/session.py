@@ -72,6 +72,12 @@ def local_path(uri: str) -> str:
     return uri[len("file:"):] if uri.startswith("file:") else uri
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists, so that an output without rows can be read back."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from encore.schema import PARTITION_COLUMNS, STORED_COLUMNS
+from encore.session import ensure_folder
 
 
 def write_event_table(events: DataFrame, path: str, mode: str = "errorifexists",
@@ -48,10 +49,12 @@ def start_event_stream_sink(events: DataFrame, path: str, checkpoint: str,
 
     The file sink commits each micro-batch atomically in its metadata log, so
     readers of the table never see half-written batches, and the checkpoint
-    makes a restart resume where it stopped.  With `cluster_by_day`, each
+    makes a restart resume where it stopped.  The table can be read from the
+    start, also while the stream has brought nothing.  With `cluster_by_day`, each
     batch is range-partitioned by date first, giving few files per day touched.
     `keep` names further columns to store.
     """
+    ensure_folder(events.sparkSession, path)
     out = events.select(*keep, *STORED_COLUMNS)
     if cluster_by_day:
         out = clustered_by_day(out)

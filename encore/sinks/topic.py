@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from encore.schema import DEFAULT_TOPIC, FORMAT_HEADER
+from encore.session import ensure_folder
 
 
 def format_headers(wire_format: str):
@@ -63,6 +64,7 @@ def publish_stream_kafka(values: DataFrame, servers: str, checkpoint: str,
 def publish_stream_folder(values: DataFrame, path: str, checkpoint: str,
                           topic: str = DEFAULT_TOPIC, trigger: dict | None = None) -> StreamingQuery:
     """Stream each `value` into a topic folder, exactly once per input file."""
+    ensure_folder(values.sparkSession, path)
     writer = (
         as_topic_records(values, topic).writeStream.format("parquet")
         .option("path", path).option("checkpointLocation", checkpoint).outputMode("append")

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from encore.plans.wire import decode_records, defaulted_events, stored_from_defaulted, told_apart
+from encore.schema import LOG_LINE_SCHEMA
+from encore.session import ensure_folder
 from encore.sinks.event_table import start_event_stream_sink
 from encore.sources.log_files import MAX_FILE_AGE, numbered_rejects, relative_path, root_path
 
@@ -54,6 +56,7 @@ def start_mixed_ingest(records: DataFrame, table_path: str, quarantine_path: str
     events = start_event_stream_sink(
         told.filter("format <> 'bad'"), table_path, f"{base}/events", trigger or DEFAULT_TRIGGER,
         keep=("topic", "partition", "offset", "format"))
+    ensure_folder(records.sparkSession, quarantine_path)
     bad = told.filter("format = 'bad'").select("topic", "partition", "offset", "value")
     quarantine = (
         bad.writeStream.format("parquet").option("path", quarantine_path)
@@ -93,6 +96,11 @@ def start_json_ingest(spark: SparkSession, log_root: str, table_path: str, quara
     return q_events, q_rejects
 
 
+def read_reject_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """The rejected lines that streams set aside: file_path, line_number and value."""
+    return spark.read.schema(LOG_LINE_SCHEMA).parquet(quarantine_path)
+
+
 def raw_line_stream(spark: SparkSession, log_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New log files as a stream of (value, _file, _block) for line numbering."""
     reader = spark.readStream.option("recursiveFileLookup", "true").option("lineSep", "\n").option(
@@ -111,6 +119,7 @@ def start_reject_quarantine(spark: SparkSession, log_root: str, quarantine_path:
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Write rejected lines of new log files, with file path and line number."""
     root = root_path(spark, log_root)
+    ensure_folder(spark, quarantine_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rejects = numbered_rejects(batch, root)

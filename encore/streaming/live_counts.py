@@ -31,6 +31,7 @@ from encore.functions.event_json import with_judgement
 from encore.functions.wire import field_index, wire_parts, with_defaults
 from encore.plans.wire import is_json_record
 from encore.schema import FIELD_NAMES
+from encore.session import ensure_folder
 
 DEFAULT_TRIGGER = {"processingTime": "1 minute"}
 
@@ -102,6 +103,7 @@ def _publisher(updates_path: str) -> Callable[[DataFrame, int], None]:
 def start_live_counts(records: DataFrame, subject: str, updates_path: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Start keeping a subject's daily counts; updates are published per batch."""
+    ensure_folder(records.sparkSession, updates_path)
     return (
         running_counts(records, subject).writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
@@ -136,11 +138,12 @@ def _latest_snapshot(spark: SparkSession, snapshots: str) -> tuple[str, int] | N
 def latest_rows(spark: SparkSession, updates_path: str, subject: str, snapshots: str | None = None) -> DataFrame:
     """(event_date, *keys, count, batch_id): the newest published row per key."""
     _, keys = KEYERS[subject]
-    updates = spark.read.parquet(updates_path)
+    schema = f"event_date date, {', '.join(f'{k} string' for k in keys)}, count bigint, batch_id bigint"
+    updates = spark.read.schema(schema).parquet(updates_path)
     snap = _latest_snapshot(spark, snapshots) if snapshots else None
     if snap:
         path, upto = snap
-        updates = updates.filter(F.col("batch_id") > F.lit(upto)).unionByName(spark.read.parquet(path))
+        updates = updates.filter(F.col("batch_id") > F.lit(upto)).unionByName(spark.read.schema(schema).parquet(path))
     return updates.groupBy("event_date", *keys).agg(
         F.max_by("count", "batch_id").alias("count"), F.max("batch_id").alias("batch_id")
     )

@@ -50,6 +50,28 @@ def test_restart_adds_each_record_once(spark, scratch):
     assert os.path.isdir(os.path.join(table, "year=2024", "month=11", "day=03"))
 
 
+KAFKA_COLUMNS = """key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int,
+    headers array<struct<key: string, value: binary>>"""
+
+
+def test_ingest_takes_a_stream_with_the_columns_of_the_kafka_source(spark, scratch):
+    source, now = os.path.join(scratch, "kafka"), dt.datetime(2025, 1, 7, 12)
+    event = json.dumps({"page": "Home", "song": None, "userId": "8", "ts": JAN_7})
+    rows = [(None, wire("S1", JAN_7).encode(), "listen-events", 0, 0, now, 0, None),
+            (b"k", wire("S2", JAN_7).encode(), "listen-events", 3, 0, now, 1, [("format", b"tsv"), ("trace", None)]),
+            (None, event.encode(), "listen-events", 5, 9, now, 0, [("format", b"json")]),
+            (None, None, "listen-events", 5, 10, now, 0, [])]
+    spark.createDataFrame(rows, KAFKA_COLUMNS).write.parquet(source)
+    for headers, found in ((True, [None, "S1", "S2", None]), (False, ["S1", "S2"])):
+        stream = spark.readStream.schema(KAFKA_COLUMNS).parquet(source)
+        if not headers:  # as the source gives them without `includeHeaders`
+            stream = stream.drop("headers").filter("partition < 5")
+        table = os.path.join(scratch, f"table-{headers}")
+        start_topic_ingest(stream, table, f"{table}-checkpoint", NOW).awaitTermination()
+        songs = [r.song or None for r in read_event_table(spark, table).collect()]
+        assert sorted(songs, key=str) == sorted(found, key=str)
+
+
 def test_live_counts_are_exact_across_batches_and_restarts(spark, scratch):
     topic, updates, ckpt = (os.path.join(scratch, p) for p in ("topic", "updates", "ckpt"))
     add_records(spark, topic, [wire("S1", JAN_7), wire("S1", JAN_7), wire("S2", JAN_7, page="Home")])
