@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.operators.events import is_identified, is_play
@@ -11,6 +11,20 @@ from encore.operators.events import is_identified, is_play
 NO_TIME_MILLIS = -1
 
 
+def is_missing_time() -> Column:
+    """The event came without a time, and was stored with the publisher's default."""
+    return F.coalesce(F.unix_millis("ts") == NO_TIME_MILLIS, F.lit(False))
+
+
+def has_time() -> Column:
+    return F.col("ts").isNotNull() & ~is_missing_time()
+
+
+def in_session() -> Column:
+    """The event belongs to a session: its number is neither NULL nor the publisher's default."""
+    return F.col("sessionId").isNotNull() & (F.col("sessionId") != -1)
+
+
 def listener_sessions(events: DataFrame) -> DataFrame:
     """One row per listener and session number, with its span, events, plays, songs and seconds played.
 

@@ -36,17 +36,17 @@ from encore.session import ensure_folder
 DEFAULT_TRIGGER = {"processingTime": "1 minute"}
 
 
-def _fields(records: DataFrame, names: list[str]) -> DataFrame:
-    """The named fields of each record as text, splitting or parsing each record once."""
+def record_fields(records: DataFrame, names: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """The named fields of each record as text, splitting or parsing each record once, and the columns to `keep`."""
     if "headers" not in records.columns:
-        split = records.select(wire_parts("value").alias("_parts"))
-        return split.select(*[F.get(F.col("_parts"), field_index(n)).alias(n) for n in names])
-    text = records.select(F.col("value").cast("string").alias("_text"), is_json_record().alias("_is_json"))
+        split = records.select(*keep, wire_parts("value").alias("_parts"))
+        return split.select(*keep, *[F.get(F.col("_parts"), field_index(n)).alias(n) for n in names])
+    text = records.select(*keep, F.col("value").cast("string").alias("_text"), is_json_record().alias("_is_json"))
     judged = with_judgement(text.select(
-        "_is_json", F.when(F.col("_is_json"), F.col("_text")).alias("_json_text"),
+        *keep, "_is_json", F.when(F.col("_is_json"), F.col("_text")).alias("_json_text"),
         F.when(~F.col("_is_json"), wire_parts("_text")).alias("_parts")), "_json_text")
     fields = dict(zip(FIELD_NAMES, with_defaults("event")))
-    return judged.filter(~F.col("_is_json") | F.col("good")).select(*[
+    return judged.filter(~F.col("_is_json") | F.col("good")).select(*keep, *[
         F.when(F.col("_is_json"), fields[n].cast("string")).otherwise(F.get(F.col("_parts"), field_index(n))).alias(n)
         for n in names])
 
@@ -58,19 +58,19 @@ def _dated(df: DataFrame) -> DataFrame:
 
 def song_play_keys(records: DataFrame) -> DataFrame:
     """(event_date, song) per play record with a valid time."""
-    f = _dated(_fields(records, ["page", "song", "ts"]))
+    f = _dated(record_fields(records, ["page", "song", "ts"]))
     return f.filter(F.col("page") == F.lit("NextSong")).select("event_date", "song")
 
 
 def user_visit_keys(records: DataFrame) -> DataFrame:
     """(event_date, userId) per record of an identified listener with a valid time."""
-    f = _dated(_fields(records, ["ts", "userId"]))
+    f = _dated(record_fields(records, ["ts", "userId"]))
     return f.filter(F.col("userId").isNotNull() & (F.col("userId") != F.lit(""))).select("event_date", "userId")
 
 
 def city_visit_keys(records: DataFrame) -> DataFrame:
     """(event_date, city) per record with a valid time; NULL city is one group."""
-    f = _dated(_fields(records, ["location", "ts"]))
+    f = _dated(record_fields(records, ["location", "ts"]))
     return f.select("event_date", city_of("location").alias("city"))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from encore.plans import listener_jobs as bj
 from encore.plans import listening_jobs as lj
 from encore.plans import table_jobs as tj
 from tests.conftest import bag, run_sql, scale_dir
@@ -57,6 +58,9 @@ CASES = {
     "listener_level_history": (lj.listener_level_history, lj.LISTENER_LEVEL_HISTORY_SQL),
     "songs_played_together": (lj.songs_played_together, lj.SONGS_PLAYED_TOGETHER_SQL),
     "listener_song_recommendations": (lj.listener_song_recommendations, lj.LISTENER_SONG_RECOMMENDATIONS_SQL),
+    "last_play_before_page": (bj.last_play_before_page, bj.LAST_PLAY_BEFORE_PAGE_SQL),
+    "page_funnels": (bj.page_funnels, bj.PAGE_FUNNELS_SQL),
+    "play_anomalies": (bj.play_anomalies, bj.PLAY_ANOMALIES_SQL),
     "listening_warehouse": (lj.listening_warehouse, lj.LISTENING_WAREHOUSE_SQL),
     "topic_offset_backfill": (lj.topic_offset_backfill, lj.TOPIC_OFFSET_BACKFILL_SQL),
     "late_data_report_refresh": (lj.late_data_report_refresh, lj.LATE_DATA_REPORT_REFRESH_SQL),
