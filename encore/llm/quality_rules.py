@@ -19,7 +19,15 @@ BLANK = r"[ \t-\r]"
 SYMBOL = "[#*$%&|<>]"
 THREE_CAPITALS = r"^(?:[^\p{Lu}]*+\p{Lu}[^ \t-\r]*+[ \t-\r]){3}"  # each with a blank behind it; never steps back
 RUN = 5
-SITE_LINE = 200
+FEWEST_SYMBOLS = 3
+
+# Symbols where they belong: before headings and list items, in prices and percentages, and for "and".
+IN_PLACE = r"^[ \t]*(?:#+|[*>]+)(?=[ \t])|\$(?=[0-9])|(?<=[0-9])%|(?<=[\p{L} ])&(?=[\p{L} ])"
+
+# A line of words that all begin with a capital, without a stop, two of which are usual entries of menus.
+ENTRY = "(?:About|Account|Basket|Blog|Careers|Cart|Contact|FAQ|Help|Home|Login|Logout|Menu|News|Products|Register|Search|Services|Shop|Sitemap|Support)"
+CAPITALISED = r"^(?:[ \t]*+\p{Lu}[\p{L}'-]*+){3,12}[ \t\r]*$"
+TWO_ENTRIES = rf"\b{ENTRY}\b.*\b{ENTRY}\b"
 
 # Phrases that mark a line as part of a site and not of a text.
 BOILERPLATE = (
@@ -61,12 +69,15 @@ def repeated_words(words: Column) -> Column:
 
 def line_fails(line: Column) -> Column:
     """Whether a line with a word is symbols, capitals, a menu or boilerplate."""
-    n_symbols = F.length(line) - F.length(F.regexp_replace(line, SYMBOL, ""))
-    site = F.lower(line).rlike("|".join(BOILERPLATE))
+    misplaced = F.regexp_replace(line, IN_PLACE, "")
+    n_symbols = F.when(line.rlike(SYMBOL), F.length(misplaced) - F.length(F.regexp_replace(misplaced, SYMBOL, ""))).otherwise(0)
+    phrases = "|".join(BOILERPLATE)
+    said = F.length(F.regexp_replace(F.lower(line), phrases, ""))
     return (
-        (n_symbols * 25 > F.length(line))  # symbols as punctuation, or bars between the entries of a menu
+        ((n_symbols >= FEWEST_SYMBOLS) & (n_symbols * 25 > F.length(line)))  # symbols as punctuation, or bars between the entries of a menu
+        | (line.rlike(CAPITALISED) & line.rlike(TWO_ENTRIES))
         | (~line.rlike(r"\p{Ll}") & line.rlike(THREE_CAPITALS))
-        | ((F.length(line) < SITE_LINE) & site)
+        | (F.lower(line).rlike(phrases) & (3 * said <= 2 * F.length(line)))  # a third of the line or more is such a phrase
     )
 
 

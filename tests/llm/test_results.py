@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -146,6 +147,18 @@ def test_rules_remove_lines_and_then_documents(spark):
     assert {r.doc_id: r.text for r in keep_good_documents(documents(spark, texts)).collect()} == {0: text, 1: text}
 
 
+@pytest.mark.parametrize("line, stays", [
+    ("It cost $5.", True), ("# The catch", True), ("### R&D at 5% of sales", True), ("* one item", True), ("The Long Road Home", True),
+    ("The court found that the privacy policy was unlawful.", True), ("Salt & pepper", True), ("See About Time in the cinema", True),
+    ("Home News About Contact Login", False), ("Home | News | About | Contact", False), ("Read our privacy policy", False),
+    ("All rights reserved.", False), ("w## ord$$ x%% y", False), ("<<< *** >>>", False), ("BUY THIS NOW AND SAVE", False),
+])
+def test_good_short_lines_stay(spark, line, stays):
+    text = "A harbour at dawn is quiet, and the boats lie still in the cold water while gulls wait on the wall."
+    kept = keep_good_documents(documents(spark, [f"{text}\n{line}"])).first()
+    assert (line in kept.text.split("\n")) == stays
+
+
 def test_rules_take_long_lines_of_capitals_and_many_failing_lines(spark):
     capitals, menu = "ABCDEFGHIJ" * 50_000, "".join(f"HOME NEWS ABOUT {k}\n" for k in range(50_000))
     found = {r.doc_id: r for r in quality_rules(documents(spark, [f"{capitals} A {capitals}", f"{menu}the sea is calm"])).collect()}
@@ -205,6 +218,34 @@ def test_main_text_keeps_lists_articles_and_ordinary_paragraphs():
     assert main_text(f"<body><article><p>Short news.</p></article><div><p>{text}</p></div>").startswith("Short news.")
 
 
+@pytest.mark.parametrize("name", ["comment-list", "reader-comments", "comments-area", "site-footer", "ad-slot", "sidebar-left", "main-nav"])
+def test_main_text_leaves_out_named_parts_of_an_article(name):
+    assert main_text(f'<article><p>One.</p><div class="box {name}"><p>No <b>such</b> text.</p></div><p>Two.</p></article>') == "One. Two."
+    assert main_text(f'<article><p>One.</p><ul id="{name}"><li>x<li>y</ul><p>Two.</p></article>') == "One. Two."
+
+
+def test_main_text_keeps_short_blocks_and_drops_menus_whatever_their_name():
+    text = ("A long sentence of the article. " * 13).strip()
+    links = "<div><a href=1>One</a> <a href=2>Two</a> <a href=3>Three</a></div>"
+    page = f"<title>No</title>{links}<div><h1>Title</h1></div><div>By Ann</div><div><p>{text}</p></div><section><p>Yes.</p></section><div><p>{text}</p></div>{links}"
+    assert main_text(page) == f"Title By Ann {text} Yes. {text}"
+    assert main_text(f"<article><p>{text}</p><ul><li><a>One</a><li><a>Two</a><li><a>Three</a></ul>{links}<p>See <a>this</a>.</p></article>") == f"{text} See this."
+    assert main_text('<article><div class="has-sidebar with-comments no-ads"><p>Kept.</div></article>') == "Kept."
+
+
+@pytest.mark.parametrize("element", ['div class="widget"', "form", "div", 'span class="ad"'])
+def test_main_text_of_deeply_nested_pages(element):
+    text, began = ("A long sentence of the article. " * 900).strip(), time.monotonic()
+    page = f"<{element}>x" * 10_000 + f"<p>{text}</p>" + f"</{element.split()[0]}>" * 10_000
+    assert text in main_text(page)
+    assert time.monotonic() - began < 1
+
+
+def test_main_text_of_a_very_long_page():
+    text = " ".join(f"Sentence number {k} of a very long article." for k in range(100_000))
+    assert main_text(f"<nav>Menu</nav><article><p>{text}</p></article>") == text
+
+
 def test_classifiers_on_held_out_documents(spark):
     tables = scale_dir("sf0.01")
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
