@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -11,6 +12,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from encore.llm import table_jobs
@@ -18,7 +20,7 @@ from encore.llm.components import connected_components
 from encore.llm.html_text import main_text
 from encore.llm.jaccard_join import jaccard_join
 from encore.llm.license_scan import NAMES, NOTICES, Scanner
-from encore.llm.line_dedup import drop_repeated_lines
+from encore.llm.line_dedup import drop_repeated_lines, suspected_lines
 from encore.llm.packing import TokenIds, load_tokenizer, pack_documents
 from encore.llm.quality_rules import keep_good_documents, quality_rules
 from encore.llm.source_mixing import mix_sources
@@ -93,6 +95,29 @@ def test_repeated_lines_stay_only_in_the_last_document(spark):
     assert [found[k].n_dropped for k in (0, 10)] == [1, 0] and found[0].n_lines == 4
 
 
+def test_line_counts_and_checksums_equal_a_plain_count(spark):
+    tables = scale_dir("odd")
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
+    key = lambda line: "".join(c.lower() if "A" <= c <= "Z" else c for c in line.strip(" \t\n\x0b\x0c\r"))
+    holders = defaultdict(set)
+    for doc_id, text in texts.items():
+        for line in text.split("\n"):
+            if len(key(line)) >= 40:
+                holders[key(line)].add(doc_id)
+    for r in table_jobs.documents_without_repeated_lines(spark, tables).collect():
+        lines = texts[r.doc_id].split("\n")
+        kept = [x for x in lines if len(holders[key(x)]) < 5 or max(holders[key(x)]) == r.doc_id]
+        assert (r.n_lines, r.n_dropped, r.kept_sha256) == (len(lines), len(lines) - len(kept), hashlib.sha256("\n".join(kept).encode()).hexdigest())
+
+
+@pytest.mark.parametrize("n", [2_000, 200_000])
+def test_few_unrepeated_lines_are_suspected_at_any_size(spark, n):
+    lines = spark.range(n * 10, numPartitions=8).selectExpr("id div 10 as doc_id", "concat('This line appears but once, number ', lpad(id, 12, '0')) as line")
+    repeated = F.lit("Every document ends with this very same line.")
+    texts = lines.groupBy("doc_id").agg(F.concat_ws("\n", F.collect_list("line"), repeated).alias("text"))
+    assert n <= suspected_lines(texts, 40).count() <= n * 1.6
+
+
 def test_packed_pieces_are_the_documents(spark):
     texts = [*made_up_texts(200, 4), "", " \n\n  x", "It's <|endoftext|> 中文 é́   12345", "la " * 3000]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
