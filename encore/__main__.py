@@ -70,8 +70,15 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--rejects")
     _topic_args(p)
 
+    p = sub.add_parser("publish-stream", help="publish new JSON log files as they arrive")
+    p.add_argument("--logs", required=True)
+    p.add_argument("--rejects", required=True)
+    _topic_args(p)
+    _stream_args(p)
+
     p = sub.add_parser("ingest", help="stream the topic into the event table")
     p.add_argument("--table", required=True)
+    p.add_argument("--quarantine", help="take TAB and JSON records alike, and set aside what is neither")
     p.add_argument("--starting-offsets", default="earliest")
     p.add_argument("--max-offsets", type=int, help="most records to take from Kafka in one micro-batch")
     p.add_argument("--min-partitions", type=int, help="split Kafka reads into at least this many tasks")
@@ -83,6 +90,12 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--table", required=True)
     p.add_argument("--quarantine", required=True)
 
+    p = sub.add_parser("ingest-json-stream", help="load new JSON log files into the event table as they arrive")
+    p.add_argument("--logs", required=True)
+    p.add_argument("--table", required=True)
+    p.add_argument("--quarantine", required=True)
+    _stream_args(p)
+
     p = sub.add_parser("backfill", help="decode the topic, or a range of it, into a new event table")
     p.add_argument("--table", required=True)
     p.add_argument("--start", type=_offsets, help="first offset of each partition, as 0:1200,1:900")
@@ -95,9 +108,27 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--updates", required=True)
     _topic_args(p)
     _stream_args(p)
+
+    p = sub.add_parser("live-sessions", help="publish listening visits as soon as they are over")
+    p.add_argument("--sessions", required=True)
+    p.add_argument("--late", required=True, help="where records that arrive too late are set aside")
+    _topic_args(p)
+    _stream_args(p)
     return ap
 
 
+def _wait(spark, args, queries) -> None:
+    """Wait for the streams of one job; if one of them ends or fails, all do."""
+    if not args.once:
+        try:
+            spark.streams.awaitAnyTermination()
+        finally:
+            for query in queries:
+                query.stop()
+    for query in queries:
+        query.awaitTermination()
+
+
 def _records_stream(spark, args):
     if args.kafka:
         return kafka_stream(spark, args.kafka, args.topic, getattr(args, "starting_offsets", "earliest"),
@@ -130,9 +161,27 @@ def main(argv: list[str] | None = None) -> int:
         target = jobs.TopicTarget(args.topic, args.kafka, args.topic_folder, args.format)
         jobs.publish_job(spark, args.logs, target, args.rejects)
     elif args.command == "ingest":
-        from encore.streaming.ingest import start_topic_ingest
-
-        start_topic_ingest(_records_stream(spark, args), args.table, args.checkpoint, _trigger(args)).awaitTermination()
+        from encore.streaming.ingest import start_mixed_ingest, start_topic_ingest
+
+        records = _records_stream(spark, args)
+        if args.quarantine:
+            _wait(spark, args, start_mixed_ingest(records, args.table, args.quarantine, args.checkpoint, _trigger(args)))
+        else:
+            _wait(spark, args, [start_topic_ingest(records, args.table, args.checkpoint, _trigger(args))])
+    elif args.command == "publish-stream":
+        from encore.streaming.publish import start_publish_stream
+
+        _wait(spark, args, start_publish_stream(
+            spark, args.logs, args.checkpoint, args.rejects, args.kafka, args.topic_folder, args.topic, _trigger(args)))
+    elif args.command == "ingest-json-stream":
+        from encore.streaming.ingest import start_json_ingest
+
+        _wait(spark, args, start_json_ingest(spark, args.logs, args.table, args.quarantine, args.checkpoint, _trigger(args)))
+    elif args.command == "live-sessions":
+        from encore.streaming.live_sessions import start_live_sessions
+
+        _wait(spark, args, start_live_sessions(
+            _records_stream(spark, args), args.sessions, args.late, args.checkpoint, _trigger(args)))
     elif args.command == "ingest-json":
         jobs.ingest_json_batch(spark, args.logs, args.table, args.quarantine)
     elif args.command == "backfill":

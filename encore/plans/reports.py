@@ -21,6 +21,7 @@ from encore.operators.counts import daily_counts, monthly_totals
 from encore.operators.ranking import ranking_order, top_n_within
 from encore.operators.trends import leader_trend
 from encore.plans.wire import decode_records
+from encore.session import ensure_checkpoint_dir
 from encore.sinks.reports import days_between, read_daily_csv, write_daily_csv
 from encore.sources.event_table import period_filter, read_event_table
 
@@ -90,10 +91,16 @@ ARRIVAL_CSV_SCHEMA = T.StructType([*REPORT_CSV_SCHEMA[:2], T.StructField("late",
 
 
 def arrivals(records: DataFrame) -> DataFrame:
-    """Topic records as stored events with `late`: 1 if the topic took the record after the event's day, else 0."""
+    """What the reports need of each topic record, and `late`: 1 if the topic took it after the event's day, else 0.
+
+    The records are decoded once and kept in the checkpoint folder: a filter on
+    `late` would otherwise be pushed below the decoding and repeat it.
+    """
+    ensure_checkpoint_dir(records.sparkSession)
     day_ends = (F.unix_date(date_from_parts()) + 1).cast("bigint") * F.lit(86_400_000_000)
-    return decode_records(records, keep=("timestamp",)).withColumn(
-        "late", F.coalesce((F.unix_micros("timestamp") >= day_ends).cast("bigint"), F.lit(0)))
+    late = F.coalesce((F.unix_micros("timestamp") >= day_ends).cast("bigint"), F.lit(0)).alias("late")
+    return decode_records(records, keep=("timestamp",)).select(
+        "year", "month", "day", "page", "song", "userId", "location", late).checkpoint()
 
 
 def write_arrival_reports(arrived: DataFrame, output: str) -> None:

@@ -98,7 +98,7 @@ def start_json_ingest(spark: SparkSession, log_root: str, table_path: str, quara
 
 def read_reject_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     """The rejected lines that streams set aside: file_path, line_number and value."""
-    return spark.read.schema(LOG_LINE_SCHEMA).parquet(quarantine_path)
+    return spark.read.schema(LOG_LINE_SCHEMA).parquet(quarantine_path).select(*LOG_LINE_SCHEMA.names)
 
 
 def raw_line_stream(spark: SparkSession, log_root: str, max_files_per_trigger: int | None = None) -> DataFrame:

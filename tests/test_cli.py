@@ -51,3 +51,28 @@ def test_publish_json_then_ingest_from_a_topic_folder(spark, scratch):
     assert [(r["song"], r["userId"], r["status"], r["day"]) for r in rows] == [("S", "", -1, "07")]
     rejects = spark.read.parquet(os.path.join(scratch, "rejects")).collect()
     assert [(r["file_path"], r["line_number"]) for r in rejects] == [("c0/day.json", 2)]
+
+
+def test_streamed_jobs_run_once(spark, scratch):
+    """New log files are published and ingested, with made-up good and bad lines."""
+    from encore.sources.event_table import read_event_table
+    from encore.streaming.ingest import read_reject_quarantine
+    from encore.streaming.live_sessions import read_live_sessions
+
+    folder = lambda name: os.path.join(scratch, name)
+    os.makedirs(folder("logs"))
+    with open(folder("logs/day.json"), "w") as f:
+        f.write('{"song": "S", "page": "NextSong", "userId": "7", "ts": 1736251200000}\nnot an event\n')
+    assert main(["publish-stream", "--logs", folder("logs"), "--topic-folder", folder("topic"), "--rejects", folder("rejects"),
+                 "--checkpoint", folder("c1"), "--once"]) == 0
+    assert main(["ingest", "--topic-folder", folder("topic"), "--table", folder("t1"), "--quarantine", folder("bad"),
+                 "--checkpoint", folder("c2"), "--once"]) == 0
+    assert main(["ingest-json-stream", "--logs", folder("logs"), "--table", folder("t2"), "--quarantine", folder("q2"),
+                 "--checkpoint", folder("c3"), "--once"]) == 0
+    assert main(["live-sessions", "--topic-folder", folder("topic"), "--sessions", folder("visits"), "--late", folder("late"),
+                 "--checkpoint", folder("c4"), "--once"]) == 0
+    for table in ("t1", "t2"):
+        assert [(r.song, r.day) for r in read_event_table(spark, folder(table)).collect()] == [("S", "07")]
+    for rejects in ("rejects", "q2"):
+        assert [tuple(r) for r in read_reject_quarantine(spark, folder(rejects)).collect()] == [("day.json", 2, "not an event")]
+    assert read_live_sessions(spark, folder("visits")).count() == 0  # the event is far older than its record

@@ -6,6 +6,7 @@ import os
 
 from encore.operators.counts import daily_counts
 from encore.operators.ranking import top_n_within
+from encore.plans import reports
 from encore.plans import table_jobs as tj
 from encore.sinks.event_table import write_event_table
 from encore.sources.event_table import read_period
@@ -73,3 +74,8 @@ def test_trends_read_the_events_once(spark):
     for fn in (tj.top_song_trend, tj.top_user_trend, tj.top_city_trend, tj.top_metro_trend):
         text = plan(fn(spark, scale_dir("sf0.001")))
         assert text.count("FileScan") == 1 and text.count("Exchange hashpartitioning") <= 3, fn.__name__
+
+
+def test_late_events_are_told_apart_without_decoding_again(spark):
+    records = tj.topic_records(spark, scale_dir("sf0.001"))
+    assert "split(" not in plan(reports.arrivals(records).filter("late = 1"))
