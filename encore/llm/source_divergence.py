@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from encore.llm.text_bytes import parts, utf8
 SCALE = 1_000_000_000
 BLOCK = 256
 CELLS = 1 << 20
+COUNTED_BYTES = 8 << 20
 SPREAD = 256
 
 # For each byte: its lower-case form if it belongs to words (letters and all non-ASCII characters), else 0.
@@ -103,7 +105,7 @@ def count_words(data: np.ndarray, bounds: np.ndarray, group: np.ndarray) -> Iter
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in parts(batches):
+    for part in parts(batches, size=COUNTED_BYTES):
         rows = pa.table(part).append_column("row", pa.array(range(part.num_rows))).sort_by([("lang", "ascending"), ("source", "ascending"), ("row", "ascending")])
         rows = rows.combine_chunks().to_batches()[0]
         langs, sources = rows.column("lang").to_pylist(), rows.column("source").to_pylist()
@@ -126,8 +128,10 @@ def _summed_differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     for batch in batches:
         langs = np.array(batch.column("lang").to_pylist(), object)
         for lang in {*langs}:
-            shares = batch.column("shares").filter(pa.array(langs == lang))
-            table = np.asarray(shares.flatten(), np.int64).reshape(len(shares), -1)
+            own = batch.filter(pa.array(langs == lang))
+            table = np.array(own.column("unseen").flatten(), np.int64).reshape(own.num_rows, -1)
+            row = np.repeat(np.arange(own.num_rows), pc.list_value_length(own.column("at")).to_numpy())
+            table[row, own.column("at").flatten().to_numpy()] = own.column("p").flatten().to_numpy()
             n = table.shape[1]
             for low in range(0, n, BLOCK):
                 block = table[:, low:low + BLOCK]
@@ -171,20 +175,21 @@ def source_divergence(documents: DataFrame, fewest: int = 3, most_terms: int = 2
         texts.select("lang", "source").distinct()
         .join(held.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
         .join(of_lang, "lang", "left").fillna(0, ["total", "words", "lang_total"]))
-    beside = stored(sources.groupBy("lang", "words", "lang_total").agg(
-        F.sort_array(F.collect_list(F.struct("source", "total"))).alias("sources")))
+    beside = stored(
+        sources.withColumn("unseen", F.when(F.col("words") > 0, F.expr(SHARE.format("0", "total", "words"))))
+        .groupBy("lang", "words", "lang_total").agg(F.sort_array(F.collect_list(F.struct("source", "total", "unseen"))).alias("sources")))
 
     # Each language's words meet its list of sources in many tasks, since one language may have most of them.
     spread = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
-    count = lambda s: F.coalesce(F.try_element_at("counts", s["source"]), F.lit(0))
     compared = (
-        kept.select("lang", "term", "in_lang", F.map_from_entries("held").alias("counts"), F.pmod(F.xxhash64("term"), F.lit(SPREAD)).cast("int").alias("task"))
+        kept.withColumn("task", F.pmod(F.xxhash64("term"), F.lit(SPREAD)).cast("int"))
         .join(beside.withColumn("task", spread), ["lang", "task"])
-        .withColumn("sources", F.transform("sources", lambda s: F.struct(s["source"].alias("source"), count(s).alias("n"), s["total"].alias("total"))))
-        .select("lang", "term", F.expr(SHARE.format("in_lang", "lang_total", "words")).alias("q"),
-                F.expr(f"transform(sources, s -> struct(s.source, s.n, {SHARE.format('s.n', 's.total', 'words')} as p))").alias("by")))
+        .withColumn("by", F.expr("transform(held, h -> struct(h.source, h.n, int(array_position(sources.source, h.source) - 1) as at))"))
+        .select("lang", "term", F.expr(SHARE.format("in_lang", "lang_total", "words")).alias("q"), F.col("sources.unseen").alias("unseen"),
+                F.expr(f"transform(by, h -> struct(h.source, h.at, {SHARE.format('h.n', 'sources[h.at].total', 'words')} as p))").alias("by")))
     differences = (
-        compared.select("lang", F.col("by.p").alias("shares")).mapInArrow(_summed_differences, "lang string, a int, b int, value long")
+        compared.select("lang", "unseen", F.col("by.at").alias("at"), F.col("by.p").alias("p"))
+        .mapInArrow(_summed_differences, "lang string, a int, b int, value long")
         .groupBy("lang", "a", "b").agg(F.sum("value").alias("value")))
     numbered = beside.select("lang", F.posexplode("sources").alias("a", "one"), "sources")
     pairs = (
@@ -193,7 +198,7 @@ def source_divergence(documents: DataFrame, fewest: int = 3, most_terms: int = 2
         .select("lang", "source", F.lit("pair").alias("part"), F.col("other.source").alias("item"), F.coalesce("value", F.lit(0)).alias("value")))
 
     terms = (
-        compared.select("lang", "term", "q", F.inline("by")).where("n > 0 and p > q")
+        compared.select("lang", "term", "q", F.inline("by")).where("p > q")
         .select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), F.expr("(p - q) * (p - q) div q").alias("value")))
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     ranked = lambda rows: rows.withColumn("rank", F.row_number().over(order))

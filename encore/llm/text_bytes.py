@@ -36,13 +36,13 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def parts(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batches in slices of about a megabyte of text, so that work arrays stay small."""
+def parts(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of about `size` bytes of text, a megabyte by default, so that work arrays stay small."""
     for batch in batches:
         if not batch.num_rows:
             continue
         _, bounds = utf8(batch.column(column))
-        cuts = np.unique(np.searchsorted(bounds[:-1], np.arange(0, bounds[-1] + 1, PART_BYTES)))
+        cuts = np.unique(np.searchsorted(bounds[:-1], np.arange(0, bounds[-1] + 1, size)))
         for first, end in zip(cuts, [*cuts[1:], batch.num_rows]):
             if end > first:
                 yield batch.slice(first, end - first)
