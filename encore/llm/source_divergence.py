@@ -26,7 +26,6 @@ from encore.llm.text_bytes import parts, utf8
 SCALE = 1_000_000_000
 BLOCK = 256
 CELLS = 1 << 20
-COUNTED_BYTES = 8 << 20
 SPREAD = 256
 
 # For each byte: its lower-case form if it belongs to words (letters and all non-ASCII characters), else 0.
@@ -105,7 +104,7 @@ def count_words(data: np.ndarray, bounds: np.ndarray, group: np.ndarray) -> Iter
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in parts(batches, size=COUNTED_BYTES):
+    for part in parts(batches):
         rows = pa.table(part).append_column("row", pa.array(range(part.num_rows))).sort_by([("lang", "ascending"), ("source", "ascending"), ("row", "ascending")])
         rows = rows.combine_chunks().to_batches()[0]
         langs, sources = rows.column("lang").to_pylist(), rows.column("source").to_pylist()
@@ -184,11 +183,11 @@ def source_divergence(documents: DataFrame, fewest: int = 3, most_terms: int = 2
     compared = (
         kept.withColumn("task", F.pmod(F.xxhash64("term"), F.lit(SPREAD)).cast("int"))
         .join(beside.withColumn("task", spread), ["lang", "task"])
-        .withColumn("by", F.expr("transform(held, h -> struct(h.source, h.n, int(array_position(sources.source, h.source) - 1) as at))"))
-        .select("lang", "term", F.expr(SHARE.format("in_lang", "lang_total", "words")).alias("q"), F.col("sources.unseen").alias("unseen"),
-                F.expr(f"transform(by, h -> struct(h.source, h.at, {SHARE.format('h.n', 'sources[h.at].total', 'words')} as p))").alias("by")))
+        .withColumn("by", F.expr("transform(held, h -> struct(h.n, int(array_position(sources.source, h.source) - 1) as at))"))
+        .select("lang", F.col("sources.unseen").alias("unseen"), F.col("by.at").alias("at"),
+                F.expr(f"transform(by, h -> {SHARE.format('h.n', 'sources[h.at].total', 'words')})").alias("p")))
     differences = (
-        compared.select("lang", "unseen", F.col("by.at").alias("at"), F.col("by.p").alias("p"))
+        compared
         .mapInArrow(_summed_differences, "lang string, a int, b int, value long")
         .groupBy("lang", "a", "b").agg(F.sum("value").alias("value")))
     numbered = beside.select("lang", F.posexplode("sources").alias("a", "one"), "sources")
@@ -198,7 +197,9 @@ def source_divergence(documents: DataFrame, fewest: int = 3, most_terms: int = 2
         .select("lang", "source", F.lit("pair").alias("part"), F.col("other.source").alias("item"), F.coalesce("value", F.lit(0)).alias("value")))
 
     terms = (
-        compared.select("lang", "term", "q", F.inline("by")).where("p > q")
+        held.join(sources, ["lang", "source"])
+        .withColumn("p", F.expr(SHARE.format("n", "total", "words"))).withColumn("q", F.expr(SHARE.format("in_lang", "lang_total", "words")))
+        .where("p > q")
         .select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), F.expr("(p - q) * (p - q) div q").alias("value")))
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     ranked = lambda rows: rows.withColumn("rank", F.row_number().over(order))
