@@ -1,19 +1,22 @@
 """Near-duplicate vectors, found by counting collisions of projections.
 
-Vectors are projected on random directions.  Along each direction they are
-sorted, and two vectors collide if one lies in a window around the other.
-Vectors within the wanted similarity collide on nearly all directions, others
-on few: pairs with enough collisions are verified by their exact cosine.
-
-The first directions also deal the vectors out to tasks, in cells at least as
-wide as close vectors can lie apart.  A vector goes to its own cell and the
-next one along each of them, and the higher cell of two vectors compares
-them.  Cells with many vectors are compared block by block.
+Vectors are projected on random directions.  Along each direction two vectors
+collide if one lies in a window around the other.  Vectors within the wanted
+similarity collide on nearly all directions, others on few: pairs with enough
+collisions are verified by their exact cosine.
+
+Vectors meet in buckets only.  A bucket holds the vectors of one label whose
+projections fall into the same cells along several directions at once; more
+vectors in a label mean more directions, so that a bucket seldom holds
+unrelated vectors.  Buckets are made anew, along other directions, in as many
+rounds as the target recall needs.  Within a bucket, vectors are sorted along
+the first direction and compared with those near them.  A pair counts in the
+first round in which it meets.  Buckets with many vectors are compared block
+by block.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Iterator
 
@@ -22,15 +25,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.arrow_groups import whole_groups
+from encore.llm.arrow_groups import group_bounds, whole_groups
 from encore.llm.components import connected_components, smallest_reachable
 from encore.llm.storage import stored
 
 DIRECTIONS = 24
-DEALT_BY = 2
 WINDOW = 2.5
-CELL = 5.0
+SCAN = 5.0
+CELL = 10.0
+UNRELATED = 0.25
 BLOCK = 1024
+PAIRS = 50_000
 
 
 def collisions_needed(recall: float) -> int:
@@ -48,8 +53,27 @@ def collisions_needed(recall: float) -> int:
     return 1
 
 
-def directions(size: int) -> np.ndarray:
-    return np.random.default_rng(size).standard_normal((size, DIRECTIONS))
+def same_cell(distance: float, width: float) -> float:
+    """How likely two unit vectors this far apart share a cell of this width, placed at random."""
+    t = width / distance
+    return math.erf(t / math.sqrt(2)) - math.sqrt(2 / math.pi) / t * (1 - math.exp(-t * t / 2))
+
+
+def buckets_needed(vectors: int, similarity: float, recall: float) -> tuple[int, int]:
+    """Directions of a bucket, and rounds.
+
+    With so many directions, a vector shares its bucket with UNRELATED vectors
+    at right angles to it on average.  With so many rounds, pairs at the limit
+    share one with the probability `recall`.
+    """
+    distance = math.sqrt(2 - 2 * similarity)
+    width = CELL * distance
+    along = max(1, math.ceil(math.log(max(vectors, 1) / UNRELATED) / -math.log(same_cell(math.sqrt(2), width))))
+    return along, math.ceil(math.log(1 - recall) / math.log(1 - same_cell(distance, width) ** along))
+
+
+def directions(size: int, count: int, number: int = 0) -> np.ndarray:
+    return np.random.default_rng((size, number)).standard_normal((size, count))
 
 
 def unit_vectors(column: pa.Array) -> np.ndarray:
@@ -59,19 +83,24 @@ def unit_vectors(column: pa.Array) -> np.ndarray:
     return vectors / np.sqrt((vectors ** 2).sum(axis=1, keepdims=True))
 
 
-def _cells(distance: float):
-    """The cell of each vector along the first directions."""
+def _with_cells(width: float, along: int, rounds: int):
+    """Adds `cells`: for each round a hash of the cells that a vector falls into."""
+    rng = np.random.default_rng(along)
+    places, factors = rng.random((rounds, along)), rng.integers(1, 2 ** 62, (rounds, along)) * 2 + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors, sizes = batch.column("vector"), np.diff(np.asarray(batch.column("vector").offsets))
-            cells = np.zeros((len(sizes), DEALT_BY), np.int32)
+            cells = np.zeros((len(sizes), rounds), np.int32)
             for size in np.unique(sizes):
                 own = np.flatnonzero(sizes == size)
-                along = unit_vectors(vectors.take(pa.array(own))) @ directions(int(size))[:, :DEALT_BY]
-                cells[own] = np.floor(along / (CELL * distance))
-            yield pa.record_batch([*batch.columns, *map(pa.array, np.ascontiguousarray(cells.T))],
-                                  names=[*batch.schema.names, *(f"cell{k}" for k in range(DEALT_BY))])
+                unit = unit_vectors(vectors.take(pa.array(own)))
+                for k in range(rounds):
+                    at = np.floor(unit @ directions(int(size), along, k + 1) / width + places[k]).astype(np.int64)
+                    cells[own, k] = (at * factors[k]).sum(axis=1) >> 32
+            starts = pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * rounds)
+            yield pa.record_batch([*batch.columns, pa.ListArray.from_arrays(starts, pa.array(cells.reshape(-1)))],
+                                  names=[*batch.schema.names, "cells"])
 
     return run
 
@@ -80,39 +109,44 @@ def _count_and_verify(similarity: float, recall: float):
     """Per task: how many vectors each one links with, and the smallest it reaches by links."""
     distance, needed = math.sqrt(2 - 2 * similarity), collisions_needed(recall)
 
-    def linked(rows: pa.RecordBatch) -> np.ndarray:
+    def linked(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Links between rows of the same task that are counted there, as row numbers."""
+        task, ids, turn, block, within = (np.asarray(rows.column(c)) for c in ("task", "id", "round", "block", "within"))
+        cells = np.asarray(rows.column("cells").flatten()).reshape(len(task), -1)
         vectors = unit_vectors(rows.column("vector"))
-        collisions = np.zeros((len(vectors),) * 2, np.uint8)
-        for along in (vectors @ directions(vectors.shape[1])).T:
-            order = np.argsort(along, kind="stable")
-            rank = np.empty(len(order), np.int32)
-            rank[order] = np.arange(len(order))
-            low = np.searchsorted(along[order], along - WINDOW * distance).astype(np.int32)
-            high = np.searchsorted(along[order], along + WINDOW * distance, "right").astype(np.int32)
-            collisions += (rank[None, :] >= low[:, None]) & (rank[None, :] < high[:, None])
-        found = collisions >= needed
-        some = np.flatnonzero(found.sum(axis=1) > 1)
-        found[some] &= vectors[some] @ vectors.T >= similarity
-        return found & found.T
+        along = vectors @ directions(vectors.shape[1], DIRECTIONS)
+        order = np.lexsort((along[:, 0], task))
+        bounds = group_bounds(task)
+        end, first = np.repeat(bounds[1:], np.diff(bounds)), along[order, 0]
+        left, apart, found = np.arange(len(task)), 0, []
+        while len(left):
+            apart += 1
+            left = left[left + apart < end[left]]
+            left = left[first[left + apart] - first[left] <= SCAN * distance]
+            for some in np.array_split(left, len(left) // PAIRS + 1):
+                a, b = order[some], order[some + apart]
+                new = (ids[a] != ids[b]) & ((within[a] == 1) | (block[a] != block[b]))
+                new &= (cells[a] == cells[b]).argmax(axis=1) == turn[a]
+                a, b = a[new], b[new]
+                near = (np.abs(along[a] - along[b]) <= WINDOW * distance).sum(axis=1) >= needed
+                a, b = a[near], b[near]
+                near = np.einsum("ij,ij->i", vectors[a], vectors[b]) >= similarity
+                found.append((a[near], b[near]))
+        return tuple(np.concatenate(x) for x in zip(*found))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, bounds in whole_groups(batches, "task", rows=2 * BLOCK):
-            ids, copies, block, corner = (np.asarray(rows.column(c)) for c in ("id", "copies", "block", "corner"))
-            links, reach = np.zeros(len(ids), np.int64), ids.copy()
-            for i, j in zip(bounds, bounds[1:]):
-                if j - i < 2:
-                    continue
-                found = linked(rows.slice(i, j - i))
-                found &= ids[i:j, None] != ids[None, i:j]
-                # Two vectors are compared where, along each direction, one of them has its own cell.
-                found &= (corner[i:j, None] | corner[None, i:j]) == (1 << DEALT_BY) - 1
-                if block[i:j].min() != block[i:j].max():
-                    found &= block[i:j, None] != block[None, i:j]
-                links[i:j] = found @ copies[i:j]
-                a, b = np.nonzero(np.triu(found))
-                reach[i:j] = ids[i:j][smallest_reachable(j - i, a, b)]
-            some = links > 0
-            yield pa.record_batch({k: pa.array(x[some]) for k, x in (("id", ids), ("links", links), ("reach", reach))})
+        for batch, _ in whole_groups(batches, "task", rows=2 * BLOCK):
+            sizes = np.diff(np.asarray(batch.column("vector").offsets))
+            for size in np.unique(sizes):
+                rows = batch.take(pa.array(np.flatnonzero(sizes == size)))
+                ids, copies = np.asarray(rows.column("id")), np.asarray(rows.column("copies"))
+                a, b = linked(rows)
+                links = np.zeros(len(ids), np.int64)
+                np.add.at(links, a, copies[b])
+                np.add.at(links, b, copies[a])
+                reach = ids[smallest_reachable(len(ids), a, b)]
+                some = links > 0
+                yield pa.record_batch({k: pa.array(x[some]) for k, x in (("id", ids), ("links", links), ("reach", reach))})
 
     return run
 
@@ -136,25 +170,26 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.98, recall:
     usable = vectors.where(f"label is not null and {finite} and exists(vector, x -> x <> 0)").distinct()
     classes = usable.groupBy("label", "vector").agg(F.min("id").alias("least"), F.count("*").alias("copies"))
     members = usable.join(classes, ["label", "vector"]).select("id", "least", "copies")
-
-    distance = math.sqrt(2 - 2 * similarity)
-    cells = [f"cell{k}" for k in range(DEALT_BY)]
-    dealt = (
-        classes.select(F.col("least").alias("id"), "copies", F.xxhash64("label", F.size("vector")).alias("part"), "vector")
-        .mapInArrow(_cells(distance), "id long, copies long, part long, vector array<double>, " + ", ".join(f"{c} int" for c in cells))
-        .withColumn("corners", F.array(*[
-            F.struct(F.xxhash64("part", *[F.col(c) + s for c, s in zip(cells, steps)]).alias("cell"),
-                     F.lit(sum((1 - s) << k for k, s in enumerate(steps))).alias("corner"))
-            for steps in itertools.product((0, 1), repeat=DEALT_BY)]))
-        .select("id", "copies", "vector", F.inline("corners")))
-    dealt = stored(dealt)
-    sizes = dealt.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1").select(
-        "cell", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    links = stored(
-        dealt.join(sizes, "cell").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    # A vec_id may come with several vectors, so both name a row.
+    classes = stored(classes.select(F.col("least").alias("id"), F.xxhash64("label", "vector").alias("digest"), "copies",
+                                    F.xxhash64("label", F.size("vector")).alias("part"), "vector"))
+    largest = classes.groupBy("part").count().agg(F.max("count")).first()[0] or 0
+    along, rounds = buckets_needed(largest, similarity, recall)
+    width = CELL * math.sqrt(2 - 2 * similarity)
+    dealt = stored(classes.mapInArrow(
+        _with_cells(width, along, rounds), "id long, digest long, copies long, part long, vector array<double>, cells array<int>"))
+    entries = dealt.select("id", "digest", "part", F.posexplode("cells").alias("round", "cell")).select(
+        "id", "digest", "round", F.xxhash64("part", "round", "cell").alias("bucket"))
+    # Stored, so that the join deals both sides out anew and can split a very common bucket.
+    sizes = stored(entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select(
+        "bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    met = (
+        entries.join(sizes, "bucket").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("task", F.xxhash64("cell", F.least("block", "other"), F.greatest("block", "other")))
-        .select("task", "id", "copies", "corner", "block", "vector")
+        .select(F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("task"),
+                "id", "digest", "round", "block", (F.col("block") == F.col("other")).cast("int").alias("within")))
+    links = stored(
+        met.join(dealt, ["id", "digest"]).select("task", "id", "copies", "round", "block", "within", "cells", "vector")
         .repartition("task").sortWithinPartitions("task", "id")
         .mapInArrow(_count_and_verify(similarity, recall), "id long, links long, reach long"))
     counts = links.groupBy("id").agg(F.sum("links").alias("links")).withColumnRenamed("id", "least")

@@ -11,11 +11,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from encore.llm import table_jobs
+from encore.llm import table_jobs, vector_near_dedup
 from encore.llm.components import connected_components
 from encore.llm.html_text import main_text
 from encore.llm.jaccard_join import jaccard_join
@@ -73,7 +74,9 @@ def test_components_of_long_chains_and_stars(spark):
     assert found == {**{k: 0 for k in range(200)}, **{k: 1000 for k in range(1000, 1400)}}
 
 
-def test_vector_links_match_all_pairs(spark):
+@pytest.mark.parametrize("block", [1024, 16])
+def test_vector_links_match_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(vector_near_dedup, "BLOCK", block)
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((40, 16))
     vectors = centres[rng.integers(0, 40, 600)] + rng.standard_normal((600, 16)) * rng.choice([0, 0.05, 0.12, 0.3], (600, 1))
@@ -86,6 +89,23 @@ def test_vector_links_match_all_pairs(spark):
     assert {r.vec_id: r.n_links for r in found} == dict(enumerate((linked.sum(axis=1) - 1).tolist()))
 
 
+def test_unrelated_vectors_seldom_meet():
+    """Pairs that share a bucket, over all rounds, and how often near pairs do."""
+    rng = np.random.default_rng(4)
+    unit = rng.standard_normal((3000, 32))
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    aside = rng.standard_normal((3000, 32))
+    aside -= (aside * unit).sum(axis=1)[:, None] * unit
+    near = 0.981 * unit + np.sqrt(1 - 0.981 ** 2) * aside / np.linalg.norm(aside, axis=1)[:, None]
+    along, rounds = vector_near_dedup.buckets_needed(3000, 0.98, 0.9999)
+    column = pa.array([*unit.tolist(), *near.tolist()], pa.list_(pa.float64()))
+    found = next(vector_near_dedup._with_cells(2.0, along, rounds)(iter([pa.record_batch({"vector": column})])))
+    cells = np.asarray(found.column("cells").flatten()).reshape(6000, rounds)
+    assert (cells[:3000] == cells[3000:]).any(axis=1).mean() > 0.999
+    sizes = [np.unique(cells[:3000, k], return_counts=True)[1] for k in range(rounds)]
+    assert sum((n * (n - 1) // 2).sum() for n in sizes) < 0.01 * 3000 ** 2 / 2
+
+
 def test_repeated_lines_stay_only_in_the_last_document(spark):
     common = "This line is long enough to be a repeated one."
     texts = [f"own {k}\n {common.upper()} \nshort\nshort" for k in range(6)] + [f"x\n{'y' * 40}"] * 4 + [f"{common}\n{common}"]
