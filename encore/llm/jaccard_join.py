@@ -5,20 +5,23 @@ for each of 64 random orders the smallest run.  A run of the join splits all
 sets by the entries of the sketch at two sampled places, so that sets with a
 sampled entry in common meet.  Buckets that stay large are split again the
 same way, at places sampled for that bucket.  Two sets with similarity s
-still meet in some small bucket with the probability x that solves
+still meet in some last bucket with the probability x that solves
 x = 1 - (1 - s x)**2, however often their buckets are split.  The join runs as
 often as the target recall needs.
 
-Small buckets are compared pair by pair, by sketch.  What no split could take
-apart is nearly equal, and counts as close without comparing.  Closeness only
-gathers documents; in a second pass over the texts of those gathered, exact
-intersections decide which pairs are links.
+Small buckets are compared pair by pair, by sketch.  A large bucket that keeps
+most of its documents when it is split holds many similar ones.  They are
+compared with one of them first; only those that are not close to it are then
+compared with all others, block by block.  Closeness only gathers documents;
+in a second pass over the texts of those gathered, exact intersections decide
+which pairs are links.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +35,8 @@ from encore.llm.text_bytes import parts, scramble, shingle_hashes, utf8, word_ha
 
 PLACES = 64
 SPLIT_WAYS = 2
-SPLITS = 3
 BUCKET = 100
+SHRINKS = 0.5
 BLOCK = 512
 COLUMNS = 4096
 MULTIPLIERS = (scramble(np.arange(1, PLACES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -99,6 +102,49 @@ def _close_in_buckets(enough: int):
     return run
 
 
+def _close_across(enough: int):
+    """Per task: links by close sketches between entries that ask and all others, each to the smallest reached."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, bounds in whole_groups(batches, "task", rows=2 * BLOCK):
+            ids, asks = np.asarray(rows.column("id")), np.asarray(rows.column("asks")) == 1
+            sketch, found = np.asarray(rows.column("sketch").flatten()).reshape(-1, PLACES), [np.zeros((0, 2), np.int64)]
+            for i, j in zip(bounds, bounds[1:]):
+                asking, others = i + np.flatnonzero(asks[i:j]), i + np.flatnonzero(~asks[i:j])
+                same = np.zeros((len(asking), len(others)), np.uint8)
+                for k in range(PLACES):
+                    same += sketch[asking, k][:, None] == sketch[others, k][None, :]
+                a, b = np.nonzero(same >= enough)
+                found.append(np.column_stack([asking[a], others[b]]))
+            root = smallest_reachable(len(ids), *np.concatenate(found).T)
+            yield pa.record_batch({"a": pa.array(ids), "b": pa.array(ids[root])})
+
+    return run
+
+
+def _close_in_large(large: DataFrame, sketches: DataFrame, enough: int) -> DataFrame:
+    """Links (a, b) that connect all close entries of large buckets (node, id, size, pivot).
+
+    Entries close to the pivot are connected by it and need no comparison with
+    each other.
+    """
+    same = F.size(F.filter(F.zip_with("sketch", "wanted", lambda x, y: x == y), lambda x: x))
+    pivots = stored(large.select("node", F.col("pivot").alias("id")).distinct().join(sketches, "id")
+                    .select("node", F.col("sketch").alias("wanted")))
+    judged = stored(large.join(sketches, "id").join(pivots, "node").select("node", "id", "size", "pivot", (same >= enough).alias("close")))
+    links, apart = judged.where("close").select(F.col("id").alias("a"), F.col("pivot").alias("b")), judged.where("not close")
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    asking = stored(apart.groupBy("node").agg(blocks(F.count("*")).alias("asking")))
+    everyone = judged.join(asking, "node").withColumn("blocks", blocks(F.col("size")))
+    own, each = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int"), lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    met = (everyone.select("node", "id", own("blocks").alias("block"), each("asking").alias("other"), F.lit(0).alias("asks"))
+           .union(everyone.where("not close").select("node", "id", each("blocks").alias("block"), own("asking").alias("other"), F.lit(1))))
+    return links.union(
+        met.select("id", "asks", F.xxhash64("node", "block", "other").alias("task")).join(sketches, "id")
+        .repartition("task").sortWithinPartitions("task", "id").select("task", "id", "asks", "sketch")
+        .mapInArrow(_close_across(enough), "a long, b long"))
+
+
 def _shingle_sets(shingle_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts(batches):
@@ -159,31 +205,29 @@ def _gathered(texts: DataFrame, similarity: float, target_recall: float) -> Data
     """Links (a, b) that connect every two texts that may be similar enough."""
     runs = runs_needed(similarity, target_recall)
     places = [(r, (r * SPLIT_WAYS + k) % PLACES) for r in range(runs) for k in range(SPLIT_WAYS)]
-    entries = texts.select("id", F.explode(F.array(*[
+    entries = texts.select("id", F.lit(None).cast("long").alias("above"), F.explode(F.array(*[
         F.xxhash64(F.lit(r), F.lit(p), F.col("sketch")[p]) for r, p in places])).alias("node"))
     sketches = texts.select("id", "sketch")
-    small, links = [], None
-    for depth in range(SPLITS):
+    last = []
+    while True:
         # Stored, so that the join deals both sides out anew and can split a very common bucket.
-        sizes = stored(entries.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("least")).where("size > 1"))
-        met = stored(entries.join(sizes, "node"))
-        small.append(met.where(F.col("size") <= BUCKET).select("node", "id"))
-        large = met.where(F.col("size") > BUCKET)
-        if large.isEmpty():
+        sizes = stored(entries.groupBy("node").agg(
+            F.count("*").alias("size"), F.max("above").alias("above"), F.min_by("id", F.xxhash64("id")).alias("pivot")).where("size > 1"))
+        met = stored(entries.select("node", "id").join(sizes, "node"))
+        done = (F.col("size") <= BUCKET) | F.coalesce(F.col("size") > SHRINKS * F.col("above"), F.lit(False))
+        last.append(met.where(done).drop("above"))
+        split = met.where(~done)
+        if split.isEmpty():
             break
-        if depth == SPLITS - 1:
-            links = large.select(F.col("id").alias("a"), F.col("least").alias("b")).distinct()
-        else:
-            entries = large.select("node", "id").join(sketches, "id").select("id", F.explode(F.array(*[
-                F.xxhash64("node", F.lit(k), F.get("sketch", F.pmod(F.xxhash64("node", F.lit(k)), F.lit(PLACES)).cast("int")))
-                for k in range(SPLIT_WAYS)])).alias("node"))
-    buckets = small[0]
-    for more in small[1:]:
-        buckets = buckets.union(more)
+        entries = split.select("node", "id", "size").join(sketches, "id").select("id", F.col("size").alias("above"), F.explode(F.array(*[
+            F.xxhash64("node", F.lit(k), F.get("sketch", F.pmod(F.xxhash64("node", F.lit(k)), F.lit(PLACES)).cast("int")))
+            for k in range(SPLIT_WAYS)])).alias("node"))
+    buckets = reduce(DataFrame.union, last)
     enough = math.floor(PLACES * similarity - 5 * math.sqrt(PLACES * similarity * (1 - similarity)))
-    close = (buckets.join(sketches, "id").repartition("node").sortWithinPartitions("node", "id")
+    close = (buckets.where(F.col("size") <= BUCKET).join(sketches, "id").repartition("node").sortWithinPartitions("node", "id")
              .select("node", "id", "sketch").mapInArrow(_close_in_buckets(enough), "a long, b long"))
-    return close if links is None else close.union(links)
+    large = buckets.where(F.col("size") > BUCKET)
+    return close if large.isEmpty() else close.union(_close_in_large(large, sketches, enough))
 
 
 def jaccard_join(documents: DataFrame, similarity: float = 0.8, shingle_words: int = 5,

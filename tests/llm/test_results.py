@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from encore.llm import jaccard_join as jaccard
 from encore.llm import table_jobs, vector_near_dedup
 from encore.llm.components import connected_components
 from encore.llm.html_text import main_text
@@ -49,8 +50,16 @@ def documents(spark, texts):
     return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
 
 
-def test_jaccard_join_finds_every_link(spark):
-    texts = made_up_texts(400, 1) + ["Same, words HERE again and again!", "same words here again and again"]
+@pytest.mark.parametrize("bucket, block", [(100, 512), (6, 16)])
+def test_jaccard_join_finds_every_link(spark, monkeypatch, bucket, block):
+    """Also where buckets are split again, and compared in blocks once they stop shrinking."""
+    monkeypatch.setattr(jaccard, "BUCKET", bucket)
+    monkeypatch.setattr(jaccard, "BLOCK", block)
+    texts = made_up_texts(400, 1)
+    passage, notice = made_up_texts(2, 5)
+    texts += [f"{passage} {own}" for own in made_up_texts(60, 6)]
+    texts += [f"{notice} {notice[k:]} {notice} {SYLLABLES[k % 7]}" for k in range(0, 60, 2)]
+    texts += ["Same, words HERE again and again!", "same words here again and again"]
     sets = []
     for text in texts:
         words = re.findall("[a-z]+", text.lower())
