@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from encore.operators.erasure import cancelled_listeners, without_personal_data
 from encore.plans.wire import (
     decode_records,
     defaulted_events,
@@ -21,6 +22,7 @@ from encore.plans.wire import (
     wire_values,
 )
 from encore.schema import DEFAULT_TOPIC, PARTITION_COLUMNS, STORED_EVENT_SCHEMA, TOPIC_RECORD_SCHEMA
+from encore.session import work_dir
 from encore.sinks.event_table import write_event_table, write_quarantine
 from encore.sinks.topic import publish_folder, publish_kafka
 from encore.sources import log_files
@@ -153,6 +155,20 @@ def clean_event_table(spark: SparkSession, table_path: str, output: str) -> None
     write_event_table(read_event_table(spark, table_path).distinct(), output, cluster_by_day=True)
 
 
+def erase_cancelled_listeners(spark: SparkSession, table_path: str, output: str) -> None:
+    """Write the event table anew, without the personal data of listeners who cancelled.
+
+    Their events stay, for the reports.  The old table is only read, so a run
+    that fails loses nothing; once readers have moved to the new one, the old
+    one has to be deleted.  The listeners are stored first, so that Spark knows
+    how many they are when it decides how to find their events.
+    """
+    events, listeners = read_event_table(spark, table_path), f"{work_dir(spark, 'cancelled')}/listeners"
+    cancelled_listeners(events).write.parquet(listeners)
+    found = without_personal_data(events, spark.read.schema("userId string").parquet(listeners))
+    write_event_table(found, output, cluster_by_day=True)
+
+
 def backfill_records(records: DataFrame, table_path: str) -> None:
     """Decode already-read topic records into a new event table."""
     write_event_table(decode_records(records), table_path, mode="errorifexists")

@@ -8,10 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import anomalies, fuzzy_titles, last_play, summaries
+from encore.operators import anomalies, fuzzy_titles, last_play, skips, summaries
 from encore.operators import funnels as page_paths
+from encore.operators.erasure import CANCEL_PAGE, PERSONAL
+from encore.plans import jobs
 from encore.plans.table_jobs import _DATE, _IDENT, _PLAY, listen_events, songs
 from encore.session import work_dir
+from encore.sources.event_table import read_event_table
 
 _TIMED = "ts IS NOT NULL AND epoch_ms(ts) <> -1"
 _MONTH_OF = "CAST(date_trunc('month', timezone('UTC', {})) AS DATE)"
@@ -87,3 +90,32 @@ SELECT *, (plays - usual) / sqrt(usual + 1) AS score FROM u WHERE score >= 5
 def catalogue_fuzzy_match(spark: SparkSession, tables: str) -> DataFrame:
     """The catalogue titles nearest to each played title that has no record."""
     return fuzzy_titles.fuzzy_titles(listen_events(spark, tables), songs(spark, tables))
+
+
+def song_skips(spark: SparkSession, tables: str) -> DataFrame:
+    """How often each song is played, and how often listeners move on before it ends."""
+    return skips.song_skips(listen_events(spark, tables))
+
+
+SONG_SKIPS_SQL = f"""
+WITH p AS (SELECT DISTINCT userId, ts, song, artist, length FROM listen_events WHERE {_PLAY} AND {_IDENT} AND {_TIMED}
+), t AS (SELECT userId, ts, lead(ts) OVER (PARTITION BY userId ORDER BY ts) AS following FROM (SELECT DISTINCT userId, ts FROM p))
+SELECT song, artist, count(*) AS plays, count(*) FILTER ((epoch_us(following) - epoch_us(ts)) / 1e6 < length) AS skips
+FROM p JOIN t USING (userId, ts) GROUP BY ALL
+"""
+
+
+def erase_cancelled_listeners(spark: SparkSession, tables: str) -> DataFrame:
+    """The event table, written anew without the personal data of listeners who cancelled."""
+    out = f"{work_dir(spark, 'erased')}/table"
+    jobs.erase_cancelled_listeners(spark, f"{tables}/listen_events.parquet", out)
+    return read_event_table(spark, out)
+
+
+_GONE = f"userId <> '' AND userId IN (SELECT userId FROM listen_events WHERE page = '{CANCEL_PAGE}' AND userId IS NOT NULL)"
+ERASE_CANCELLED_LISTENERS_SQL = f"""
+SELECT * REPLACE ({", ".join(
+    f"CASE WHEN {_GONE} THEN {value!r} ELSE {column} END AS {column}"
+    for column, value in PERSONAL.items())})
+FROM listen_events
+"""

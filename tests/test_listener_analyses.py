@@ -15,13 +15,17 @@ from encore.operators.anomalies import play_anomalies
 from encore.operators.funnels import page_funnels
 from encore.operators.fuzzy_titles import fuzzy_titles
 from encore.operators.last_play import last_play_before_page
+from encore.operators.skips import song_skips
 from encore.operators.summaries import (
     retention,
     session_length_percentiles,
     summarise_listeners,
     summarise_session_lengths,
 )
+from encore.plans.jobs import erase_cancelled_listeners
 from encore.schema import SONG_SCHEMA, TOPIC_RECORD_SCHEMA
+from encore.sinks.event_table import write_event_table
+from encore.sources.event_table import read_event_table
 from encore.sources.topic import topic_folder_stream
 from encore.streaming.live_sessions import read_late_records, read_live_sessions, start_live_sessions
 from tests.rows import UTC, day, event, events_df
@@ -156,3 +160,34 @@ def test_visits_are_published_once_when_they_close(spark, scratch, steps):
     found = sorted((r.userId, r.events, r.plays, round((r.ended - r.started).total_seconds() / 60, 3)) for r in read_live_sessions(spark, sessions).collect())
     assert found == [("a", 1, 0, 0.0), ("a", 3, 2, 30.0), ("c", 1, 0, 0.0)]
     assert sorted(r.userId for r in read_late_records(spark, late).collect()) == ["a", "b", "b"]
+
+
+def test_skips_end_a_song_early_also_past_midnight(spark):
+    midnight = dt.datetime(2025, 1, 31, tzinfo=UTC)
+    after = lambda seconds: midnight + dt.timedelta(seconds=seconds)
+    rows = [
+        event(ts=after(-100), song="late", length=200.0), event(ts=after(-100), song="late", length=200.0),
+        event(ts=after(-100), song="beside", length=None, sessionId=11), event(ts=after(50), song="whole", length=150.0),
+        event(ts=after(200), song="whole", length=150.0), event(ts=after(201), song=None, length=-1.0),
+        event(ts=after(202), song=None, length=9.0), event(ts=after(203), song="other", userId="8"),
+        event(ts=after(204), song="nobody", userId=""), event(ts=after(205), page="Home"), event(ts=None, song="late"),
+    ]
+    found = {r.song: (r.plays, r.skips) for r in song_skips(events_df(spark, rows)).collect()}
+    assert found == {"late": (1, 1), "beside": (1, 0), "whole": (2, 1), None: (2, 0), "other": (1, 0)}
+
+
+def test_erasure_leaves_no_personal_data_and_all_events(spark, scratch):
+    """Names and places are made up for the test."""
+    rows = [
+        event(page="Cancel Confirmed"), event(ts=at(0), location=None), event(ts=at(0), location=None), event(ts=None),
+        event(userId="70", firstName="Bo"), event(userId="", page="Cancel Confirmed", firstName=None), event(userId=None, lastName="Oak"),
+    ]
+    write_event_table(events_df(spark, rows), f"{scratch}/old")
+    erase_cancelled_listeners(spark, f"{scratch}/old", f"{scratch}/new")
+    erase_cancelled_listeners(spark, f"{scratch}/new", f"{scratch}/again")
+    gone = dict(firstName="", lastName="", gender="", location="", userAgent="", userId="", registration=-1.0)
+    want = Counter([event(page="Cancel Confirmed", **gone), *[event(ts=at(0), **gone)] * 2, event(ts=None, **gone), *rows[4:]])
+    plain = lambda table: Counter(map(tuple, read_event_table(spark, f"{scratch}/{table}").withColumn("ts", F.unix_millis("ts")).collect()))
+    millis = lambda row: tuple(round(x.timestamp() * 1000) if isinstance(x, dt.datetime) else x for x in row)
+    assert plain("new") == plain("again") == Counter(map(millis, want.elements()))
+    assert "year=2025" in os.listdir(f"{scratch}/new")

@@ -58,6 +58,8 @@ CASES = {
     "listener_level_history": (lj.listener_level_history, lj.LISTENER_LEVEL_HISTORY_SQL),
     "songs_played_together": (lj.songs_played_together, lj.SONGS_PLAYED_TOGETHER_SQL),
     "listener_song_recommendations": (lj.listener_song_recommendations, lj.LISTENER_SONG_RECOMMENDATIONS_SQL),
+    "song_skips": (bj.song_skips, bj.SONG_SKIPS_SQL),
+    "erase_cancelled_listeners": (bj.erase_cancelled_listeners, bj.ERASE_CANCELLED_LISTENERS_SQL),
     "last_play_before_page": (bj.last_play_before_page, bj.LAST_PLAY_BEFORE_PAGE_SQL),
     "page_funnels": (bj.page_funnels, bj.PAGE_FUNNELS_SQL),
     "play_anomalies": (bj.play_anomalies, bj.PLAY_ANOMALIES_SQL),
