@@ -64,6 +64,10 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--table", required=True)
     p.add_argument("--output", required=True)
 
+    p = sub.add_parser("erase", help="write the event table anew without the personal data of listeners who cancelled")
+    p.add_argument("--table", required=True)
+    p.add_argument("--output", required=True)
+
     p = sub.add_parser("publish", help="publish JSON log files as wire records")
     p.add_argument("--logs", required=True)
     p.add_argument("--format", choices=["tsv", "json"], default="tsv")
@@ -157,6 +161,8 @@ def main(argv: list[str] | None = None) -> int:
         print_preview(spark, args.table, args.first, args.last, args.rows)
     elif args.command == "monthly":
         reports.monthly_trend_job(spark, args.table, args.output)
+    elif args.command == "erase":
+        jobs.erase_cancelled_listeners(spark, args.table, args.output)
     elif args.command == "publish":
         target = jobs.TopicTarget(args.topic, args.kafka, args.topic_folder, args.format)
         jobs.publish_job(spark, args.logs, target, args.rejects)

@@ -76,3 +76,12 @@ def test_streamed_jobs_run_once(spark, scratch):
     for rejects in ("rejects", "q2"):
         assert [tuple(r) for r in read_reject_quarantine(spark, folder(rejects)).collect()] == [("day.json", 2, "not an event")]
     assert read_live_sessions(spark, folder("visits")).count() == 0  # the event is far older than its record
+
+
+def test_erase_command_keeps_every_event(spark, scratch):
+    from encore.sources.event_table import read_event_table
+
+    old, new = os.path.join(scale_dir("sf0.001"), "listen_events.parquet"), os.path.join(scratch, "erased")
+    assert main(["erase", "--table", old, "--output", new]) == 0
+    assert read_event_table(spark, new).count() == read_event_table(spark, old).count()
+    assert read_event_table(spark, new).where("page = 'Cancel Confirmed' and userId <> ''").isEmpty()
