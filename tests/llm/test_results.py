@@ -83,6 +83,19 @@ def test_components_of_long_chains_and_stars(spark):
     assert found == {**{k: 0 for k in range(200)}, **{k: 1000 for k in range(1000, 1400)}}
 
 
+def test_components_compute_their_links_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    links = spark.createDataFrame([(k, k + 1) for k in range(50)], "a long, b long")
+    found = connected_components(links.mapInArrow(counted, "a long, b long"))
+    assert {r.component for r in found.collect()} == {0} and read.value == 50
+
+
 @pytest.mark.parametrize("block", [1024, 16])
 def test_vector_links_match_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(vector_near_dedup, "BLOCK", block)

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
+from collections import Counter, defaultdict
 
 import pytest
 
 from encore.__main__ import parser
+from encore.operators import companions
 from encore.operators.companions import song_recommendations, songs_played_together
 from encore.operators.levels import listener_level_history
 from encore.plans import jobs, reports
@@ -66,6 +69,47 @@ def test_recommendations_count_every_companion_of_a_known_song(spark):
     assert len(found) == 51 and {r.song: r.support for r in found}["Z"] == 2
 
 
+@pytest.fixture(scope="module")
+def many_plays():
+    """(userId, sessionId, song) of 60 listeners, one of whom plays long sessions."""
+    rng = random.Random(4)
+    song = lambda: f"Song {int(200 * rng.random() ** 3):03d}"
+    return [(str(u), s, song()) for u in range(60) for s in range(4) for _ in range(60 if u == 0 else rng.randint(1, 4))]
+
+
+def shared_sessions(plays):
+    sessions, shared = defaultdict(set), defaultdict(Counter)
+    for user, session, song in plays:
+        sessions[user, session].add(song)
+    for songs in sessions.values():
+        for a in songs:
+            shared[a].update(songs - {a})
+    return shared
+
+
+def test_companions_match_all_pairs(spark, many_plays):
+    found = songs_played_together(events_df(spark, [event(userId=u, sessionId=s, song=x) for u, s, x in many_plays]), 5).collect()
+    wanted = {(a, k, b, n) for a, near in shared_sessions(many_plays).items()
+              for k, (b, n) in enumerate(sorted(near.items(), key=lambda x: (-x[1], x[0]))[:5], 1)}
+    assert len(found) == len(wanted) and {(r.song, r.rank, r.other_song, r.sessions) for r in found} == wanted
+
+
+@pytest.mark.parametrize("songs, heard, pairs", [(128, 500_000, 4_000_000), (4, 100, 64)])
+def test_recommendations_match_all_pairs(spark, monkeypatch, many_plays, songs, heard, pairs):
+    """Also in small blocks, when most songs are tried only where they can still enter."""
+    for name, value in (("SONGS", songs), ("FIRST_SONGS", 8 * songs), ("HEARD", heard), ("PAIRS", pairs)):
+        monkeypatch.setattr(companions, name, value)
+    found = song_recommendations(events_df(spark, [event(userId=u, sessionId=s, song=x) for u, s, x in many_plays]), 5).collect()
+    shared, known, wanted = shared_sessions(many_plays), defaultdict(set), set()
+    for user, _, song in many_plays:
+        known[user].add(song)
+    for user, own in known.items():
+        support = sum((shared[song] for song in own), Counter())
+        fresh = sorted(((-n, x) for x, n in support.items() if x not in own))[:5]
+        wanted |= {(user, k, x, -n) for k, (n, x) in enumerate(fresh, 1)}
+    assert len(found) == len(wanted) and {(r.userId, r.rank, r.song, r.support) for r in found} == wanted
+
+
 def test_plays_keep_their_number_when_the_catalogue_is_ambiguous(spark):
     songs = [("S1", 1, "R1", None, None, "", "Artist A", "Song A", 1.0, 0)] * 2 + [
         (s, 1, "R1", None, None, "", "Artist A", "Song B", 1.0, 0) for s in ("S2", "S3")]

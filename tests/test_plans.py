@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
+
+import pytest
 
 from encore.operators.counts import daily_counts
 from encore.operators.ranking import top_n_within
-from encore.plans import reports
+from encore.plans import listening_jobs, reports
 from encore.plans import table_jobs as tj
 from encore.sinks.event_table import write_event_table
 from encore.sources.event_table import read_period
@@ -79,3 +82,8 @@ def test_trends_read_the_events_once(spark):
 def test_late_events_are_told_apart_without_decoding_again(spark):
     records = tj.topic_records(spark, scale_dir("sf0.001"))
     assert "split(" not in plan(reports.arrivals(records).filter("late = 1"))
+
+
+@pytest.mark.parametrize("job", [listening_jobs.songs_played_together, listening_jobs.listener_song_recommendations])
+def test_songs_of_a_session_are_not_joined_pair_by_pair(spark, job):
+    assert not re.search(r"Join \[userId#\d+L?, sessionId#\d+L?\]", plan(job(spark, scale_dir("sf0.001"))))
