@@ -94,10 +94,10 @@ def test_companions_match_all_pairs(spark, many_plays):
     assert len(found) == len(wanted) and {(r.song, r.rank, r.other_song, r.sessions) for r in found} == wanted
 
 
-@pytest.mark.parametrize("songs, heard, pairs", [(128, 500_000, 4_000_000), (4, 100, 64)])
-def test_recommendations_match_all_pairs(spark, monkeypatch, many_plays, songs, heard, pairs):
-    """Also in small blocks, when most songs are tried only where they can still enter."""
-    for name, value in (("SONGS", songs), ("FIRST_SONGS", 8 * songs), ("HEARD", heard), ("PAIRS", pairs)):
+@pytest.mark.parametrize("songs, heard, pairs, cells", [(128, 500_000, 4_000_000, 64_000_000), (4, 100, 64, 64_000_000), (64, 500_000, 4_000, 1_000)])
+def test_recommendations_match_all_pairs(spark, monkeypatch, many_plays, songs, heard, pairs, cells):
+    """Also in small blocks, when most songs are tried only where they can still enter, and with few songs of a block at a time."""
+    for name, value in (("SONGS", songs), ("FIRST_SONGS", 8 * songs), ("HEARD", heard), ("PAIRS", pairs), ("CELLS", cells)):
         monkeypatch.setattr(companions, name, value)
     found = song_recommendations(events_df(spark, [event(userId=u, sessionId=s, song=x) for u, s, x in many_plays]), 5).collect()
     shared, known, wanted = shared_sessions(many_plays), defaultdict(set), set()
