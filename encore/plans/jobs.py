@@ -7,9 +7,11 @@ topic when no broker is available.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.operators.erasure import cancelled_listeners, without_personal_data
@@ -21,7 +23,7 @@ from encore.plans.wire import (
     stored_from_defaulted,
     wire_values,
 )
-from encore.schema import DEFAULT_TOPIC, PARTITION_COLUMNS, STORED_EVENT_SCHEMA, TOPIC_RECORD_SCHEMA
+from encore.schema import DEFAULT_TOPIC, PARTITION_COLUMNS, STORED_COLUMNS, STORED_EVENT_SCHEMA, TOPIC_RECORD_SCHEMA
 from encore.session import work_dir
 from encore.sinks.event_table import write_event_table, write_quarantine
 from encore.sinks.topic import publish_folder, publish_kafka
@@ -33,6 +35,9 @@ from encore.sources.topic import kafka_batch, offset_range, topic_folder_batch
 # What tells a topic record from all others.
 ORIGIN = ("topic", "partition", "offset")
 
+# Rows that one task of a table's cleanup takes, about.
+CLEANED_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class TopicTarget:
@@ -150,9 +155,14 @@ def clean_event_table(spark: SparkSession, table_path: str, output: str) -> None
     """Write the event table anew, without exact copies of events and with few files per day.
 
     The old table is only read, so a run that fails loses nothing; readers
-    move to the new one once it is complete.
+    move to the new one once it is complete.  Copies meet in the task that
+    writes their part of a day, and the table's rows decide how many tasks
+    there are.
     """
-    write_event_table(read_event_table(spark, table_path).distinct(), output, cluster_by_day=True)
+    events = read_event_table(spark, table_path)
+    tasks = math.ceil(max(events.count(), 1) / CLEANED_ROWS)
+    dealt = events.withColumn("row_hash", F.xxhash64(*STORED_COLUMNS)).repartitionByRange(tasks, *PARTITION_COLUMNS, "row_hash")
+    write_event_table(dealt.distinct(), output)
 
 
 def erase_cancelled_listeners(spark: SparkSession, table_path: str, output: str) -> None:

@@ -176,3 +176,11 @@ def test_cleanup_keeps_rows_that_differ_and_changes_nothing_twice(spark, scratch
     for k in range(2):
         jobs.clean_event_table(spark, f"{scratch}/{k}", f"{scratch}/{k + 1}")
         assert jobs.read_event_table(spark, f"{scratch}/{k + 1}").count() == 3
+
+
+def test_cleanup_takes_as_many_tasks_as_the_table_needs(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "CLEANED_ROWS", 50)
+    events_df(spark, [event(song=f"Song {k % 500}") for k in range(1000)]).write.partitionBy("year", "month", "day").parquet(f"{scratch}/0")
+    jobs.clean_event_table(spark, f"{scratch}/0", f"{scratch}/1")
+    files = [name for _, _, names in os.walk(f"{scratch}/1") for name in names if name.startswith("part-")]
+    assert len(files) > 10 and jobs.read_event_table(spark, f"{scratch}/1").count() == 500
