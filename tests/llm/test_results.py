@@ -339,3 +339,13 @@ def test_copies_meet_the_weights_near_whole_rates_and_in_a_small_corpus(spark, t
     for domain in ("red", "blue"):
         tokens = sum(r.n_tokens * r.copies * r.belongs[domain] for r in rows)
         assert tokens == pytest.approx((total or 80000) / 2, rel=off)
+
+
+def test_documents_that_are_connected_already_make_one_link():
+    """However many of them are close to the one that asks."""
+    n = 600
+    rows = pa.record_batch({
+        "task": pa.array([1] * n, pa.int64()), "home": pa.array([7] * (n - 1) + [9], pa.int64()), "asks": pa.array([0] * (n - 1) + [1]),
+        "sketch": pa.array([list(range(jaccard.PLACES))] * n, pa.list_(pa.int32()))})
+    found = [tuple(row.values()) for batch in jaccard._close_across(35)(iter([rows])) for row in batch.to_pylist()]
+    assert found == [(9, 7)]
