JSON batch ingest (ingest_json_batch): read and parse the log files once

Symptom: Loading log files read every file three times and parsed every line twice.
Evidence: On 460,000 lines the job's scans read 1,380,000 rows; the parse for the rejects took 24 CPU seconds, almost as much as writing the table (26).
Fix: The parsed lines are stored on the executors' disks after the first write, with text for rejects only, and the quarantine is written from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 917 -> 1058 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 6.59 -> 4.18 GB, longest task 16 -> 31 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 5940 -> 4170 s, shuffle 4.49 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 39.71 -> 25.21 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 985 -> 789 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 6.59 -> 4.18 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -81,7 +81,10 @@ def with_judgement(lines: DataFrame, text: str = "value") -> DataFrame:
     `event` holds the 18 fields, NULL where absent or null; ts stays epoch
     milliseconds.  Each line is parsed once.  Of a repeated key the last value
     counts; the session is set to allow that, since unknown keys may repeat.
+    Lines that were judged before, and so have `good`, come back as they are.
     """
+    if "good" in lines.columns:
+        return lines
     lines.sparkSession.conf.set(_REPEATED_KEYS, "true")
     kinds = _kinds()
     staged = lines.withColumn(PARSED, _sealed(F.col(text))).withColumn(

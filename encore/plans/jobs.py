@@ -10,10 +10,12 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from encore.functions.event_json import with_judgement
 from encore.operators.erasure import cancelled_listeners, without_personal_data
 from encore.plans.wire import (
     decode_records,
@@ -104,14 +106,18 @@ def publish_lines(lines: DataFrame, target: TopicTarget, rejects_path: str | Non
 def ingest_json_batch(spark: SparkSession, log_root: str, table_path: str, quarantine_path: str) -> None:
     """Load raw JSON log files into the partitioned event table.
 
-    Good lines get the publisher's defaults and go to the table in one scan
-    of the files; rejected lines go, with file path and line number, to the
-    quarantine.
+    Good lines get the publisher's defaults and go to the table; rejected
+    lines go, with file path and line number, to the quarantine.  The files
+    are read and parsed once: the parsed lines wait on the executors' disks
+    for the second write, with the text of rejects only.
     """
-    raw = read_raw_lines(spark, log_root)
-    events = stored_from_defaulted(defaulted_events(raw.select("value")))
-    write_event_table(events, table_path)
-    write_quarantine(numbered_rejects(spark, raw, log_root), quarantine_path)
+    judged = with_judgement(read_raw_lines(spark, log_root))
+    lines = judged.withColumn("value", F.when(~F.col("good"), F.col("value"))).persist(StorageLevel.DISK_ONLY)
+    try:
+        write_event_table(stored_from_defaulted(defaulted_events(lines)), table_path)
+        write_quarantine(numbered_rejects(spark, lines, log_root), quarantine_path)
+    finally:
+        lines.unpersist()
 
 
 def topic_backfill(spark: SparkSession, target: TopicTarget, table_path: str,

@@ -161,6 +161,34 @@ def test_rejects_keep_line_numbers_across_splits(spark, scratch):
     assert got == [("day.json", n, "broken line") for n in (500, 1000, 1500, 2000)]
 
 
+def test_batch_ingest_reads_the_files_once(spark, scratch, monkeypatch):
+    """Table and quarantine come from one read, also when a log file changes in between."""
+    from encore.plans import jobs
+    from encore.sources.event_table import read_event_table
+
+    lines = ["{}"] * 25_000
+    rejects = {1: "broken", 12_000: "", 24_999: "broken", 25_000: '{"status": "200"}'}  # made-up lines
+    for number, text in rejects.items():
+        lines[number - 1] = text
+    os.makedirs(f"{scratch}/logs")
+    log = f"{scratch}/logs/day.json"
+
+    def put(text):
+        with open(log, "w") as f:
+            f.write(text)
+
+    def write_then_change(events, path, write=jobs.write_event_table):
+        write(events, path)
+        put("new\nlines\n")
+
+    put("\n".join(lines) + "\n")
+    monkeypatch.setattr(jobs, "write_event_table", write_then_change)
+    jobs.ingest_json_batch(spark, f"{scratch}/logs", f"{scratch}/table", f"{scratch}/quarantine")
+    assert read_event_table(spark, f"{scratch}/table").count() == len(lines) - len(rejects)
+    found = spark.read.parquet(f"{scratch}/quarantine").collect()
+    assert sorted((r.file_path, r.line_number, r.value) for r in found) == [("day.json", n, v) for n, v in rejects.items()]
+
+
 def test_spark_inference_over_files(spark, scratch):
     from encore.sources.log_files import read_json_inferred
 
