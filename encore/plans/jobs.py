@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -161,14 +162,23 @@ def clean_event_table(spark: SparkSession, table_path: str, output: str) -> None
     """Write the event table anew, without exact copies of events and with few files per day.
 
     The old table is only read, so a run that fails loses nothing; readers
-    move to the new one once it is complete.  Copies meet in the task that
-    writes their part of a day, and the table's rows decide how many tasks
-    there are.
+    move to the new one once it is complete.  The table's rows decide how
+    many tasks there are.  The rows of each day, which are counted first, take
+    consecutive places by their hash, so copies share a place, and each task
+    gets an equal share of all places.
     """
     events = read_event_table(spark, table_path)
-    tasks = math.ceil(max(events.count(), 1) / CLEANED_ROWS)
-    dealt = events.withColumn("row_hash", F.xxhash64(*STORED_COLUMNS)).repartitionByRange(tasks, *PARTITION_COLUMNS, "row_hash")
-    write_event_table(dealt.distinct(), output)
+    days = events.groupBy(*PARTITION_COLUMNS).count().collect()
+    *before, total = accumulate((day["count"] for day in days), initial=0)
+    tasks = math.ceil(max(total, 1) / CLEANED_ROWS)
+    places = spark.createDataFrame(
+        [(*day, first) for day, first in zip(days, before)],
+        "of_year string, of_month string, of_day string, rows bigint, first bigint")
+    same_day = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in PARTITION_COLUMNS]
+    place = F.col("first") + F.pmod(F.xxhash64(*STORED_COLUMNS), F.col("rows"))
+    dealt = events.join(F.broadcast(places), same_day, "left").select(
+        *STORED_COLUMNS, F.floor(place / max(total, 1) * tasks).cast("int").alias("task"))
+    write_event_table(dealt.repartitionById(tasks, "task").distinct(), output)
 
 
 def erase_cancelled_listeners(spark: SparkSession, table_path: str, output: str) -> None:

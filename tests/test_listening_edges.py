@@ -184,3 +184,28 @@ def test_cleanup_takes_as_many_tasks_as_the_table_needs(spark, scratch, monkeypa
     jobs.clean_event_table(spark, f"{scratch}/0", f"{scratch}/1")
     files = [name for _, _, names in os.walk(f"{scratch}/1") for name in names if name.startswith("part-")]
     assert len(files) > 10 and jobs.read_event_table(spark, f"{scratch}/1").count() == 500
+
+
+def test_cleanup_shuffles_without_sampling_the_table(spark, scratch, monkeypatch):
+    """Sampling for a range partitioning would read every column of the table once more."""
+    undated = event(ts=None, status=404)
+    rows = [event(), event(), event(song=None), event(song=""), event(ts=day(2025, 1, 8)), undated, undated]
+    events_df(spark, rows).write.partitionBy("year", "month", "day").parquet(f"{scratch}/0")
+    plans = []
+
+    def write(events, path, write=jobs.write_event_table):
+        plans.append(events._jdf.queryExecution().executedPlan().toString())
+        write(events, path)
+
+    monkeypatch.setattr(jobs, "write_event_table", write)
+    monkeypatch.setattr(jobs, "CLEANED_ROWS", 2)
+    jobs.clean_event_table(spark, f"{scratch}/0", f"{scratch}/1")
+    assert "rangepartitioning" not in plans[0] and plans[0].count("- Exchange") == 1
+    found = jobs.read_event_table(spark, f"{scratch}/1")
+    assert found.count() == 5 and found.exceptAll(events_df(spark, rows)).count() == 0
+
+
+def test_cleanup_of_an_empty_table(spark, scratch):
+    events_df(spark, []).write.parquet(f"{scratch}/0")
+    jobs.clean_event_table(spark, f"{scratch}/0", f"{scratch}/1")
+    assert jobs.read_event_table(spark, f"{scratch}/1").count() == 0
