@@ -11,12 +11,10 @@ import math
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.functions.event_json import with_judgement
 from encore.operators.erasure import cancelled_listeners, without_personal_data
 from encore.plans.wire import (
     decode_records,
@@ -109,11 +107,9 @@ def ingest_json_batch(spark: SparkSession, log_root: str, table_path: str, quara
 
     Good lines get the publisher's defaults and go to the table; rejected
     lines go, with file path and line number, to the quarantine.  The files
-    are read and parsed once: the parsed lines wait on the executors' disks
-    for the second write, with the text of rejects only.
+    are read and parsed once, for both writes.
     """
-    judged = with_judgement(read_raw_lines(spark, log_root))
-    lines = judged.withColumn("value", F.when(~F.col("good"), F.col("value"))).persist(StorageLevel.DISK_ONLY)
+    lines = log_files.stored_judgement(read_raw_lines(spark, log_root))
     try:
         write_event_table(stored_from_defaulted(defaulted_events(lines)), table_path)
         write_quarantine(numbered_rejects(spark, lines, log_root), quarantine_path)

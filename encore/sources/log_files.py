@@ -10,6 +10,7 @@ from a small table with one row per split.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -102,7 +103,16 @@ def number_lines(raw: DataFrame, root: str) -> DataFrame:
 def numbered_rejects(raw: DataFrame, root: str) -> DataFrame:
     """File path, line number and text of the lines that are no event; only those are joined."""
     positioned = positioned_lines(raw)
-    return numbered(with_judgement(positioned).filter(~F.col("good")).drop("good", "event"), positioned, root)
+    return numbered(with_judgement(positioned, typed=False).filter(~F.col("good")).drop("good", "event"), positioned, root)
+
+
+def stored_judgement(raw: DataFrame, typed: bool = True) -> DataFrame:
+    """Judged lines that several steps use, read and parsed once and kept on the executors' disks.
+
+    Only rejects keep their text.  The caller unpersists the lines at the end.
+    """
+    judged = with_judgement(raw, typed=typed)
+    return judged.withColumn("value", F.when(~F.col("good"), F.col("value"))).persist(StorageLevel.DISK_ONLY)
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from encore.plans.wire import decode_records, defaulted_events, stored_from_defa
 from encore.schema import LOG_LINE_SCHEMA
 from encore.session import ensure_folder
 from encore.sinks.event_table import start_event_stream_sink
-from encore.sources.log_files import MAX_FILE_AGE, numbered_rejects, relative_path, root_path
+from encore.sources.log_files import MAX_FILE_AGE, numbered_rejects, relative_path, root_path, stored_judgement
 
 DEFAULT_TRIGGER = {"processingTime": "1 minute"}
 
@@ -122,12 +122,16 @@ def start_reject_quarantine(spark: SparkSession, log_root: str, quarantine_path:
     ensure_folder(spark, quarantine_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rejects = numbered_rejects(batch, root)
-        (
-            rejects.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(quarantine_path)
-        )
+        lines = stored_judgement(batch, typed=False)
+        try:
+            lines.count()  # stores them before two steps of one job need them at the same time
+            (
+                numbered_rejects(lines, root).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_id").parquet(quarantine_path)
+            )
+        finally:
+            lines.unpersist()
 
     return (
         raw_line_stream(spark, log_root, max_files_per_trigger).writeStream

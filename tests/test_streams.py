@@ -105,6 +105,20 @@ def test_json_stream_takes_each_file_once(spark, scratch):
     assert [tuple(r) for r in rejects] == [("c0/a.json", 2, "broken")]
 
 
+def test_streamed_rejects_are_found_in_one_read(spark, scratch):
+    from encore.streaming.ingest import read_reject_quarantine, start_reject_quarantine
+
+    os.makedirs(f"{scratch}/logs")
+    for name in ("a", "b"):
+        with open(f"{scratch}/logs/{name}.json", "w") as f:
+            f.write("{}\n\nbroken\n{}\nbroken\n")  # made-up lines
+    q = start_reject_quarantine(spark, f"{scratch}/logs", f"{scratch}/rejects", f"{scratch}/checkpoint", NOW)
+    q.awaitTermination()
+    assert sum(p["numInputRows"] for p in q.recentProgress) == 10
+    found = read_reject_quarantine(spark, f"{scratch}/rejects").collect()
+    assert sorted(map(tuple, found)) == [(f"{x}.json", n, v) for x in "ab" for n, v in ((2, ""), (3, "broken"), (5, "broken"))]
+
+
 def test_batch_and_stream_ingest_agree(spark, scratch):
     from encore.plans.jobs import backfill_records
     topic = os.path.join(scratch, "topic")
